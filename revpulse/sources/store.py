@@ -95,15 +95,18 @@ class TableStore:
         snap = self.snapshot() if snapshot is None else snapshot
         segments = snap.get(name)
         if not segments:
+            if name not in schemas.TABLES:
+                raise KeyError(f"table {name} is not in the store")
             return empty_table(self.spark, name)
         df = self.spark.read.parquet(*segments)
-        return conform(df, schemas.TABLES[name])
+        return conform(df, schemas.TABLES[name]) if name in schemas.TABLES else df
 
     # ---- commits ---------------------------------------------------------
     def _write_segment(self, name: str, df: DataFrame) -> str:
         path = f"{self.root}/{name}/seg-{uuid.uuid4().hex}"
-        conform(df, schemas.TABLES[name], stored_defaults().get(name)) \
-            .write.mode("errorifexists").parquet(path)
+        if name in schemas.TABLES:
+            df = conform(df, schemas.TABLES[name], stored_defaults().get(name))
+        df.write.mode("errorifexists").parquet(path)
         return path
 
     def commit(self, *, attach: dict[str, str] | None = None,
