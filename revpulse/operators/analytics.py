@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from revpulse.functions.dates import month_label, utc_date, week_label, week_start
 from revpulse.functions.numeric import round_ratio_half_up
 from revpulse.functions.text import has_hangul, trim_unicode
+from revpulse.operators.ingest import WHITE_SPACE_CLASS_SQL
 from revpulse.operators.reports import keyword_rows
 from revpulse.operators.text import with_lexicon_label
 
-RATED = F.col("star_rating").between(1, 5)
+def _rated() -> Column:
+    """Shop ratings 1 to 5; 0 (blog posts) and NULL are not ratings."""
+    return F.col("star_rating").between(1, 5)
 
 
 def _const_join(left: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -45,8 +48,8 @@ def product_scorecard(products: DataFrame, reviews: DataFrame, keywords: DataFra
     """One row per product: volume, ratings, negatives, last date, top keyword."""
     per = reviews.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.count_if(RATED).alias("rated"),
-        F.avg(F.when(RATED, F.col("star_rating"))).alias("avg_star"),
+        F.count_if(_rated()).alias("rated"),
+        F.avg(F.when(_rated(), F.col("star_rating"))).alias("avg_star"),
         F.count_if(F.col("sentiment") == "negative").alias("negative"),
         F.max("review_date").alias("last_review_date"))
     kw = keyword_rows(keywords, reviews, ["product_id"]) \
@@ -163,8 +166,8 @@ def brand_rating_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Per brand: reviews, rated reviews, mean rating and low-rating share."""
     pre = reviews.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.count_if(RATED).alias("rated"),
-        F.sum(F.when(RATED, F.col("star_rating"))).alias("stars"),
+        F.count_if(_rated()).alias("rated"),
+        F.sum(F.when(_rated(), F.col("star_rating"))).alias("stars"),
         F.count_if(F.col("star_rating").isin(1, 2)).alias("low"))
     per = pre.join(products.select("product_id", "brand"), "product_id") \
         .groupBy("brand").agg(*[F.sum(c).alias(c) for c in ["reviews", "rated", "stars", "low"]])
@@ -177,7 +180,7 @@ def brand_rating_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
 def top_rated_products(reviews: DataFrame, products: DataFrame, min_rated: int = 20,
                        k: int = 5) -> DataFrame:
     """The ``k`` best rated products per category with enough rated reviews."""
-    per = reviews.where(RATED).groupBy("product_id").agg(
+    per = reviews.where(_rated()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("rated"), F.avg("star_rating").alias("avg_star")) \
         .where(F.col("rated") >= min_rated)
     per = per.join(products.select("product_id", "category"), "product_id")
@@ -242,8 +245,10 @@ def collection_lag(reviews: DataFrame, products: DataFrame) -> DataFrame:
         (F.sum(F.when(F.col("lag") >= 0, F.col("lag") * F.col("n")))
          / F.sum(F.when(F.col("lag") >= 0, F.col("n")))).alias("mean_lag"))
     med = quantiles_from_counts(lags.where(F.col("lag") >= 0), ["category"], "lag", "n",
-                                {"median_lag": 0.5}).drop("n")
-    return basic.join(med, "category", "left").select(
+                                {"median_lag": 0.5}).select(F.col("category").alias("_c"), "median_lag")
+    # Category is kept as stored, NULL included, so the join is null-safe.
+    joined = basic.join(med, basic["category"].eqNullSafe(med["_c"]), "left")
+    return joined.select(
         "category", "dated", "future", F.col("min_lag").cast("int"), F.col("max_lag").cast("int"),
         F.col("mean_lag").cast("double"), F.col("median_lag").cast("int"))
 
@@ -329,7 +334,7 @@ def label_drift(reviews: DataFrame, lexicon) -> DataFrame:
 
 def rating_label_agreement(reviews: DataFrame, lexicon) -> DataFrame:
     """Star rating against lexicon label, with each label's share of a rating."""
-    r = reviews.where(RATED).select("review_id", "review_text", "star_rating")
+    r = reviews.where(_rated()).select("review_id", "review_text", "star_rating")
     per = with_lexicon_label(r, lexicon).groupBy("star_rating", "sentiment") \
         .agg(F.count(F.lit(1)).alias("cnt"))
     total = F.sum("cnt").over(Window.partitionBy("star_rating"))
@@ -366,3 +371,180 @@ def sampled_review_audit(reviews: DataFrame, products: DataFrame, k: int = 100,
     w = Window.partitionBy("category").orderBy(key, F.col("review_id"))
     return r.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k) \
         .select("category", "review_id", "sentiment")
+
+
+# ---- reference SQL (DuckDB) for the analyses above ------------------------
+
+
+_KW_ROWS = """k AS (SELECT DISTINCT kk.review_id, kk.keyword, r.product_id, r.sentiment, r.review_date
+  FROM review_keywords kk JOIN reviews r ON kk.review_id = r.review_id)"""
+_UTC_DATE = "CAST(timezone('UTC', collected_at) AS DATE)"
+
+CATEGORY_SENTIMENT_MONTHLY_SQL = """
+SELECT p.category, strftime(r.review_date, '%Y-%m') AS year_month,
+  CAST(count(*) FILTER (WHERE sentiment = 'positive') AS BIGINT) AS positive,
+  CAST(count(*) FILTER (WHERE sentiment = 'negative') AS BIGINT) AS negative,
+  CAST(count(*) FILTER (WHERE sentiment = 'neutral') AS BIGINT) AS neutral,
+  CAST(count(*) FILTER (WHERE sentiment IS NULL) AS BIGINT) AS pending,
+  count(*) FILTER (WHERE sentiment = 'negative')
+    / nullif(count(*) FILTER (WHERE sentiment IN ('positive', 'negative', 'neutral')), 0) AS neg_share
+FROM reviews r JOIN products p ON r.product_id = p.product_id
+WHERE r.review_date IS NOT NULL GROUP BY 1, 2
+"""
+
+PRODUCT_SCORECARD_SQL = f"""
+WITH {_KW_ROWS},
+kc AS (SELECT product_id, keyword, count(*) AS n FROM k GROUP BY 1, 2),
+top AS (SELECT product_id, arg_min(keyword, (-n, keyword)) AS top_keyword FROM kc GROUP BY 1),
+per AS (
+  SELECT product_id, count(*) AS reviews,
+         count(*) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS rated,
+         avg(star_rating) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS avg_star,
+         count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+         max(review_date) AS last_review_date
+  FROM reviews GROUP BY 1)
+SELECT p.product_id, CAST(coalesce(per.reviews, 0) AS BIGINT) AS reviews,
+       CAST(coalesce(per.rated, 0) AS BIGINT) AS rated, per.avg_star,
+       CAST(coalesce(per.negative, 0) AS BIGINT) AS negative, per.last_review_date, top.top_keyword
+FROM products p LEFT JOIN per ON p.product_id = per.product_id
+LEFT JOIN top ON p.product_id = top.product_id
+"""
+
+TOP_KEYWORDS_PER_CATEGORY_SQL = f"""
+WITH {_KW_ROWS},
+c AS (SELECT p.category, k.keyword, count(*) AS reviews
+      FROM k JOIN products p ON k.product_id = p.product_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY reviews DESC, keyword) AS rank FROM c)
+SELECT category, CAST(rank AS INTEGER) AS rank, keyword, CAST(reviews AS BIGINT) AS reviews
+FROM r WHERE rank <= 10
+"""
+
+KEYWORD_MONTHLY_TREND_SQL = f"""
+WITH {_KW_ROWS}
+SELECT keyword, strftime(review_date, '%Y-%m') AS ym, CAST(count(*) AS BIGINT) AS cnt
+FROM k WHERE review_date IS NOT NULL GROUP BY 1, 2
+"""
+
+NEGATIVE_KEYWORD_LIFT_SQL = f"""
+WITH {_KW_ROWS},
+t AS (SELECT count(*) FILTER (WHERE sentiment = 'negative') AS n_neg,
+             count(*) FILTER (WHERE sentiment = 'positive') AS n_pos FROM reviews),
+c AS (SELECT keyword, count(*) FILTER (WHERE sentiment = 'negative') AS neg,
+             count(*) FILTER (WHERE sentiment = 'positive') AS pos FROM k GROUP BY 1)
+SELECT keyword, CAST(neg AS BIGINT) AS neg, CAST(pos AS BIGINT) AS pos,
+       ln((neg + 0.5) / (n_neg - neg + 0.5)) - ln((pos + 0.5) / (n_pos - pos + 0.5)) AS log_odds
+FROM c, t WHERE neg + pos >= 10
+"""
+
+KEYWORD_COOCCURRENCE_SQL = f"""
+WITH {_KW_ROWS}
+SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, CAST(count(*) AS BIGINT) AS reviews
+FROM k a JOIN k b ON a.review_id = b.review_id AND a.keyword < b.keyword
+GROUP BY 1, 2 HAVING count(*) >= 50
+"""
+
+HELPFUL_WEIGHTED_SENTIMENT_SQL = """
+SELECT product_id, CAST(count(*) AS BIGINT) AS labelled,
+       sum(CASE WHEN sentiment = 'negative' THEN 1 + coalesce(helpful_cnt, 0) ELSE 0 END)
+         / sum(1 + coalesce(helpful_cnt, 0)) AS weighted_neg_share
+FROM reviews WHERE sentiment IS NOT NULL
+  AND product_id IN (SELECT product_id FROM products)
+GROUP BY 1
+"""
+
+ORPHAN_REPORT_SQL = """
+SELECT 'review_product' AS kind, product_id AS ref, CAST(count(*) AS BIGINT) AS rows
+FROM reviews WHERE product_id NOT IN (SELECT product_id FROM products) GROUP BY 2
+UNION ALL
+SELECT 'keyword_review', review_id, CAST(count(*) AS BIGINT)
+FROM review_keywords WHERE review_id NOT IN (SELECT review_id FROM reviews) GROUP BY 2
+"""
+
+BRAND_RATING_SUMMARY_SQL = """
+SELECT p.brand, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(*) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS BIGINT) AS rated,
+       avg(star_rating) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS avg_star,
+       100.0 * count(*) FILTER (WHERE star_rating IN (1, 2))
+         / nullif(count(*) FILTER (WHERE star_rating BETWEEN 1 AND 5), 0) AS low_pct
+FROM reviews r JOIN products p ON r.product_id = p.product_id GROUP BY 1
+"""
+
+TOP_RATED_PRODUCTS_SQL = """
+WITH per AS (
+  SELECT r.product_id, p.category, count(*) AS rated, avg(star_rating) AS avg_star
+  FROM reviews r JOIN products p ON r.product_id = p.product_id
+  WHERE star_rating BETWEEN 1 AND 5 GROUP BY 1, 2 HAVING count(*) >= 20),
+rk AS (SELECT *, row_number() OVER (PARTITION BY category
+                                    ORDER BY avg_star DESC, rated DESC, product_id) AS rank FROM per)
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, CAST(rated AS BIGINT) AS rated, avg_star
+FROM rk WHERE rank <= 5
+"""
+
+SOURCE_MIX_MONTHLY_SQL = f"""
+WITH t AS (SELECT DISTINCT category FROM search_targets),
+x AS (
+  SELECT CASE WHEN t.category IS NOT NULL THEN r.product_id ELSE p.category END AS category,
+         strftime({_UTC_DATE}, '%Y-%m') AS collected_ym, t.category IS NOT NULL AS blog,
+         p.product_id IS NOT NULL AS known
+  FROM reviews r LEFT JOIN t ON r.product_id = t.category
+  LEFT JOIN products p ON r.product_id = p.product_id)
+SELECT category, collected_ym, CAST(count(*) FILTER (WHERE blog) AS BIGINT) AS blog,
+       CAST(count(*) FILTER (WHERE NOT blog) AS BIGINT) AS shop,
+       count(*) FILTER (WHERE blog) / count(*) AS blog_share
+FROM x WHERE blog OR known GROUP BY 1, 2
+"""
+
+_LAGS = f"""lags AS (
+  SELECT p.category, datediff('day', r.review_date, {_UTC_DATE}) AS lag
+  FROM reviews r JOIN products p ON r.product_id = p.product_id WHERE r.review_date IS NOT NULL)"""
+
+COLLECTION_LAG_SQL = f"""
+WITH {_LAGS},
+pos AS (SELECT category, lag, row_number() OVER (PARTITION BY category ORDER BY lag) AS rn,
+               count(*) OVER (PARTITION BY category) AS n FROM lags WHERE lag >= 0),
+med AS (SELECT category, CAST(min(lag) AS INTEGER) AS median_lag FROM pos WHERE rn = CAST(ceil(n / 2) AS BIGINT) GROUP BY 1)
+SELECT l.category, CAST(count(*) AS BIGINT) AS dated,
+       CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS future,
+       CAST(min(lag) FILTER (WHERE lag >= 0) AS INTEGER) AS min_lag,
+       CAST(max(lag) FILTER (WHERE lag >= 0) AS INTEGER) AS max_lag,
+       avg(lag) FILTER (WHERE lag >= 0) AS mean_lag, any_value(med.median_lag) AS median_lag
+FROM lags l LEFT JOIN med ON l.category IS NOT DISTINCT FROM med.category GROUP BY 1
+"""
+
+LATE_REVIEW_MONTHS_SQL = f"""
+WITH x AS (
+  SELECT p.category, strftime({_UTC_DATE}, '%Y-%m') AS collected_ym,
+         strftime(r.review_date, '%Y-%m') AS ym,
+         (year({_UTC_DATE}) * 12 + month({_UTC_DATE}))
+           - (year(r.review_date) * 12 + month(r.review_date)) AS months_late
+  FROM reviews r JOIN products p ON r.product_id = p.product_id WHERE r.review_date IS NOT NULL)
+SELECT category, collected_ym, CAST(count(*) AS BIGINT) AS late, min(ym) AS earliest_ym
+FROM x WHERE months_late >= 2 GROUP BY 1, 2
+"""
+
+PENDING_BACKLOG_SQL = f"""
+WITH d AS (SELECT {_UTC_DATE} AS d, collected_at FROM reviews WHERE sentiment IS NULL)
+SELECT printf('%04d-W%02d', year(d), (dayofyear(d) + 7 - isodow(d)) // 7) AS week,
+       CAST(count(*) AS BIGINT) AS pending, min(collected_at) AS oldest
+FROM d GROUP BY 1
+"""
+
+EXACT_DUPLICATE_TEXTS_SQL = """
+WITH t AS (
+  SELECT review_id, regexp_replace(regexp_replace(review_text, '^{ws}+', ''), '{ws}+$', '') AS t
+  FROM reviews)
+SELECT min(review_id) AS group_id, list(review_id ORDER BY review_id) AS review_ids,
+       CAST(count(*) AS BIGINT) AS n
+FROM t WHERE t IS NOT NULL AND t <> '' GROUP BY t HAVING count(*) >= 2
+""".replace("{ws}", WHITE_SPACE_CLASS_SQL)
+
+EMERGING_KEYWORDS_SQL = f"""
+WITH {_KW_ROWS},
+m AS (SELECT keyword, strftime(review_date, '%Y-%m') AS ym, count(*) AS c
+      FROM k WHERE review_date IS NOT NULL GROUP BY 1, 2),
+top AS (SELECT max(ym) AS mm FROM m),
+f AS (SELECT keyword, min(ym) AS first_ym FROM m GROUP BY 1)
+SELECT m.keyword, CAST(m.c AS BIGINT) AS reviews
+FROM m JOIN f ON m.keyword = f.keyword, top
+WHERE m.ym = top.mm AND f.first_ym = top.mm AND m.c >= 5
+"""

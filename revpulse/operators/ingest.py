@@ -259,3 +259,86 @@ def approx_distinct_bloggers(items: DataFrame, targets: DataFrame,
         .join(targets.select("target_rank", "category"), "target_rank")
     return tagged.groupBy("category", month_label(utc_date("run_at")).alias("ym")).agg(
         F.approx_count_distinct("bloggername", rsd).cast("double").alias("approx_bloggers"))
+
+
+# ---- reference SQL (DuckDB) for the ingest operators above ----------------
+# White space class for trimming: Unicode White_Space plus U+001C..U+001F.
+
+WHITE_SPACE_CLASS_SQL = ("[\\t\\n\\x0b\\x0c\\r \\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+             "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")
+
+_ITEMS_SQL = """
+WITH pages AS (SELECT DISTINCT ON (run_at, target_rank, page_start) * FROM search_pages),
+items AS (
+  SELECT run_at, target_rank, page_start, CAST(i - 1 AS INTEGER) AS pos, items[i] AS item
+  FROM pages, range(1, CAST(coalesce(len(items), 0) AS BIGINT) + 1) AS g(i))
+"""
+
+SEARCH_ITEMS_SCAN_SQL = _ITEMS_SQL + """
+SELECT run_at, target_rank, page_start, pos, item.title AS title, item.description AS description,
+       item.link AS link, item.postdate AS postdate, item.bloggername AS bloggername
+FROM items
+"""
+
+_STRIP = ("replace(replace(replace(replace(replace(replace(regexp_replace({c}, '</?[A-Za-z][^>]*>', '', 'g'),"
+          " '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&apos;', ''''), '&#39;', ''''), '&amp', '&')")
+
+
+def _strip(c: str) -> str:
+    # '&amp;' and a bare '&amp' both become '&': drop the semicolon first.
+    return _STRIP.format(c=f"replace({c}, '&amp;', '&amp')")
+
+
+MARKUP_STRIP_SQL = _ITEMS_SQL + f"""
+SELECT run_at, target_rank, page_start, pos, {_strip('item.title')} AS title_text,
+       {_strip('item.description')} AS description_text
+FROM items
+"""
+
+TARGET_BATCHES_SQL = """
+WITH pages AS (SELECT DISTINCT ON (run_at, target_rank, page_start) * FROM search_pages),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_at, target_rank ORDER BY page_start) - 1 AS i
+  FROM pages),
+flag AS (
+  SELECT *, min(CASE WHEN page_start = 1 + 100 * i AND items IS NOT NULL AND len(items) > 0
+                     THEN 1 ELSE 0 END)
+            OVER (PARTITION BY run_at, target_rank ORDER BY page_start
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ok
+  FROM ranked),
+kept AS (SELECT * FROM flag WHERE ok = 1 AND i < 2),
+items AS (
+  SELECT run_at, target_rank, page_start, CAST(g.i - 1 AS INTEGER) AS pos, items[g.i] AS item
+  FROM kept, range(1, CAST(len(items) AS BIGINT) + 1) AS g(i))
+SELECT it.run_at, it.target_rank, it.page_start, it.pos, item.title AS title,
+       item.description AS description, item.link AS link, item.postdate AS postdate,
+       item.bloggername AS bloggername, t.category
+FROM items it JOIN search_targets t ON it.target_rank = t.target_rank
+"""
+
+REVIEW_NORMALIZE_SQL = f"""
+WITH b AS ({TARGET_BATCHES_SQL}),
+n AS (
+  SELECT *, regexp_replace(regexp_replace(
+           coalesce({_strip('title')}, '') || ' ' || coalesce({_strip('description')}, ''),
+           '^{WHITE_SPACE_CLASS_SQL}+', ''), '{WHITE_SPACE_CLASS_SQL}+$', '') AS review_text
+  FROM b)
+SELECT left(md5(coalesce(link, '')), 16) AS review_id, category AS product_id,
+       CAST(0 AS INTEGER) AS star_rating, review_text, CAST(NULL AS VARCHAR) AS sentiment,
+       CASE WHEN regexp_full_match(coalesce(postdate, ''), '[0-9]{{8}}')
+            THEN CAST(try_strptime(postdate, '%Y%m%d') AS DATE) END AS review_date,
+       CAST(0 AS BIGINT) AS helpful_cnt, run_at AS collected_at, target_rank, page_start, pos
+FROM n WHERE review_text <> ''
+"""
+
+REVIEW_INSERT_NEW_SQL = f"""
+WITH c AS ({REVIEW_NORMALIZE_SQL}),
+fresh AS (SELECT * FROM c WHERE review_id NOT IN (SELECT review_id FROM reviews)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY review_id
+                               ORDER BY collected_at, target_rank, page_start, pos) AS rn
+  FROM fresh)
+SELECT review_id, product_id, star_rating, review_text, sentiment, review_date, helpful_cnt,
+       collected_at
+FROM ranked WHERE rn = 1
+"""

@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from revpulse.functions.text import regex_tokens, trim_unicode
 
 LABEL_NAMES = ("negative", "neutral", "positive")
-HOLDOUT = F.col("review_id").endswith("0")
+def held_out() -> F.Column:
+    """Rated reviews kept out of training: IDs ending in hex digit 0."""
+    return F.col("review_id").endswith("0")
 
 
 def _text_tokens(reviews: DataFrame) -> DataFrame:
@@ -44,15 +46,15 @@ def rating_class(star: F.Column) -> F.Column:
 
 
 def _text_features(num_features: int) -> list:
-    return [HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2)]
+    return [HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features, binary=True),
+            IDF(inputCol="tf", outputCol="features", minDocFreq=3)]
 
 
-def train_sentiment_model(reviews: DataFrame, num_features: int = 1 << 18, reg: float = 0.02):
+def train_sentiment_model(reviews: DataFrame, num_features: int = 1 << 12, reg: float = 0.05):
     """Fit tokens -> TF-IDF -> multinomial logistic regression on rated text."""
-    rated = _text_tokens(reviews.where(F.col("star_rating").between(1, 5) & _has_text() & ~HOLDOUT))
+    rated = _text_tokens(reviews.where(F.col("star_rating").between(1, 5) & _has_text() & ~held_out()))
     train = rated.withColumn("label", rating_class(F.col("star_rating")))
-    lr = LogisticRegression(maxIter=100, regParam=reg, elasticNetParam=0.0, family="multinomial")
+    lr = LogisticRegression(maxIter=50, regParam=reg, elasticNetParam=0.0, family="multinomial")
     return Pipeline(stages=[*_text_features(num_features), lr]).fit(train)
 
 
@@ -75,7 +77,7 @@ def sentiment_classifier(reviews: DataFrame) -> DataFrame:
 
 def holdout_accuracy(model, reviews: DataFrame) -> DataFrame:
     """Accuracy and majority-label share on held-out rated reviews."""
-    held = reviews.where(F.col("star_rating").between(1, 5) & _has_text() & HOLDOUT) \
+    held = reviews.where(F.col("star_rating").between(1, 5) & _has_text() & held_out()) \
         .withColumn("label", rating_class(F.col("star_rating")))
     pred = model.transform(_text_tokens(held))
     majority = pred.groupBy("label").count().agg(F.max("count").alias("m"))
@@ -89,16 +91,16 @@ def _rating_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("category", F.coalesce("category", F.lit("(none)")))
 
 
-def train_rating_model(reviews: DataFrame, products: DataFrame, num_features: int = 1 << 18,
-                       reg: float = 0.05):
+def train_rating_model(reviews: DataFrame, products: DataFrame, num_features: int = 1 << 12,
+                       reg: float = 0.1):
     """Fit TF-IDF tokens plus one-hot category -> linear regression on stars."""
-    rows = _rating_rows(reviews.where(F.col("star_rating").between(1, 5) & ~HOLDOUT), products)
+    rows = _rating_rows(reviews.where(F.col("star_rating").between(1, 5) & ~held_out()), products)
     rows = rows.withColumn("label", F.col("star_rating").cast("double"))
     stages = [*_text_features(num_features),
               StringIndexer(inputCol="category", outputCol="cat_idx", handleInvalid="keep"),
               OneHotEncoder(inputCol="cat_idx", outputCol="cat_vec", handleInvalid="keep"),
               VectorAssembler(inputCols=["features", "cat_vec"], outputCol="x"),
-              LinearRegression(featuresCol="x", labelCol="label", regParam=reg, maxIter=100)]
+              LinearRegression(featuresCol="x", labelCol="label", regParam=reg, maxIter=30)]
     return Pipeline(stages=stages).fit(rows)
 
 

@@ -260,3 +260,108 @@ def keyword_facts(keywords: DataFrame, reviews: DataFrame, products: DataFrame)
     p = products.select("product_id", "brand", "category")
     return kw.join(r, "review_id").join(p, "product_id") \
         .select("keyword", "frequency", "sentiment", "review_date", "brand", "category")
+
+
+# ---- reference SQL (DuckDB) for the reports above -------------------------
+# Tables are views under their own names.  Rounding half away from zero is
+# done in integers; timestamps are converted to UTC dates explicitly.
+
+SENTIMENT_COUNTS_SQL = """
+SELECT sentiment, CAST(count(*) AS BIGINT) AS cnt
+FROM reviews WHERE sentiment IS NOT NULL GROUP BY sentiment
+"""
+
+RATING_TREND_SQL = """
+SELECT p.category, strftime(r.review_date, '%Y-%m') AS year_month,
+       CASE WHEN count(r.star_rating) > 0 THEN
+         CAST((200 * sum(r.star_rating) + count(r.star_rating)) // (2 * count(r.star_rating)) AS DOUBLE) / 100
+       END AS avg_star,
+       CAST(count(*) AS BIGINT) AS review_cnt
+FROM reviews r JOIN products p ON r.product_id = p.product_id
+WHERE r.review_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+SENTIMENT_SHARE_SQL = """
+WITH c AS (
+  SELECT p.brand, r.sentiment, count(*) AS cnt
+  FROM reviews r JOIN products p ON r.product_id = p.product_id
+  WHERE r.sentiment IS NOT NULL GROUP BY 1, 2)
+SELECT brand, sentiment, CAST(cnt AS BIGINT) AS cnt,
+       CAST((2000 * cnt + sum(cnt) OVER (PARTITION BY brand))
+            // (2 * sum(cnt) OVER (PARTITION BY brand)) AS DOUBLE) / 10 AS pct
+FROM c ORDER BY brand NULLS FIRST, sentiment NULLS FIRST
+"""
+
+TOP_NEGATIVE_KEYWORDS_SQL = """
+WITH k AS (SELECT DISTINCT review_id, keyword FROM review_keywords)
+SELECT k.keyword, CAST(count(*) AS BIGINT) AS freq
+FROM k JOIN reviews r ON k.review_id = r.review_id
+WHERE r.sentiment = 'negative' AND length(k.keyword) >= 2
+GROUP BY 1 ORDER BY freq DESC, keyword LIMIT 20
+"""
+
+WEEKLY_VOLUME_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', collected_at) AS DATE) AS d, star_rating FROM reviews)
+SELECT printf('%04d-W%02d', year(d), (dayofyear(d) + 6 - isodow(d) + 1) // 7) AS week,
+       CAST(count(*) AS BIGINT) AS collected,
+       CASE WHEN count(star_rating) > 0 THEN
+         CAST((200 * sum(star_rating) + count(star_rating)) // (2 * count(star_rating)) AS DOUBLE) / 100
+       END AS avg_star
+FROM d GROUP BY 1 ORDER BY 1 DESC LIMIT 8
+"""
+
+_TERM_MONTHS_SQL = """
+WITH k AS (SELECT DISTINCT review_id, keyword FROM review_keywords),
+rows AS (
+  SELECT k.keyword, strftime(r.review_date, '%Y-%m') AS ym
+  FROM k JOIN reviews r ON k.review_id = r.review_id WHERE r.review_date IS NOT NULL),
+m AS (
+  SELECT w.term_rank, w.term, rows.ym, CAST(count(*) AS BIGINT) AS cnt
+  FROM rows JOIN watch_terms w
+    ON length(w.term) > 0 AND contains(
+       translate(rows.keyword, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+       translate(w.term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+  GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY term_rank ORDER BY ym DESC) AS rn,
+         lead(cnt) OVER (PARTITION BY term_rank ORDER BY ym DESC) AS prev
+  FROM m)
+"""
+
+ISSUE_MONTHLY_COUNTS_SQL = _TERM_MONTHS_SQL + """
+SELECT term_rank, term, ym, cnt FROM ranked WHERE rn <= 3
+"""
+
+ISSUE_SPIKE_CHECK_SQL = _TERM_MONTHS_SQL + """
+SELECT term AS keyword, cnt AS latest, prev,
+       '+' || CAST(CAST(round_even((cnt / prev - 1) * 100, 0) AS BIGINT) AS VARCHAR) || '%' AS increase
+FROM ranked WHERE rn = 1 AND prev IS NOT NULL AND cnt >= 1.5 * prev
+"""
+
+RUN_SUMMARY_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', collected_at) AS DATE) AS d, sentiment FROM reviews),
+k AS (SELECT DISTINCT review_id, keyword FROM review_keywords),
+top AS (
+  SELECT k.keyword, count(*) AS c FROM k JOIN reviews r ON k.review_id = r.review_id
+  WHERE r.sentiment = 'negative' GROUP BY 1 ORDER BY c DESC, keyword LIMIT 3)
+SELECT CAST(count(*) AS BIGINT) AS total,
+       CAST(count(*) FILTER (WHERE d = (SELECT max(d) FROM d)) AS BIGINT) AS today_new,
+       CAST(count(*) FILTER (WHERE sentiment = 'positive') AS BIGINT) AS positive,
+       CAST(count(*) FILTER (WHERE sentiment = 'negative') AS BIGINT) AS negative,
+       CAST(count(*) FILTER (WHERE sentiment = 'neutral') AS BIGINT) AS neutral,
+       coalesce((SELECT list(keyword ORDER BY c DESC, keyword) FROM top), []) AS top_neg
+FROM d
+"""
+
+REVIEW_FACTS_SQL = """
+SELECT r.review_id, r.star_rating, r.sentiment, r.review_date, r.helpful_cnt,
+       p.brand, p.name AS product_name, p.category, p.price
+FROM reviews r JOIN products p ON r.product_id = p.product_id
+"""
+
+KEYWORD_FACTS_SQL = """
+WITH k AS (SELECT DISTINCT review_id, keyword, frequency FROM review_keywords)
+SELECT k.keyword, k.frequency, r.sentiment, r.review_date, p.brand, p.category
+FROM k JOIN reviews r ON k.review_id = r.review_id JOIN products p ON r.product_id = p.product_id
+"""

@@ -114,7 +114,7 @@ def syndicated_clusters(reviews: DataFrame, threshold: float = 0.9, min_tokens:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                      max_iter: int = 1000, block: int = 5) -> DataFrame:
+                      max_iter: int = 1000, block: int = 10) -> DataFrame:
     """(node, score) PageRank over undirected weighted edges (a, b, w).
 
     Each node passes its score to neighbours in proportion to edge weight;

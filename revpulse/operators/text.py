@@ -225,3 +225,45 @@ def _label_terms_by_join(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     hits = g.join(lex, "term").groupBy("term", "polarity").agg(F.count(F.lit(1)).alias("reviews"))
     return lex.select("term", "polarity").join(hits, ["term", "polarity"], "left") \
         .select("term", "polarity", F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"))
+
+
+# ---- reference SQL (DuckDB) for the text operators above ------------------
+
+SENTIMENT_LABEL_SQL = """
+WITH lex AS (SELECT DISTINCT term, polarity FROM sentiment_lexicon),
+hits AS (
+  SELECT r.review_id,
+         count(*) FILTER (WHERE l.polarity = 'positive') AS p,
+         count(*) FILTER (WHERE l.polarity = 'negative') AS n
+  FROM reviews r JOIN lex l ON contains(coalesce(r.review_text, ''), l.term)
+  GROUP BY 1)
+SELECT r.review_id, CAST(coalesce(h.p, 0) AS INTEGER) AS pos_terms,
+       CAST(coalesce(h.n, 0) AS INTEGER) AS neg_terms,
+       CASE WHEN coalesce(h.p, 0) > coalesce(h.n, 0) THEN 'positive'
+            WHEN coalesce(h.n, 0) > coalesce(h.p, 0) THEN 'negative' ELSE 'neutral' END AS sentiment
+FROM reviews r LEFT JOIN hits h ON r.review_id = h.review_id
+"""
+
+KEYWORD_TOKENS_SQL = """
+SELECT review_id,
+       list_filter(regexp_extract_all(coalesce(review_text, ''), '[가-힣]{2,5}'),
+                   lambda t: t NOT IN ('그리고', '하지만', '그래서', '이게', '저도', '정말', '너무', '진짜')) AS tokens
+FROM reviews
+"""
+
+KEYWORD_FREQUENCY_SQL = """
+WITH t AS (SELECT review_id, unnest(tokens) AS keyword FROM (""" + KEYWORD_TOKENS_SQL + """))
+SELECT review_id, keyword, CAST(count(*) AS BIGINT) AS frequency FROM t GROUP BY 1, 2
+"""
+
+KEYWORD_ROWS_DEDUP_SQL = """
+SELECT review_id, keyword, max(frequency) AS frequency FROM review_keywords GROUP BY 1, 2
+"""
+
+LEXICON_HITS_SQL = """
+WITH lex AS (SELECT DISTINCT term, polarity FROM sentiment_lexicon)
+SELECT l.term, l.polarity,
+       CAST(count(r.review_id) AS BIGINT) AS reviews
+FROM lex l LEFT JOIN reviews r ON contains(r.review_text, l.term)
+GROUP BY 1, 2
+"""
