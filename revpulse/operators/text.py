@@ -68,6 +68,12 @@ def _label_inline(reviews: DataFrame, lex: Lexicon, text_col: str) -> DataFrame:
     return out.withColumn("sentiment", label_column(F.col("pos_terms"), F.col("neg_terms")))
 
 
+def _ngrams(text: Column, n: int) -> Column:
+    """All substrings of length ``n`` (the whole text when it is shorter)."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(n - 1), F.lit(1)))
+    return F.transform(starts, lambda i: F.substring(text, i, n))
+
+
 def _label_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str) -> DataFrame:
     """Match a large lexicon by joining text n-grams to terms.
 
@@ -79,10 +85,7 @@ def _label_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str) -> Dat
         .withColumn("n", F.length("term"))
     lengths = [r.n for r in lex.select("n").distinct().collect()]
     text = F.coalesce(F.col(text_col), F.lit(""))
-    grams = []
-    for n in lengths:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(n - 1), F.lit(1)))
-        grams.append(F.transform(starts, lambda i, n=n: F.substring(text, i, n)))
+    grams = [_ngrams(text, n) for n in lengths]
     all_grams = F.array_distinct(F.flatten(F.array(*grams))) if grams else F.array()
     g = reviews.select("review_id", F.explode(all_grams).alias("term"))
     hits = g.join(lex, "term").groupBy("review_id").agg(
@@ -219,8 +222,7 @@ def _label_terms_by_join(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     lex = lexicon.select("term", "polarity").distinct().withColumn("n", F.length("term"))
     lengths = [r.n for r in lex.select("n").distinct().collect()]
     text = F.coalesce(F.col("review_text"), F.lit(""))
-    grams = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(n - 1), F.lit(1))),
-                         lambda i, n=n: F.substring(text, i, n)) for n in lengths]
+    grams = [_ngrams(text, n) for n in lengths]
     g = reviews.select("review_id", F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("term"))
     hits = g.join(lex, "term").groupBy("term", "polarity").agg(F.count(F.lit(1)).alias("reviews"))
     return lex.select("term", "polarity").join(hits, ["term", "polarity"], "left") \
