@@ -32,8 +32,22 @@ def held_out() -> F.Column:
     return F.col("review_id").endswith("0")
 
 
+def stem_features(text: F.Column | str) -> F.Column:
+    """Hangul chunks plus their two- and three-syllable prefixes.
+
+    Korean attaches particles and endings to the stem, so a chunk's first
+    syllables carry the word ('최악이에요' -> '최악'); the prefixes let the
+    model share evidence across inflected forms.
+    """
+    tok = regex_tokens(text, stopwords=())
+    return F.flatten(F.array(
+        tok,
+        F.transform(tok, lambda t: F.concat(F.lit("2:"), F.substring(t, 1, 2))),
+        F.transform(tok, lambda t: F.concat(F.lit("3:"), F.substring(t, 1, 3)))))
+
+
 def _text_tokens(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("tokens", regex_tokens("review_text", stopwords=()))
+    return reviews.withColumn("tokens", stem_features("review_text"))
 
 
 def _has_text() -> F.Column:
@@ -50,7 +64,7 @@ def _text_features(num_features: int) -> list:
             IDF(inputCol="tf", outputCol="features", minDocFreq=3)]
 
 
-def train_sentiment_model(reviews: DataFrame, num_features: int = 1 << 12, reg: float = 0.05):
+def train_sentiment_model(reviews: DataFrame, num_features: int = 1 << 12, reg: float = 0.2):
     """Fit tokens -> TF-IDF -> multinomial logistic regression on rated text."""
     rated = _text_tokens(reviews.where(F.col("star_rating").between(1, 5) & _has_text() & ~held_out()))
     train = rated.withColumn("label", rating_class(F.col("star_rating")))
@@ -92,7 +106,7 @@ def _rating_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def train_rating_model(reviews: DataFrame, products: DataFrame, num_features: int = 1 << 12,
-                       reg: float = 0.1):
+                       reg: float = 0.8):
     """Fit TF-IDF tokens plus one-hot category -> linear regression on stars."""
     rows = _rating_rows(reviews.where(F.col("star_rating").between(1, 5) & ~held_out()), products)
     rows = rows.withColumn("label", F.col("star_rating").cast("double"))
