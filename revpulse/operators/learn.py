@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revpulse.functions.text import regex_tokens, trim_unicode
+from revpulse.session import ensure_parallelism
 
 LABEL_NAMES = ("negative", "neutral", "positive")
 def held_out() -> F.Column:
@@ -47,7 +48,7 @@ def stem_features(text: F.Column | str) -> F.Column:
 
 
 def _text_tokens(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("tokens", stem_features("review_text"))
+    return ensure_parallelism(reviews).withColumn("tokens", stem_features("review_text"))
 
 
 def _has_text() -> F.Column:

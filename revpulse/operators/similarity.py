@@ -16,20 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revpulse.functions.text import regex_tokens
-from revpulse.session import ensure_checkpointing
+from revpulse.session import ensure_checkpointing, ensure_parallelism
 
 
 def token_sets(reviews: DataFrame, min_tokens: int = 5) -> DataFrame:
     """(review_id, tokens): distinct regex tokens, sorted; small sets dropped."""
-    s = reviews.select("review_id", F.array_sort(F.array_distinct(regex_tokens("review_text")))
+    s = ensure_parallelism(reviews).select("review_id", F.array_sort(F.array_distinct(regex_tokens("review_text")))
                        .alias("tokens"))
     return s.where(F.size("tokens") >= min_tokens)
 
 
 def _set_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Collapse identical token sets: (set_id, tokens) and (review_id, set_id)."""
-    keyed = sets.withColumn("set_id", F.sha2(F.array_join("tokens", "\u0001"), 256))
-    nodes = keyed.groupBy("set_id").agg(F.first("tokens").alias("tokens"))
+    """Collapse identical token sets: (set_id, tokens) and (review_id, set_id).
+
+    Both are checkpointed: later steps read them several times, and text
+    tokenization should run once.
+    """
+    ensure_checkpointing(sets.sparkSession)
+    keyed = sets.withColumn("set_id", F.sha2(F.array_join("tokens", "\u0001"), 256)).checkpoint()
+    nodes = keyed.groupBy("set_id").agg(F.first("tokens").alias("tokens")).checkpoint()
     members = keyed.select("review_id", "set_id")
     return nodes, members
 
@@ -45,12 +50,21 @@ def _similar_set_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("df", "token"))).alias("_o"))
     prefixes = ordered.join(nodes, "set_id").select(
         "set_id", F.size("tokens").alias("n"),
-        F.explode(F.slice(F.transform("_o", lambda s: s["token"]), 1, prefix_len)).alias("token"))
-    a = prefixes.select(F.col("set_id").alias("set_a"), F.col("n").alias("na"), "token")
-    b = prefixes.select(F.col("set_id").alias("set_b"), F.col("n").alias("nb"), "token")
+        F.posexplode(F.slice(F.transform("_o", lambda s: s["token"]), 1, prefix_len)).alias("pos", "token"))
+    a = prefixes.select(F.col("set_id").alias("set_a"), F.col("n").alias("na"),
+                        F.col("pos").alias("pa"), "token")
+    b = prefixes.select(F.col("set_id").alias("set_b"), F.col("n").alias("nb"),
+                        F.col("pos").alias("pb"), "token")
+    # Overlap needed for Jaccard >= t; the epsilon keeps float error from
+    # rounding an exact integer bound up.
+    need = F.ceil(F.lit(threshold / (1.0 + threshold)) * (F.col("na") + F.col("nb")) - F.lit(1e-9))
+    # Positional filter: a row's token, if it is the pair's first shared one,
+    # bounds the overlap by what is left after it in both sets.  The first
+    # shared token of a qualifying pair always passes, so no pair is lost.
     cand = a.join(b, "token").where(
         (F.col("set_a") < F.col("set_b"))
-        & (F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb")))
+        & (F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb"))
+        & (F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= need))
     cand = cand.select("set_a", "set_b").distinct()
     ta = nodes.select(F.col("set_id").alias("set_a"), F.col("tokens").alias("ta"))
     tb = nodes.select(F.col("set_id").alias("set_b"), F.col("tokens").alias("tb"))

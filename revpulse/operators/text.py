@@ -13,6 +13,7 @@ from revpulse.functions.text import (
     hangul_runs,
     regex_tokens,
 )
+from revpulse.session import ensure_parallelism
 
 # Lookup tables up to this many rows are inlined into expressions; larger
 # ones are matched with an equi-join instead.
@@ -106,6 +107,7 @@ def with_lexicon_label(reviews: DataFrame, lexicon: DataFrame | Lexicon,
     """
     lex = lexicon if isinstance(lexicon, Lexicon) else collect_lexicon(lexicon)
     base = reviews.drop("sentiment") if "sentiment" in reviews.columns else reviews
+    base = ensure_parallelism(base)
     if lex is None:
         return _label_by_join(base, lexicon, text_col)
     return _label_inline(base, lex, text_col)
@@ -120,7 +122,7 @@ def sentiment_label(reviews: DataFrame, lexicon: DataFrame | Lexicon) -> DataFra
 def keyword_tokens(reviews: DataFrame, pattern: str = DEFAULT_TOKEN_PATTERN,
                    stopwords=DEFAULT_STOPWORDS) -> DataFrame:
     """(review_id, tokens): regex chunks in text order, stopwords removed."""
-    return reviews.select("review_id",
+    return ensure_parallelism(reviews).select("review_id",
                           regex_tokens("review_text", pattern, stopwords).alias("tokens"))
 
 
@@ -171,6 +173,7 @@ def keyword_nouns(reviews: DataFrame, nouns: DataFrame | tuple[str, ...]) -> Dat
     A stand-in for a morphological analyser; it need not match one.
     """
     vocab = nouns if isinstance(nouns, tuple) else collect_nouns(nouns)
+    reviews = ensure_parallelism(reviews)
     if vocab is None:
         return _nouns_by_join(reviews, nouns)
     return reviews.select("review_id", noun_column("review_text", vocab).alias("nouns"))

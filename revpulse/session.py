@@ -51,3 +51,17 @@ def ensure_checkpointing(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def ensure_parallelism(df):
+    """Spread an under-partitioned input before CPU-heavy per-row work.
+
+    A table stored as one large row group is read by one task, which would
+    leave the text steps on one core.  When a frame has fewer partitions
+    than the cluster's default parallelism it is redistributed round-robin;
+    a large input already split into many files is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
