@@ -548,3 +548,77 @@ SELECT m.keyword, CAST(m.c AS BIGINT) AS reviews
 FROM m JOIN f ON m.keyword = f.keyword, top
 WHERE m.ym = top.mm AND f.first_ym = top.mm AND m.c >= 5
 """
+
+_LEX_LABELS = """lex AS (SELECT DISTINCT term, polarity FROM sentiment_lexicon),
+hits AS (
+  SELECT r.review_id, count(*) FILTER (WHERE l.polarity = 'positive') AS p,
+         count(*) FILTER (WHERE l.polarity = 'negative') AS n
+  FROM reviews r JOIN lex l ON contains(coalesce(r.review_text, ''), l.term) GROUP BY 1),
+labelled AS (
+  SELECT r.*, CASE WHEN coalesce(h.p, 0) > coalesce(h.n, 0) THEN 'positive'
+                   WHEN coalesce(h.n, 0) > coalesce(h.p, 0) THEN 'negative'
+                   ELSE 'neutral' END AS new_sentiment
+  FROM reviews r LEFT JOIN hits h ON r.review_id = h.review_id)"""
+
+LABEL_DRIFT_SQL = f"""
+WITH {_LEX_LABELS}
+SELECT sentiment AS stored_sentiment, new_sentiment, CAST(count(*) AS BIGINT) AS cnt
+FROM labelled GROUP BY 1, 2
+"""
+
+RATING_LABEL_AGREEMENT_SQL = f"""
+WITH {_LEX_LABELS},
+c AS (SELECT star_rating, new_sentiment AS sentiment, count(*) AS cnt
+      FROM labelled WHERE star_rating BETWEEN 1 AND 5 GROUP BY 1, 2)
+SELECT star_rating, sentiment, CAST(cnt AS BIGINT) AS cnt,
+       CAST((2000 * cnt + sum(cnt) OVER (PARTITION BY star_rating))
+            // (2 * sum(cnt) OVER (PARTITION BY star_rating)) AS DOUBLE) / 10 AS pct
+FROM c
+"""
+
+ROLLING_NEGATIVE_SHARE_SQL = """
+WITH w AS (
+  SELECT p.category, r.review_date - CAST(isodow(r.review_date) - 1 AS INTEGER) AS week_start,
+         count(*) AS labelled, count(*) FILTER (WHERE r.sentiment = 'negative') AS negative
+  FROM reviews r JOIN products p ON r.product_id = p.product_id
+  WHERE r.review_date IS NOT NULL AND r.sentiment IS NOT NULL GROUP BY 1, 2)
+SELECT a.category, a.week_start, CAST(sum(b.labelled) AS BIGINT) AS labelled_4w,
+       CAST(sum(b.negative) AS BIGINT) AS negative_4w, sum(b.negative) / sum(b.labelled) AS neg_share_4w
+FROM w a JOIN w b ON a.category IS NOT DISTINCT FROM b.category
+  AND b.week_start BETWEEN a.week_start - 21 AND a.week_start
+GROUP BY 1, 2
+"""
+
+TEXT_ANOMALIES_SQL = """
+WITH t AS (
+  SELECT review_id, review_text AS s,
+         regexp_replace(regexp_replace(review_text, '^{ws}+', ''), '{ws}+$', '') AS t
+  FROM reviews),
+r AS (
+  SELECT review_id, 'null_text' AS reason FROM t WHERE s IS NULL
+  UNION ALL SELECT review_id, 'blank' FROM t WHERE s IS NOT NULL AND t = ''
+  UNION ALL SELECT review_id, 'too_long' FROM t WHERE length(s) > 5000
+  UNION ALL SELECT review_id, 'padded' FROM t WHERE s IS NOT NULL AND s <> t
+  UNION ALL SELECT review_id, 'no_hangul' FROM t
+    WHERE s IS NOT NULL AND t <> '' AND NOT regexp_matches(s, '[가-힣]'))
+SELECT * FROM r
+""".replace("{ws}", WHITE_SPACE_CLASS_SQL)
+
+APPROX_LAG_QUANTILES_SQL = f"""
+WITH {_LAGS},
+pos AS (SELECT category, lag, row_number() OVER (PARTITION BY category ORDER BY lag) AS rn,
+               count(*) OVER (PARTITION BY category) AS n FROM lags WHERE lag >= 0)
+SELECT category, CAST(any_value(n) AS BIGINT) AS n,
+       CAST(min(lag) FILTER (WHERE rn = greatest(CAST(ceil(n * 0.5) AS BIGINT), 1)) AS INTEGER) AS p50,
+       CAST(min(lag) FILTER (WHERE rn = greatest(CAST(ceil(n * 0.9) AS BIGINT), 1)) AS INTEGER) AS p90,
+       CAST(min(lag) FILTER (WHERE rn = greatest(CAST(ceil(n * 0.99) AS BIGINT), 1)) AS INTEGER) AS p99
+FROM pos GROUP BY 1
+"""
+
+KEYWORD_HEAVY_HITTERS_SQL = """
+WITH k AS (SELECT DISTINCT kk.review_id, kk.keyword FROM review_keywords kk
+           JOIN reviews r ON kk.review_id = r.review_id),
+c AS (SELECT keyword, count(*) AS c FROM k GROUP BY 1),
+t AS (SELECT sum(c) AS t FROM c)
+SELECT keyword, CAST(c AS DOUBLE) AS approx_rows, c / t AS share FROM c, t WHERE c >= 0.01 * t
+"""

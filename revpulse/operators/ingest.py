@@ -342,3 +342,74 @@ SELECT review_id, product_id, star_rating, review_text, sentiment, review_date,
        collected_at
 FROM ranked WHERE rn = 1
 """
+
+LANDING_VALIDATION_SQL = _ITEMS_SQL.replace(
+    "SELECT run_at, target_rank, page_start, CAST(i - 1 AS INTEGER) AS pos, items[i] AS item",
+    "SELECT run_at, target_rank, page_start, CAST(i - 1 AS INTEGER) AS pos, items[i] AS item,"
+    " items[i].title AS title, items[i].description AS description") + f""",
+t AS (
+  SELECT *, regexp_replace(regexp_replace(
+           coalesce({_strip('title')}, '') || ' ' || coalesce({_strip('description')}, ''),
+           '^{WHITE_SPACE_CLASS_SQL}+', ''), '{WHITE_SPACE_CLASS_SQL}+$', '') AS text
+  FROM items)
+SELECT run_at, target_rank, page_start, CAST(NULL AS INTEGER) AS pos, 'failed_response' AS reason
+FROM pages WHERE items IS NULL
+UNION ALL
+SELECT run_at, target_rank, page_start, NULL, 'empty_response' FROM pages WHERE len(items) = 0
+UNION ALL
+SELECT run_at, target_rank, page_start, pos, 'no_link' FROM t WHERE coalesce(item.link, '') = ''
+UNION ALL
+SELECT run_at, target_rank, page_start, pos, 'bad_postdate' FROM t
+WHERE NOT regexp_full_match(coalesce(item.postdate, ''), '[0-9]{{8}}')
+   OR try_strptime(item.postdate, '%Y%m%d') IS NULL
+UNION ALL
+SELECT run_at, target_rank, page_start, pos, 'no_text' FROM t WHERE text = ''
+"""
+
+DUPLICATE_SIGHTINGS_SQL = f"""
+WITH c AS ({REVIEW_NORMALIZE_SQL})
+SELECT review_id, CAST(count(*) AS BIGINT) AS sightings, CAST(count(DISTINCT collected_at) AS BIGINT) AS runs,
+       list_sort(list_distinct(list(target_rank))) AS targets,
+       min(collected_at) AS first_seen, max(collected_at) AS last_seen
+FROM c GROUP BY 1
+"""
+
+CROSS_TARGET_POSTS_SQL = f"""
+WITH c AS ({REVIEW_NORMALIZE_SQL})
+SELECT review_id, list_sort(list_distinct(list(product_id))) AS categories,
+       arg_min(product_id, (collected_at, target_rank, page_start, pos)) AS first_category
+FROM c GROUP BY 1 HAVING count(DISTINCT product_id) >= 2
+"""
+
+BLOGGER_ACTIVITY_SQL = _ITEMS_SQL + """
+SELECT item.bloggername AS bloggername, CAST(count(*) AS BIGINT) AS items,
+       CAST(count(DISTINCT CASE WHEN item.link <> '' THEN item.link END) AS BIGINT) AS distinct_links,
+       CAST(count(DISTINCT t.category) AS BIGINT) AS categories
+FROM items LEFT JOIN search_targets t ON items.target_rank = t.target_rank
+WHERE item.bloggername IS NOT NULL GROUP BY 1
+"""
+
+CRAWL_COLLECT_SQL = f"""
+WITH c AS ({REVIEW_NORMALIZE_SQL}),
+n AS ({REVIEW_INSERT_NEW_SQL}),
+per AS (
+  SELECT t.category,
+         CAST((SELECT count(*) FROM c WHERE c.product_id = t.category) AS BIGINT) AS parsed,
+         CAST((SELECT count(*) FROM n WHERE n.product_id = t.category) AS BIGINT) AS new
+  FROM (SELECT DISTINCT category FROM search_targets) t)
+SELECT * FROM per
+UNION ALL SELECT NULL, CAST(sum(parsed) AS BIGINT), CAST(sum(new) AS BIGINT) FROM per
+"""
+
+LANDED_RESPONSE_STREAM_SQL = f"""
+SELECT review_id, product_id, star_rating, review_text, sentiment, review_date, helpful_cnt, collected_at
+FROM reviews
+UNION ALL ({REVIEW_INSERT_NEW_SQL})
+"""
+
+PRODUCT_REGISTER_SQL = """
+SELECT product_id, brand, name, category, price, created_at FROM products
+UNION ALL
+SELECT DISTINCT t.category, '블로그', t.category, t.category, CAST(0 AS BIGINT), current_date
+FROM search_targets t WHERE t.category NOT IN (SELECT product_id FROM products)
+"""

@@ -365,3 +365,54 @@ WITH k AS (SELECT DISTINCT review_id, keyword, frequency FROM review_keywords)
 SELECT k.keyword, k.frequency, r.sentiment, r.review_date, p.brand, p.category
 FROM k JOIN reviews r ON k.review_id = r.review_id JOIN products p ON r.product_id = p.product_id
 """
+
+_CAT_TERM_MONTHS_SQL = _TERM_MONTHS_SQL.replace(
+    "rows AS (\n  SELECT k.keyword, strftime(r.review_date, '%Y-%m') AS ym\n"
+    "  FROM k JOIN reviews r ON k.review_id = r.review_id WHERE r.review_date IS NOT NULL),",
+    "rows AS (\n  SELECT k.keyword, strftime(r.review_date, '%Y-%m') AS ym, p.category\n"
+    "  FROM k JOIN reviews r ON k.review_id = r.review_id JOIN products p ON r.product_id = p.product_id\n"
+    "  WHERE r.review_date IS NOT NULL),").replace(
+    "SELECT w.term_rank, w.term, rows.ym, CAST(count(*) AS BIGINT) AS cnt",
+    "SELECT rows.category, w.term_rank, w.term, rows.ym, CAST(count(*) AS BIGINT) AS cnt").replace(
+    "GROUP BY 1, 2, 3),", "GROUP BY 1, 2, 3, 4),").replace(
+    "PARTITION BY term_rank ORDER BY ym DESC) AS rn", "PARTITION BY category, term_rank ORDER BY ym DESC) AS rn").replace(
+    "PARTITION BY term_rank ORDER BY ym DESC) AS prev", "PARTITION BY category, term_rank ORDER BY ym DESC) AS prev")
+
+ISSUE_SPIKES_BY_CATEGORY_SQL = _CAT_TERM_MONTHS_SQL + """
+SELECT category, term AS keyword, cnt AS latest, prev,
+       '+' || CAST(CAST(round_even((cnt / prev - 1) * 100, 0) AS BIGINT) AS VARCHAR) || '%' AS increase
+FROM ranked WHERE rn = 1 AND prev IS NOT NULL AND cnt >= 1.5 * prev
+"""
+
+ISSUE_SPIKE_BACKTEST_SQL = _TERM_MONTHS_SQL + """,
+seq AS (SELECT *, lag(cnt) OVER (PARTITION BY term_rank ORDER BY ym) AS p FROM m)
+SELECT term_rank, term, ym, cnt AS latest, p AS prev,
+       '+' || CAST(CAST(round_even((cnt / p - 1) * 100, 0) AS BIGINT) AS VARCHAR) || '%' AS increase
+FROM seq WHERE p IS NOT NULL AND cnt >= 1.5 * p
+"""
+
+WEEKLY_DIGEST_SQL = """
+WITH s AS (""" + RUN_SUMMARY_SQL + """),
+t AS (
+  SELECT *, '*주간 리뷰 수집 완료*' || chr(10)
+       || '• 이번 주 신규: *' || format('{:,}', today_new) || '건*' || chr(10)
+       || '• 누적 전체:    *' || format('{:,}', total) || '건*' || chr(10)
+       || '• 감성 비율: 긍정 ' || positive || ' / 부정 ' || negative || ' / 중립 ' || neutral || chr(10)
+       || '• 부정 상위 키워드: `' || array_to_string(top_neg, '`, `') || '`' AS text
+  FROM s)
+SELECT *, to_json(struct_pack(text := text)) AS payload FROM t
+"""
+
+ALL_WEEKS_VOLUME_SQL = WEEKLY_VOLUME_SQL.replace("ORDER BY 1 DESC LIMIT 8", "")
+
+SCHEMA_INIT_SQL = """
+SELECT 'products' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM products
+UNION ALL SELECT 'reviews', CAST(count(*) AS BIGINT) FROM reviews
+UNION ALL SELECT 'review_keywords', CAST(count(*) AS BIGINT) FROM review_keywords
+"""
+
+CSV_EXPORT_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows FROM (" + REVIEW_FACTS_SQL + ")"
+
+DASHBOARD_EXPORT_SQL = (
+    "SELECT 'review_facts.csv' AS file, CAST(count(*) AS BIGINT) AS rows FROM (" + REVIEW_FACTS_SQL + ")"
+    " UNION ALL SELECT 'keyword_facts.csv', CAST(count(*) AS BIGINT) FROM (" + KEYWORD_FACTS_SQL + ")")

@@ -166,3 +166,20 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9
         if delta is not None and delta < tol:
             break
     return ranks.select(F.col("node").alias("keyword"), F.col("r").alias("score"))
+
+
+# ---- reference SQL (DuckDB): the brute-force pair search ------------------
+
+NEAR_DUPLICATE_REVIEWS_SQL = """
+WITH s AS (
+  SELECT review_id,
+         list_distinct(list_filter(regexp_extract_all(coalesce(review_text, ''), '[가-힣]{2,5}'),
+           lambda t: t NOT IN ('그리고', '하지만', '그래서', '이게', '저도', '정말', '너무', '진짜'))) AS t
+  FROM reviews),
+s5 AS (SELECT * FROM s WHERE len(t) >= 5),
+p AS (
+  SELECT a.review_id AS review_a, b.review_id AS review_b,
+         len(list_intersect(a.t, b.t)) / len(list_distinct(list_concat(a.t, b.t))) AS jaccard
+  FROM s5 a JOIN s5 b ON a.review_id < b.review_id)
+SELECT * FROM p WHERE jaccard >= 0.8
+"""

@@ -272,3 +272,25 @@ SELECT l.term, l.polarity,
 FROM lex l LEFT JOIN reviews r ON contains(r.review_text, l.term)
 GROUP BY 1, 2
 """
+
+FULL_RELABEL_SQL = """
+WITH l AS (""" + SENTIMENT_LABEL_SQL + """)
+SELECT sentiment, CAST(count(*) AS BIGINT) AS cnt FROM l GROUP BY 1
+"""
+
+SENTIMENT_ENRICHMENT_SQL = """
+WITH l AS (""" + SENTIMENT_LABEL_SQL + """)
+SELECT coalesce(r.sentiment, l.sentiment) AS sentiment, CAST(count(*) AS BIGINT) AS cnt
+FROM reviews r JOIN l ON r.review_id = l.review_id GROUP BY 1
+"""
+
+LABEL_UPSERT_MERGE_SQL = """
+WITH l AS (""" + SENTIMENT_LABEL_SQL + """)
+SELECT r.review_id, r.product_id, r.star_rating, r.review_text,
+       coalesce(r.sentiment, l.sentiment) AS sentiment, r.review_date, r.helpful_cnt, r.collected_at
+FROM reviews r JOIN l ON r.review_id = l.review_id
+"""
+
+STREAMING_ENRICH_SQL = """
+SELECT review_id, sentiment FROM (""" + SENTIMENT_LABEL_SQL + """)
+"""
