@@ -113,21 +113,24 @@ def merge_labels(reviews: DataFrame, lexicon) -> DataFrame:
 def sentiment_enrichment(store: TableStore, lexicon: DataFrame) -> EnrichResult:
     """Label pending reviews and add their keyword rows in one commit.
 
-    Keyword rows already stored for a (review_id, keyword) are skipped, so a
-    retried run adds none twice.
+    Only the review segments that hold pending rows are rewritten; pending
+    reviews are the recently collected ones, so older segments stay as they
+    are.  Keyword rows already stored for a (review_id, keyword) are skipped,
+    so a retried run adds none twice.
     """
     ensure_checkpointing(store.spark)
     lex = text.collect_lexicon(lexicon) or lexicon
     snap = store.snapshot()
-    reviews = store.read("reviews", snap)
     stored_kw = store.read("review_keywords", snap)
-    pending = reviews.where(F.col("sentiment").isNull())
+    touched = store.segments_matching("reviews", F.col("sentiment").isNull(), snap)
+    part = store.read("reviews", {"reviews": touched})
+    pending = part.where(F.col("sentiment").isNull())
     new_kw = ingest.unseen(text.keyword_frequency(pending), stored_kw,
                            ["review_id", "keyword"]).checkpoint()
-    merged = merge_labels(reviews, lex)
+    merged = merge_labels(part, lex)
     labelled = pending.count()
     added = new_kw.count()
-    store.commit(append={"review_keywords": new_kw}, replace={"reviews": merged})
+    store.commit(append={"review_keywords": new_kw}, rewrite={"reviews": (touched, merged)})
     return EnrichResult(_label_counts(store), labelled, added)
 
 
@@ -145,8 +148,10 @@ def full_relabel(store: TableStore, lexicon: DataFrame) -> DataFrame:
 def label_upsert_merge(store: TableStore, lexicon: DataFrame) -> DataFrame:
     """Fill pending labels by key and publish the merged reviews table."""
     lex = text.collect_lexicon(lexicon) or lexicon
-    merged = merge_labels(store.read("reviews"), lex)
-    store.commit(replace={"reviews": merged})
+    snap = store.snapshot()
+    touched = store.segments_matching("reviews", F.col("sentiment").isNull(), snap)
+    merged = merge_labels(store.read("reviews", {"reviews": touched}), lex)
+    store.commit(rewrite={"reviews": (touched, merged)})
     return store.read("reviews")
 
 

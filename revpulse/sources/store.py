@@ -33,6 +33,9 @@ class _FileSystem:
     def path(self, p: str):
         return self._jvm.org.apache.hadoop.fs.Path(p)
 
+    def qualify(self, p: str) -> str:
+        return self._fs.makeQualified(self.path(p)).toString()
+
     def exists(self, p: str) -> bool:
         return self._fs.exists(self.path(p))
 
@@ -109,16 +112,43 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def segments_matching(self, name: str, condition, snapshot: dict[str, list[str]] | None = None
+                          ) -> list[str]:
+        """Segments of a table holding at least one row that meets ``condition``.
+
+        One scan reads only the columns of the condition (pushed down to the
+        files) and the names of files with matching rows.
+        """
+        from pyspark.sql import functions as F
+        snap = self.snapshot() if snapshot is None else snapshot
+        segments = snap.get(name) or []
+        if not segments:
+            return []
+        files = [r[0] for r in self.spark.read.parquet(*segments).where(condition)
+                 .select(F.input_file_name()).distinct().collect()]
+        hits = set()
+        for f in files:
+            q = self._fs.qualify(f)
+            hits.add(q)
+            hits.add(q.rsplit("/", 1)[0])
+        return [seg for seg in segments if self._fs.qualify(seg).rstrip("/") in hits]
+
     def commit(self, *, attach: dict[str, str] | None = None,
                append: dict[str, DataFrame] | None = None,
-               replace: dict[str, DataFrame] | None = None) -> int:
+               replace: dict[str, DataFrame] | None = None,
+               rewrite: dict[str, tuple[list[str], DataFrame]] | None = None) -> int:
         """Write segments, then publish them together in one new manifest.
 
         ``attach`` registers existing Parquet paths as a table's contents
         without copying; ``append`` adds rows; ``replace`` swaps a table's
-        contents.  Returns the new version number.
+        contents; ``rewrite`` swaps only the listed segments of a table for
+        one new segment (copy-on-write of the part that changed).  Returns the
+        new version number.
         """
         snap = {k: list(v) for k, v in self.snapshot().items()}
+        for name, (old, df) in (rewrite or {}).items():
+            kept = [seg for seg in snap.get(name, []) if seg not in set(old)]
+            snap[name] = kept + [self._write_segment(name, df)]
         for name, path in (attach or {}).items():
             snap[name] = [path]
         for name, df in (replace or {}).items():

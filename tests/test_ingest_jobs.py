@@ -147,3 +147,17 @@ def test_incremental_rating_trend_any_split(spark, scratch):
     again = jobs.rating_trend_incremental(store).collect()
     want = reports.rating_trend(all_reviews, products).collect()
     assert got == want == again
+
+
+def test_enrichment_rewrites_only_pending_segments(spark, scratch):
+    store, lex = _stored(spark, scratch)
+    # a second, fully labelled segment must be left as it is
+    extra = spark.createDataFrame([("r4", "p1", 4, "만족", "positive", None, 0, dt.datetime(2025, 1, 7))],
+                                  schemas.REVIEWS)
+    store.commit(append={"reviews": extra})
+    labelled_seg = store.snapshot()["reviews"][-1]
+    jobs.sentiment_enrichment(store, lex)
+    segs = store.snapshot()["reviews"]
+    assert labelled_seg in segs and len(segs) == 2
+    assert store.read("reviews").where(F.col("sentiment").isNull()).count() == 0
+    assert store.read("reviews").count() == 4
