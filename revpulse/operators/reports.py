@@ -23,11 +23,13 @@ def keyword_rows(keywords: DataFrame, reviews: DataFrame, cols: list[str] | tupl
 
     Rows of missing reviews drop out.  The join shuffles keyword rows by
     review_id, and that partitioning already groups each (review_id,
-    keyword) pair, so the de-duplication adds no second shuffle.
+    keyword) pair, so the de-duplication adds no second shuffle.  The review
+    columns depend on review_id alone, so grouping by them too is the same
+    de-duplication and stays a plain hash aggregate.
     """
     r = reviews.select("review_id", *cols)
     return keywords.select("review_id", "keyword").join(r, "review_id") \
-        .dropDuplicates(["review_id", "keyword"])
+        .select("review_id", "keyword", *cols).distinct()
 
 
 def sentiment_counts(reviews: DataFrame) -> DataFrame:
@@ -99,24 +101,31 @@ def weekly_volume(reviews: DataFrame, weeks: int | None = 8) -> DataFrame:
 
 # ---- complaint terms ------------------------------------------------------
 
-def term_matches(vocab: DataFrame, terms: DataFrame) -> DataFrame:
-    """(keyword, term_rank, term) where keyword contains term, ASCII case folded.
+def match_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Rows of ``rows`` paired with every watched term their keyword contains.
 
-    Work is done on distinct keywords, not keyword rows: every substring of a
-    folded keyword up to the longest term's length is equi-joined to the
-    folded terms, so any watchlist size costs one join, never a per-term scan.
+    ASCII letters are folded to lower case on both sides.  Each keyword's
+    substrings up to the longest term's length are equi-joined to the folded
+    terms, so any watchlist size costs one (broadcastable) join, never a
+    per-term scan or a nested-loop join.  Meant for rows already reduced to
+    distinct keywords (or keyword and month), not raw keyword rows.
     """
     t = terms.select("term_rank", "term", fold_ascii_lower("term").alias("_f")) \
         .where(F.length("term") > 0)
     max_len = t.agg(F.max(F.length("_f"))).first()[0] or 0
-    v = vocab.select("keyword").distinct().withColumn("_k", fold_ascii_lower("keyword"))
-    n = F.length("_k")
+    k = fold_ascii_lower("keyword")
+    n = F.length(k)
     subs = F.flatten(F.transform(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
         lambda i: F.transform(F.sequence(F.lit(1), F.greatest(F.least(F.lit(max_len), n - i + 1), F.lit(1))),
-                              lambda ln: F.substring("_k", i, ln))))
-    s = v.select("keyword", F.explode(F.array_distinct(subs)).alias("_f"))
-    return s.join(t, "_f").select("keyword", "term_rank", "term").distinct()
+                              lambda ln: F.substring(k, i, ln))))
+    exploded = rows.withColumn("_f", F.explode(F.array_distinct(subs)))
+    return exploded.join(t, "_f").drop("_f")
+
+
+def term_matches(vocab: DataFrame, terms: DataFrame) -> DataFrame:
+    """(keyword, term_rank, term) for each distinct keyword and matching term."""
+    return match_terms(vocab.select("keyword").distinct(), terms)
 
 
 def term_monthly_counts(keywords: DataFrame, reviews: DataFrame, terms: DataFrame,
@@ -136,8 +145,7 @@ def term_monthly_counts(keywords: DataFrame, reviews: DataFrame, terms: DataFram
             .groupBy(*extra_keys, *keys).agg(F.sum("n").alias("n"))
     else:
         pre = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    matches = term_matches(pre.select("keyword"), terms)
-    return pre.join(matches, "keyword").groupBy("term_rank", "term", *extra_keys, "ym") \
+    return match_terms(pre, terms).groupBy("term_rank", "term", *extra_keys, "ym") \
         .agg(F.sum("n").cast("long").alias("cnt"))
 
 
