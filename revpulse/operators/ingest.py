@@ -30,12 +30,16 @@ REVIEW_COLS = ["review_id", "product_id", "star_rating", "review_text",
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Landed pages with repeated copies removed.
 
-    Copies share (run_at, target_rank, page_start), so the key alone decides.
-    Pages are hash-partitioned by fetch, which the later per-fetch window
-    reuses without a second shuffle.
+    Copies share (run_at, target_rank, page_start) and are identical, so
+    within a fetch ordered by page_start a copy follows its original and is
+    recognised by the previous row's page_start.  This uses the same
+    per-fetch window as page capping (one shuffle by fetch, one sort) and no
+    aggregate over the item arrays.
     """
-    return (pages.repartition(*FETCH_KEY)
-            .dropDuplicates(PAGE_KEY))
+    w = Window.partitionBy(*FETCH_KEY).orderBy("page_start")
+    prev = F.lag("page_start").over(w)
+    return pages.withColumn("_prev", prev) \
+        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("page_start"))).drop("_prev")
 
 
 def _explode_items(pages: DataFrame, extra: list[str] | None = None) -> DataFrame:
