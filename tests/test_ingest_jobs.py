@@ -161,3 +161,19 @@ def test_enrichment_rewrites_only_pending_segments(spark, scratch):
     assert labelled_seg in segs and len(segs) == 2
     assert store.read("reviews").where(F.col("sentiment").isNull()).count() == 0
     assert store.read("reviews").count() == 4
+
+
+def test_weekly_run_is_idempotent(spark, scratch):
+    from revpulse.sources.tables import read_tables
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = read_tables(spark, folder)
+    store = jobs.store_from_folder(spark, folder, os.path.join(scratch, "store"))
+    out = os.path.join(scratch, "out")
+    args = (t.search_pages, t.search_targets, t.sentiment_lexicon, t.watch_terms, out)
+    first = jobs.weekly_review_run(store, *args).collect()
+    n_reviews, n_kw = store.read("reviews").count(), store.read("review_keywords").count()
+    second = jobs.weekly_review_run(store, *args).collect()
+    assert first == second
+    assert store.read("reviews").count() == n_reviews
+    assert store.read("review_keywords").count() == n_kw
+    assert os.path.isdir(os.path.join(out, "issue_spikes"))
