@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revpulse.functions.text import regex_tokens, trim_unicode
+from revpulse.operators.reports import keyword_rows, match_terms
 from revpulse.session import ensure_parallelism
 
 LABEL_NAMES = ("negative", "neutral", "positive")
@@ -98,7 +99,8 @@ def holdout_accuracy(model, reviews: DataFrame) -> DataFrame:
     majority = pred.groupBy("label").count().agg(F.max("count").alias("m"))
     acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
                    F.count(F.lit(1)).alias("n"))
-    return acc.join(majority, how="inner").select("accuracy", (F.col("m") / F.col("n")).alias("majority_share"))
+    both = acc.withColumn("_k", F.lit(1)).join(F.broadcast(majority.withColumn("_k", F.lit(1))), "_k")
+    return both.select("accuracy", (F.col("m") / F.col("n")).alias("majority_share"))
 
 
 def _rating_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -139,7 +141,6 @@ def topic_clusters(keywords: DataFrame, reviews: DataFrame, k: int = 8, top_term
     Each review is assigned its most probable topic; a topic is described by
     its heaviest keywords.
     """
-    from revpulse.operators.reports import keyword_rows
     rows = keyword_rows(keywords, reviews.select("review_id"))
     docs = rows.groupBy("review_id").agg(F.collect_list("keyword").alias("kw"))
     cv = CountVectorizer(inputCol="kw", outputCol="features", minDF=5, vocabSize=1 << 16).fit(docs)
@@ -175,9 +176,9 @@ def lexicon_expansion(reviews: DataFrame, lexicon: DataFrame, min_reviews: int =
         F.count_if(F.col("side") == "negative").alias("neg"),
         F.count_if(F.col("side") == "positive").alias("pos"))
     tok = tok.where(F.col("neg") + F.col("pos") >= min_reviews)
-    terms = lexicon.select("term").distinct()
-    known = tok.select("term").join(terms.withColumnRenamed("term", "lex"),
-                                    F.col("term").contains(F.col("lex")), "left_semi")
+    known = match_terms(tok.select(F.col("term").alias("cand")),
+                        lexicon.select("term").distinct(), fold_case=False, column="cand") \
+        .select(F.col("cand").alias("term")).distinct()
     tok = tok.join(known, "term", "left_anti")
     tok = tok.withColumn("_k", F.lit(1)).join(F.broadcast(totals.withColumn("_k", F.lit(1))), "_k")
     half = F.lit(0.5)

@@ -101,19 +101,22 @@ def weekly_volume(reviews: DataFrame, weeks: int | None = 8) -> DataFrame:
 
 # ---- complaint terms ------------------------------------------------------
 
-def match_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """Rows of ``rows`` paired with every watched term their keyword contains.
-
-    ASCII letters are folded to lower case on both sides.  Each keyword's
-    substrings up to the longest term's length are equi-joined to the folded
-    terms, so any watchlist size costs one (broadcastable) join, never a
-    per-term scan or a nested-loop join.  Meant for rows already reduced to
-    distinct keywords (or keyword and month), not raw keyword rows.
+def match_terms(rows: DataFrame, terms: DataFrame, fold_case: bool = True,
+                column: str = "keyword") -> DataFrame:
+    """Rows of ``rows`` paired with every term their ``column`` contains.
+
+    With ``fold_case`` ASCII letters are lower-cased on both sides (as SQL
+    LIKE compares them); otherwise matching is exact.  Each value's
+    substrings up to the longest term's length are equi-joined to the terms,
+    so any term list costs one (broadcastable) join, never a per-term scan
+    or a nested-loop join.  Meant for rows already reduced to distinct
+    values (or value and month), not raw keyword rows.  ``terms`` has
+    ``term`` and any other columns to carry along.
     """
-    t = terms.select("term_rank", "term", fold_ascii_lower("term").alias("_f")) \
-        .where(F.length("term") > 0)
+    fold = fold_ascii_lower if fold_case else (lambda c: F.col(c) if isinstance(c, str) else c)
+    t = terms.withColumn("_f", fold("term")).where(F.length("term") > 0)
     max_len = t.agg(F.max(F.length("_f"))).first()[0] or 0
-    k = fold_ascii_lower("keyword")
+    k = fold(column)
     n = F.length(k)
     subs = F.flatten(F.transform(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
@@ -125,7 +128,7 @@ def match_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
 
 def term_matches(vocab: DataFrame, terms: DataFrame) -> DataFrame:
     """(keyword, term_rank, term) for each distinct keyword and matching term."""
-    return match_terms(vocab.select("keyword").distinct(), terms)
+    return match_terms(vocab.select("keyword").distinct(), terms.select("term_rank", "term"))
 
 
 def term_monthly_counts(keywords: DataFrame, reviews: DataFrame, terms: DataFrame,
@@ -145,7 +148,8 @@ def term_monthly_counts(keywords: DataFrame, reviews: DataFrame, terms: DataFram
             .groupBy(*extra_keys, *keys).agg(F.sum("n").alias("n"))
     else:
         pre = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return match_terms(pre, terms).groupBy("term_rank", "term", *extra_keys, "ym") \
+    return match_terms(pre, terms.select("term_rank", "term")) \
+        .groupBy("term_rank", "term", *extra_keys, "ym") \
         .agg(F.sum("n").cast("long").alias("cnt"))
 
 

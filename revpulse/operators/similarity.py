@@ -10,8 +10,6 @@ first, so a heavily reposted text costs one node, not a quadratic bucket.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
