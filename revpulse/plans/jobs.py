@@ -70,15 +70,16 @@ def crawl_collect(store: TableStore, pages: DataFrame, targets: DataFrame,
                   run_date=None, max_pages: int = 2) -> CollectResult:
     """Register categories, store unseen reviews and count per category.
 
-    New rows are checkpointed before the append, so the stats and the write
-    use the same rows and the job never recomputes the anti-join.
+    Candidates and new rows are checkpointed before the append, so the stats
+    and the write use the same rows and the anti-join is not recomputed.
     """
     ensure_checkpointing(store.spark)
     snap = store.snapshot()
     products = store.read("products", snap)
     stored = store.read("reviews", snap)
     run_col = F.lit(run_date).cast("date") if run_date is not None else None
-    new_products = ingest.product_register(targets, products, run_col).checkpoint()
+    # Derived from a fixed snapshot, so re-evaluating it gives the same rows.
+    new_products = ingest.product_register(targets, products, run_col)
     cands = ingest.review_normalize(ingest.target_batches(pages, targets, max_pages)) \
         .checkpoint()
     new_rows = ingest.review_insert_new(cands, stored).checkpoint()
