@@ -14,7 +14,7 @@ from revpulse.functions.dates import month_label, utc_date, week_label, week_sta
 from revpulse.functions.numeric import round_ratio_half_up
 from revpulse.functions.text import has_hangul, trim_unicode
 from revpulse.operators.ingest import WHITE_SPACE_CLASS_SQL
-from revpulse.operators.reports import keyword_rows
+from revpulse.operators.reports import attach_row, keyword_rows
 from revpulse.operators.text import with_lexicon_label
 
 def _rated() -> Column:
@@ -22,12 +22,6 @@ def _rated() -> Column:
     return F.col("star_rating").between(1, 5)
 
 
-def _const_join(left: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row of ``left``."""
-    return left.withColumn("_k", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("_k", F.lit(1))), "_k").drop("_k")
-
-
 def category_sentiment_monthly(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Label counts, pending reviews and negative share per category and month."""
     dated = reviews.where(F.col("review_date").isNotNull())
@@ -94,7 +88,7 @@ def negative_keyword_lift(keywords: DataFrame, reviews: DataFrame, min_total: in
         F.count_if(F.col("sentiment") == "negative").alias("neg"),
         F.count_if(F.col("sentiment") == "positive").alias("pos"))
     per = per.where(F.col("neg") + F.col("pos") >= min_total)
-    out = _const_join(per, totals)
+    out = attach_row(per, totals)
     half = F.lit(0.5)
     log_odds = (F.log((F.col("neg") + half) / (F.col("n_neg") - F.col("neg") + half))
                 - F.log((F.col("pos") + half) / (F.col("n_pos") - F.col("pos") + half)))
@@ -317,7 +311,7 @@ def emerging_keywords(keywords: DataFrame, reviews: DataFrame, min_reviews: int
     latest = per.agg(F.max("ym").alias("m"))
     stats = per.groupBy("keyword").agg(F.min("ym").alias("first_ym"),
                                        F.max_by("cnt", "ym").alias("last_cnt"))
-    out = _const_join(stats, latest)
+    out = attach_row(stats, latest)
     return out.where((F.col("first_ym") == F.col("m")) & (F.col("last_cnt") >= min_reviews)) \
         .select("keyword", F.col("last_cnt").cast("long").alias("reviews"))
 
@@ -348,7 +342,7 @@ def keyword_heavy_hitters(keywords: DataFrame, reviews: DataFrame, share: float
     """
     per = keyword_rows(keywords, reviews).groupBy("keyword").agg(F.count(F.lit(1)).alias("c"))
     total = per.agg(F.sum("c").alias("t"))
-    out = _const_join(per, total)
+    out = attach_row(per, total)
     return out.where(F.col("c") >= F.lit(share) * F.col("t")).select(
         "keyword", F.col("c").cast("double").alias("approx_rows"),
         (F.col("c") / F.col("t")).alias("share"))

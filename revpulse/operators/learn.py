@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revpulse.functions.text import regex_tokens, trim_unicode
-from revpulse.operators.reports import keyword_rows, match_terms
+from revpulse.operators.reports import attach_row, keyword_rows, match_terms
 from revpulse.session import ensure_parallelism
 
 LABEL_NAMES = ("negative", "neutral", "positive")
@@ -99,8 +99,7 @@ def holdout_accuracy(model, reviews: DataFrame) -> DataFrame:
     majority = pred.groupBy("label").count().agg(F.max("count").alias("m"))
     acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
                    F.count(F.lit(1)).alias("n"))
-    both = acc.withColumn("_k", F.lit(1)).join(F.broadcast(majority.withColumn("_k", F.lit(1))), "_k")
-    return both.select("accuracy", (F.col("m") / F.col("n")).alias("majority_share"))
+    return attach_row(acc, majority).select("accuracy", (F.col("m") / F.col("n")).alias("majority_share"))
 
 
 def _rating_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -180,7 +179,7 @@ def lexicon_expansion(reviews: DataFrame, lexicon: DataFrame, min_reviews: int =
                         lexicon.select("term").distinct(), fold_case=False, column="cand") \
         .select(F.col("cand").alias("term")).distinct()
     tok = tok.join(known, "term", "left_anti")
-    tok = tok.withColumn("_k", F.lit(1)).join(F.broadcast(totals.withColumn("_k", F.lit(1))), "_k")
+    tok = attach_row(tok, totals)
     half = F.lit(0.5)
     lo = (F.log((F.col("neg") + half) / (F.col("n_neg") - F.col("neg") + half))
           - F.log((F.col("pos") + half) / (F.col("n_pos") - F.col("pos") + half)))

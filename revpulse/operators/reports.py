@@ -32,6 +32,18 @@ def keyword_rows(keywords: DataFrame, reviews: DataFrame, cols: list[str] | tupl
         .select("review_id", "keyword", *cols).distinct()
 
 
+def attach_row(left: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame to every row of ``left``.
+
+    Planned as one scalar subquery (the one-row frame packed in a struct),
+    so no join is involved.
+    """
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*cols).alias("_row")).scalar()
+    out = left.withColumn("_row", packed)
+    return out.select(*left.columns, *[F.col("_row")[c].alias(c) for c in cols])
+
+
 def sentiment_counts(reviews: DataFrame) -> DataFrame:
     """(sentiment, cnt) over reviews with a stored label."""
     return reviews.where(F.col("sentiment").isNotNull()) \
@@ -227,7 +239,7 @@ def run_summary(reviews: DataFrame, keywords: DataFrame, as_of=None, top_k: int
         .orderBy(F.desc("c"), F.asc("keyword")).limit(top_k)
     top_row = top.agg(F.sort_array(F.collect_list(F.struct((-F.col("c")).alias("o"), "keyword")))
                       .alias("_t")).select(F.transform("_t", lambda s: s["keyword"]).alias("top_neg"))
-    return counts.withColumn("_k", F.lit(1)).join(top_row.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    return attach_row(counts, top_row)
 
 
 DIGEST_TITLE = "*주간 리뷰 수집 완료*"  # "weekly review collection done"
