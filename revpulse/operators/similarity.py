@@ -87,23 +87,29 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, min_tokens:
                         "jaccard")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """(id, component): smallest initial label reachable, by label propagation.
-
-    ``vertices`` has (id, label) and ``edges`` (src, dst), undirected.  Each
-    round takes the minimum label over a vertex's neighbours and itself;
-    every round's labels are checkpointed so lineage stays short.
+def connected_components(ids: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
+    """(id, component): the smallest vertex id of each vertex's component.
+
+    ``ids`` has one ``id`` per vertex and ``edges`` has (src, dst),
+    undirected.  Each round takes the minimum label over a vertex's
+    neighbours and itself, then jumps each label to its own label (pointer
+    jumping), which halves the distance to the minimum; long chains of
+    similar posts converge in a logarithmic number of rounds.  Each round's
+    labels are checkpointed so lineage stays short.
     """
-    spark = vertices.sparkSession
+    spark = ids.sparkSession
     ensure_checkpointing(spark)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = vertices.select("id", "label").checkpoint()
+    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_iter):
         incoming = both.join(labels.withColumnRenamed("id", "src"), "src") \
             .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl"))
-        new = labels.join(incoming, "id", "left") \
-            .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")).checkpoint()
+        step = labels.join(incoming, "id", "left") \
+            .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        hop = step.select(F.col("id").alias("label"), F.col("label").alias("l2"))
+        new = step.join(hop, "label", "left") \
+            .select("id", F.least("label", F.coalesce("l2", "label")).alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "id") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
@@ -116,13 +122,13 @@ def syndicated_clusters(reviews: DataFrame, threshold: float = 0.9, min_tokens:
     """(review_id, cluster_id, size) for components of two or more reviews."""
     nodes, members = _set_nodes(token_sets(reviews, min_tokens))
     set_pairs = _similar_set_pairs(nodes, threshold)
-    first = members.groupBy("set_id").agg(F.min("review_id").alias("label"))
-    comp = connected_components(first.withColumnRenamed("set_id", "id"),
+    comp = connected_components(nodes.select(F.col("set_id").alias("id")),
                                 set_pairs.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst")))
     out = members.join(comp.withColumnRenamed("id", "set_id"), "set_id")
-    sizes = out.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return out.join(sizes, "component").where(F.col("size") >= 2) \
-        .select("review_id", F.col("component").alias("cluster_id"), F.col("size").cast("long"))
+    per = out.groupBy("component").agg(F.min("review_id").alias("cluster_id"),
+                                       F.count(F.lit(1)).alias("size"))
+    return out.join(per, "component").where(F.col("size") >= 2) \
+        .select("review_id", "cluster_id", F.col("size").cast("long"))
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,

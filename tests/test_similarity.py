@@ -60,3 +60,13 @@ def test_pagerank_matches_power_iteration(spark):
         r = 0.15 / len(nodes) + 0.85 * P.T @ r
     assert abs(sum(got.values()) - 1) < 1e-9
     assert all(abs(got[n] - r[idx[n]]) < 1e-8 for n in nodes)
+
+
+def test_components_on_a_long_chain(spark):
+    n = 40
+    ids = spark.createDataFrame([(f"v{i:03d}",) for i in range(n)] + [("w1",), ("w2",)], "id string")
+    edges = spark.createDataFrame([(f"v{i:03d}", f"v{i + 1:03d}") for i in range(n - 1)] + [("w2", "w1")],
+                                  "src string, dst string")
+    comp = {r.id: r.component for r in similarity.connected_components(ids, edges).collect()}
+    assert all(comp[f"v{i:03d}"] == "v000" for i in range(n))
+    assert comp["w1"] == comp["w2"] == "w1"
