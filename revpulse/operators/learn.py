@@ -142,6 +142,8 @@ def topic_clusters(keywords: DataFrame, reviews: DataFrame, k: int = 8, top_term
     """
     rows = keyword_rows(keywords, reviews.select("review_id"))
     docs = rows.groupBy("review_id").agg(F.collect_list("keyword").alias("kw"))
+    if docs.isEmpty():
+        return docs.sparkSession.createDataFrame([], "topic int, reviews bigint, top_keywords array<string>")
     cv = CountVectorizer(inputCol="kw", outputCol="features", minDF=5, vocabSize=1 << 16).fit(docs)
     vec = cv.transform(docs)
     model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online").fit(vec)

@@ -147,6 +147,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9
     out_w = both.groupBy("src").agg(F.sum("w").alias("wsum"))
     trans = both.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("wsum")).alias("p")).checkpoint()
     n_nodes = out_w.count()
+    if n_nodes == 0:
+        return spark.createDataFrame([], "keyword string, score double")
     total_w = out_w.agg(F.sum("wsum")).first()[0]
     ranks = out_w.select(F.col("src").alias("node"), (F.col("wsum") / F.lit(float(total_w))).alias("r")).checkpoint()
     base = (1.0 - damping) / n_nodes

@@ -70,3 +70,8 @@ def test_components_on_a_long_chain(spark):
     comp = {r.id: r.component for r in similarity.connected_components(ids, edges).collect()}
     assert all(comp[f"v{i:03d}"] == "v000" for i in range(n))
     assert comp["w1"] == comp["w2"] == "w1"
+
+
+def test_pagerank_without_edges_is_empty(spark):
+    empty = spark.createDataFrame([], "a string, b string, w double")
+    assert similarity.weighted_pagerank(empty).count() == 0
