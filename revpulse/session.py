@@ -29,6 +29,27 @@ def build_session(master: str | None = None, app_name: str = "revpulse",
     return builder.getOrCreate()
 
 
+def sized_conf(input_bytes: int, split_bytes: int = 256 << 20,
+               max_partitions: int = 100_000) -> dict[str, str]:
+    """Scan and shuffle settings for a job reading ``input_bytes`` of Parquet.
+
+    Scans split files into ``split_bytes`` pieces.  The shuffle starts with
+    about one partition per split (at least 200, at most ``max_partitions``)
+    and adaptive execution coalesces them to half a split each, so no reduce
+    task holds more than a bounded slice of a shuffle however large the
+    input, and small shuffles end up with few tasks.  Pass the result as
+    ``conf`` to :func:`build_session` or set it on a running session.
+    """
+    splits = -(-input_bytes // split_bytes)
+    parts = min(max(200, splits), max_partitions)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes // 2),
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job tables.
 
