@@ -20,6 +20,9 @@ from revpulse.sources.tables import conform, empty_table, stored_defaults
 
 _MANIFESTS = "_manifests"
 
+# Columns each stored table's files are sorted by when written.
+CLUSTER_BY = {"reviews": ["collected_at"], "review_keywords": ["review_id"]}
+
 
 class _FileSystem:
     """The Hadoop file system of a path, as Spark itself reaches it."""
@@ -109,6 +112,10 @@ class TableStore:
         path = f"{self.root}/{name}/seg-{uuid.uuid4().hex}"
         if name in schemas.TABLES:
             df = conform(df, schemas.TABLES[name], stored_defaults().get(name))
+        if name in CLUSTER_BY:
+            # Rows sorted within each file keep Parquet row-group statistics
+            # narrow, so filters on the column skip most row groups.
+            df = df.sortWithinPartitions(*CLUSTER_BY[name])
         df.write.mode("errorifexists").parquet(path)
         return path
 
