@@ -79,11 +79,16 @@ def kept_pages(pages: DataFrame, max_pages: int = 2) -> DataFrame:
             .drop("_good", "_ok"))
 
 
+def batches_from_kept(kept: DataFrame, targets: DataFrame) -> DataFrame:
+    """Items of already capped pages, tagged with their target's category."""
+    items = _explode_items(kept)
+    return items.join(targets.select("target_rank", "category"), "target_rank") \
+        .select(*PAGE_KEY, "pos", *ITEM_COLS, "category")
+
+
 def target_batches(pages: DataFrame, targets: DataFrame, max_pages: int = 2) -> DataFrame:
     """Items of kept pages tagged with their target's category."""
-    items = _explode_items(kept_pages(pages, max_pages))
-    return items.join(targets.select("target_rank", "category"), "target_rank")\
-        .select(*PAGE_KEY, "pos", *ITEM_COLS, "category")
+    return batches_from_kept(kept_pages(pages, max_pages), targets)
 
 
 def markup_strip(items: DataFrame) -> DataFrame:
@@ -191,7 +196,8 @@ def run_yield(pages: DataFrame, targets: DataFrame, stored_reviews: DataFrame,
     page_counts = kept.groupBy(*FETCH_KEY).agg(
         F.count(F.lit(1)).alias("pages_kept"),
         F.sum(F.size("items")).alias("items"))
-    cands = review_normalize(target_batches(pages, targets, max_pages))
+    # The same capped pages feed the candidates, so their exchange is reused.
+    cands = review_normalize(batches_from_kept(kept, targets))
     parsed = cands.groupBy(F.col("collected_at").alias("run_at"), "target_rank") \
         .agg(F.count(F.lit(1)).alias("parsed"))
     new = review_insert_new(cands, stored_reviews, keep_arrival=True) \
@@ -417,3 +423,35 @@ UNION ALL
 SELECT DISTINCT t.category, '블로그', t.category, t.category, CAST(0 AS BIGINT), current_date
 FROM search_targets t WHERE t.category NOT IN (SELECT product_id FROM products)
 """
+
+RUN_YIELD_SQL = f"""
+WITH fetches AS (SELECT DISTINCT run_at, target_rank FROM search_pages),
+pages AS (SELECT DISTINCT ON (run_at, target_rank, page_start) * FROM search_pages),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_at, target_rank ORDER BY page_start) - 1 AS i
+  FROM pages),
+flag AS (
+  SELECT *, min(CASE WHEN page_start = 1 + 100 * i AND items IS NOT NULL AND len(items) > 0
+                     THEN 1 ELSE 0 END)
+            OVER (PARTITION BY run_at, target_rank ORDER BY page_start
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ok
+  FROM ranked),
+pk AS (SELECT run_at, target_rank, count(*) AS pages_kept, sum(len(items)) AS items
+       FROM flag WHERE ok = 1 AND i < 2 GROUP BY 1, 2),
+c AS ({REVIEW_NORMALIZE_SQL}),
+pc AS (SELECT collected_at AS run_at, target_rank, count(*) AS parsed FROM c GROUP BY 1, 2),
+fresh AS (
+  SELECT *, row_number() OVER (PARTITION BY review_id
+                               ORDER BY collected_at, target_rank, page_start, pos) AS rn
+  FROM c WHERE review_id NOT IN (SELECT review_id FROM reviews)),
+nc AS (SELECT collected_at AS run_at, target_rank, count(*) AS new FROM fresh WHERE rn = 1 GROUP BY 1, 2)
+SELECT f.run_at, f.target_rank,
+       CAST(coalesce(pk.pages_kept, 0) AS BIGINT) AS pages_kept,
+       CAST(coalesce(pk.items, 0) AS BIGINT) AS items,
+       CAST(coalesce(pc.parsed, 0) AS BIGINT) AS parsed,
+       CAST(coalesce(nc.new, 0) AS BIGINT) AS new
+FROM fetches f
+LEFT JOIN pk ON f.run_at = pk.run_at AND f.target_rank = pk.target_rank
+LEFT JOIN pc ON f.run_at = pc.run_at AND f.target_rank = pc.target_rank
+LEFT JOIN nc ON f.run_at = nc.run_at AND f.target_rank = nc.target_rank
+"""
