@@ -33,14 +33,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(prog="revpulse", description=__doc__.splitlines()[0])
     parser.add_argument("query")
     parser.add_argument("folder", help="folder holding <table>.parquet files")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", default=None)
     args = parser.parse_args()
     spark = build_session(args.master)
     df = find_query(args.query)(spark, args.folder)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

@@ -27,6 +27,18 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/revpulse/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def run_folder(out_dir: str, label: str) -> str:
+    """A new subfolder of ``out_dir`` for one run's outputs.
+
+    Outputs are never written over: each run gets its own folder (named by
+    UTC time, then a random suffix, so names sort by run), and a dashboard
+    reads the newest one.
+    """
+    import datetime as dt
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{out_dir.rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def store_from_folder(spark: SparkSession, folder: str, root: str | None = None) -> TableStore:
     """A new store whose first snapshot is the folder's stored tables.
 
@@ -172,7 +184,12 @@ def csv_export(df: DataFrame, path: str) -> DataFrame:
 
 
 def dashboard_export(store: TableStore, out_dir: str) -> DataFrame:
-    """Write review_facts.csv and keyword_facts.csv; rows written per file."""
+    """Write review_facts.csv and keyword_facts.csv into ``out_dir``.
+
+    ``out_dir`` must not hold these folders yet (nothing is deleted); a
+    scheduled job passes a new folder per run, see :func:`run_folder`.
+    Returns the rows written per file.
+    """
     snap = store.snapshot()
     r, p, k = (store.read(n, snap) for n in ("reviews", "products", "review_keywords"))
     out = []
@@ -189,15 +206,18 @@ def weekly_review_run(store: TableStore, pages: DataFrame, targets: DataFrame,
                       as_of=None, run_date=None) -> DataFrame:
     """Ingest, relabel, rebuild keywords, write spikes and exports, digest.
 
-    Returns the summary of the tables after the run and its payload.
+    The spike table and the two CSV folders go to a new subfolder of
+    ``out_dir`` for this run.  Returns the summary of the tables after the
+    run and its payload.
     """
     crawl_collect(store, pages, targets, run_date)
     full_relabel(store, lexicon)
     snap = store.snapshot()
     r, k = store.read("reviews", snap), store.read("review_keywords", snap)
+    run_dir = run_folder(out_dir, "weekly")
     spikes = reports.issue_spikes(k, r, watch_terms)
-    spikes.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/issue_spikes")
-    dashboard_export(store, out_dir)
+    spikes.write.mode("errorifexists").parquet(f"{run_dir}/issue_spikes")
+    dashboard_export(store, run_dir)
     digest = reports.digest_message(reports.run_summary(r, k, as_of))
     return digest.select("total", "today_new", "positive", "negative", "neutral",
                          "top_neg", "payload")
@@ -207,7 +227,8 @@ def report_suite(store: TableStore, watch_terms: DataFrame, out_dir: str) -> Dat
     """All four reports, the spike check and the exports over one snapshot.
 
     The pruned review columns every report needs are cached once and shared.
-    Returns (report, rows) for each written output.
+    Outputs go to a new subfolder of ``out_dir`` for this run.  Returns
+    (report, rows) for each written output.
     """
     snap = store.snapshot()
     r = store.read("reviews", snap).select(
@@ -215,7 +236,7 @@ def report_suite(store: TableStore, watch_terms: DataFrame, out_dir: str) -> Dat
         "helpful_cnt", "collected_at").persist()
     p = store.read("products", snap)
     k = store.read("review_keywords", snap)
-    out_dir = out_dir.rstrip("/")
+    out_dir = run_folder(out_dir, "reports")
     outputs = {
         "rating_trend": reports.rating_trend(r, p),
         "sentiment_share": reports.sentiment_share(r, p),
@@ -225,7 +246,7 @@ def report_suite(store: TableStore, watch_terms: DataFrame, out_dir: str) -> Dat
     }
     rows = []
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
         rows.append((name, store.spark.read.parquet(f"{out_dir}/{name}").count()))
     for name, df in (("review_facts.csv", reports.review_facts(r, p)),
                      ("keyword_facts.csv", reports.keyword_facts(k, r, p))):

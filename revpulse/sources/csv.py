@@ -23,16 +23,18 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a CSV folder replacing earlier output; return its rows.
+    """Write ``df`` as a new CSV folder at ``path``; return its rows.
 
     The first header name carries a U+FEFF prefix, so every part file starts
     with the UTF-8 byte order mark.  Rows are counted while they are written.
+    An existing folder is never deleted: writing to one is an error, and
+    jobs give each run a folder of its own.
     """
     first = df.columns[0]
     out = df.withColumnRenamed(first, BOM + first)
     obs = Observation("csv_rows")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return int(obs.get["rows"])
 
 

@@ -116,8 +116,10 @@ def test_csv_export_bom_and_round_trip(spark, scratch):
     facts = review_facts(store.read("reviews"), store.read("products"))
     back = read_csv(spark, os.path.join(out, "review_facts.csv"), facts.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, facts.collect()))
-    # a rerun replaces the folder rather than adding to it
-    jobs.dashboard_export(store, out)
+    # an existing export folder is never written over or deleted
+    import pytest
+    with pytest.raises(Exception):
+        jobs.dashboard_export(store, out)
     assert read_csv(spark, os.path.join(out, "review_facts.csv"), facts.schema).count() == 2
 
 
@@ -176,4 +178,5 @@ def test_weekly_run_is_idempotent(spark, scratch):
     assert first == second
     assert store.read("reviews").count() == n_reviews
     assert store.read("review_keywords").count() == n_kw
-    assert os.path.isdir(os.path.join(out, "issue_spikes"))
+    runs = sorted(os.listdir(out))
+    assert len(runs) == 2 and all(os.path.isdir(os.path.join(out, r, "issue_spikes")) for r in runs)
