@@ -190,8 +190,15 @@ def keyword_frequency_from_tokens(tokens: DataFrame, token_col: str = "tokens")
 
 
 def keyword_frequency(reviews: DataFrame, pattern: str = DEFAULT_TOKEN_PATTERN,
-                      stopwords=DEFAULT_STOPWORDS) -> DataFrame:
-    """Keyword rows of every review: distinct token and its count."""
+                      stopwords=DEFAULT_STOPWORDS, nouns: DataFrame | tuple[str, ...] | None = None
+                      ) -> DataFrame:
+    """Keyword rows of every review: distinct token and its count.
+
+    Tokens are the regex chunks by default; with ``nouns`` (a noun table or
+    tuple) they are the dictionary nouns of :func:`keyword_nouns` instead.
+    """
+    if nouns is not None:
+        return keyword_frequency_from_tokens(keyword_nouns(reviews, nouns), "nouns")
     return keyword_frequency_from_tokens(keyword_tokens(reviews, pattern, stopwords))
 
 

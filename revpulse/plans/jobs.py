@@ -123,13 +123,15 @@ def merge_labels(reviews: DataFrame, lexicon) -> DataFrame:
                            else F.col(c) for c in reviews.columns])
 
 
-def sentiment_enrichment(store: TableStore, lexicon: DataFrame) -> EnrichResult:
+def sentiment_enrichment(store: TableStore, lexicon: DataFrame, nouns: DataFrame | None = None
+                         ) -> EnrichResult:
     """Label pending reviews and add their keyword rows in one commit.
 
     Only the review segments that hold pending rows are rewritten; pending
     reviews are the recently collected ones, so older segments stay as they
     are.  Keyword rows already stored for a (review_id, keyword) are skipped,
-    so a retried run adds none twice.
+    so a retried run adds none twice.  ``nouns`` switches keyword rows from
+    regex chunks to dictionary nouns.
     """
     ensure_checkpointing(store.spark)
     lex = text.collect_lexicon(lexicon) or lexicon
@@ -138,7 +140,7 @@ def sentiment_enrichment(store: TableStore, lexicon: DataFrame) -> EnrichResult:
     touched = store.segments_matching("reviews", F.col("sentiment").isNull(), snap)
     part = store.read("reviews", {"reviews": touched})
     pending = part.where(F.col("sentiment").isNull())
-    new_kw = ingest.unseen(text.keyword_frequency(pending), stored_kw,
+    new_kw = ingest.unseen(text.keyword_frequency(pending, nouns=nouns), stored_kw,
                            ["review_id", "keyword"]).checkpoint()
     merged = merge_labels(part, lex)
     labelled = pending.count()
@@ -147,13 +149,16 @@ def sentiment_enrichment(store: TableStore, lexicon: DataFrame) -> EnrichResult:
     return EnrichResult(_label_counts(store), labelled, added)
 
 
-def full_relabel(store: TableStore, lexicon: DataFrame) -> DataFrame:
-    """Relabel every review and rebuild all keyword rows, in one commit."""
+def full_relabel(store: TableStore, lexicon: DataFrame, nouns: DataFrame | None = None) -> DataFrame:
+    """Relabel every review and rebuild all keyword rows, in one commit.
+
+    ``nouns`` switches keyword rows from regex chunks to dictionary nouns.
+    """
     lex = text.collect_lexicon(lexicon) or lexicon
     snap = store.snapshot()
     reviews = store.read("reviews", snap)
     relabelled = text.with_lexicon_label(reviews, lex).select(*reviews.columns)
-    keywords = text.keyword_frequency(reviews)
+    keywords = text.keyword_frequency(reviews, nouns=nouns)
     store.commit(replace={"reviews": relabelled, "review_keywords": keywords})
     return _label_counts(store)
 

@@ -76,3 +76,11 @@ def test_keyword_dedup_keeps_max_frequency(spark):
                                "review_id string, keyword string, frequency bigint")
     got = sorted(tuple(r) for r in text.keyword_rows_dedup(kw).collect())
     assert got == [("r1", "소음", 3), ("r9", "고장", 1)]
+
+
+def test_keyword_rows_from_nouns(spark):
+    nouns = spark.createDataFrame([("소음",), ("로봇",), ("로봇청소기",), ("물",)], "noun string")
+    r = spark.createDataFrame([("a", "로봇청소기에서 소음이 소음 물이"), ("b", None)],
+                              "review_id string, review_text string")
+    got = sorted(tuple(x) for x in text.keyword_frequency(r, nouns=nouns).collect())
+    assert got == [("a", "로봇청소기", 1), ("a", "소음", 2)]
