@@ -440,3 +440,50 @@ CSV_EXPORT_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows FROM (" + REVIEW_FACTS
 DASHBOARD_EXPORT_SQL = (
     "SELECT 'review_facts.csv' AS file, CAST(count(*) AS BIGINT) AS rows FROM (" + REVIEW_FACTS_SQL + ")"
     " UNION ALL SELECT 'keyword_facts.csv', CAST(count(*) AS BIGINT) FROM (" + KEYWORD_FACTS_SQL + ")")
+
+
+def brand_term_exposure(keywords: DataFrame, reviews: DataFrame, products: DataFrame,
+                        terms: DataFrame) -> DataFrame:
+    """Per brand and review month, negative reviews holding each watched term.
+
+    (brand, ym, term_rank, term, reviews, negative, share): ``reviews`` counts
+    the brand's dated negative reviews that month holding a keyword that
+    contains the term (ASCII case folded), ``negative`` all its dated
+    negative reviews that month, ``share`` their ratio.  Terms are matched on
+    the keyword vocabulary, and counts are taken per product before the
+    product join, so a dominant product never concentrates in one task.
+    """
+    neg = reviews.where((F.col("sentiment") == "negative") & F.col("review_date").isNotNull()) \
+        .select("review_id", "product_id", month_label("review_date").alias("ym"))
+    brands = products.select("product_id", "brand")
+    totals = neg.groupBy("product_id", "ym").agg(F.count(F.lit(1)).alias("n")) \
+        .join(brands, "product_id").groupBy("brand", "ym").agg(F.sum("n").cast("long").alias("negative"))
+    vocab = match_terms(keywords.select("keyword").distinct(), terms.select("term_rank", "term"))
+    held = keywords.select("review_id", "keyword").join(vocab, "keyword") \
+        .join(neg, "review_id").select("review_id", "product_id", "ym", "term_rank", "term").distinct()
+    per = held.groupBy("product_id", "ym", "term_rank", "term").agg(F.count(F.lit(1)).alias("n")) \
+        .join(brands, "product_id").groupBy("brand", "ym", "term_rank", "term") \
+        .agg(F.sum("n").cast("long").alias("reviews"))
+    t = totals.select(F.col("brand").alias("_b"), F.col("ym").alias("_ym"), "negative")
+    out = per.join(t, per["brand"].eqNullSafe(t["_b"]) & (per["ym"] == t["_ym"]))
+    return out.select("brand", "ym", "term_rank", "term", "reviews", "negative",
+                      (F.col("reviews") / F.col("negative")).alias("share"))
+
+
+BRAND_TERM_EXPOSURE_SQL = """
+WITH neg AS (
+  SELECT r.review_id, p.brand, strftime(r.review_date, '%Y-%m') AS ym
+  FROM reviews r JOIN products p ON r.product_id = p.product_id
+  WHERE r.sentiment = 'negative' AND r.review_date IS NOT NULL),
+totals AS (SELECT brand, ym, count(*) AS negative FROM neg GROUP BY 1, 2),
+held AS (
+  SELECT DISTINCT neg.review_id, neg.brand, neg.ym, w.term_rank, w.term
+  FROM review_keywords k JOIN neg ON k.review_id = neg.review_id
+  JOIN watch_terms w ON length(w.term) > 0 AND contains(
+       translate(k.keyword, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+       translate(w.term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')))
+SELECT h.brand, h.ym, h.term_rank, h.term, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(any_value(t.negative) AS BIGINT) AS negative, count(*) / any_value(t.negative) AS share
+FROM held h JOIN totals t ON h.brand IS NOT DISTINCT FROM t.brand AND h.ym = t.ym
+GROUP BY 1, 2, 3, 4
+"""

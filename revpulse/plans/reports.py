@@ -96,3 +96,8 @@ def keyword_rows_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_hits(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return text_ops.lexicon_hits(t.reviews, t.sentiment_lexicon)
+
+
+def brand_term_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return ops.brand_term_exposure(t.review_keywords, t.reviews, t.products, t.watch_terms)

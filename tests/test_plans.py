@@ -20,7 +20,7 @@ def folder():
 @pytest.mark.parametrize("query", [
     reports.sentiment_label, reports.keyword_frequency, reports.rating_trend, reports.issue_spikes,
     reports.run_summary, analytics.product_scorecard, analytics.collection_lag,
-    ingest.review_insert_new, reports.keyword_nouns,
+    ingest.review_insert_new, reports.keyword_nouns, reports.brand_term_exposure,
 ])
 def test_no_python_or_nested_loops(spark, folder, query):
     p = plan(query(spark, folder))
