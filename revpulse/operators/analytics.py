@@ -614,3 +614,42 @@ c AS (SELECT keyword, count(*) AS c FROM k GROUP BY 1),
 t AS (SELECT sum(c) AS t FROM c)
 SELECT keyword, CAST(c AS DOUBLE) AS approx_rows, c / t AS share FROM c, t WHERE c >= 0.01 * t
 """
+
+
+def script_class(text: Column | str) -> Column:
+    """'hangul', 'latin', 'mixed' or 'other' by the letters a text holds.
+
+    Hangul means precomposed syllables (U+AC00..U+D7A3); Latin means ASCII
+    letters.  Jamo, digits, symbols, emoji, blank and NULL text are 'other'.
+    """
+    t = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    h = t.rlike("[가-힣]")
+    latin = t.rlike("[A-Za-z]")
+    return (F.when(h & latin, F.lit("mixed")).when(h, F.lit("hangul"))
+            .when(latin, F.lit("latin")).otherwise(F.lit("other")))
+
+
+def review_script_mix(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Reviews per category, collection month and script of their text.
+
+    Shows how much text the Hangul tokenizer cannot see (Latin-only or
+    other).  Reviews of missing products drop out; category as stored.
+    """
+    pre = reviews.groupBy("product_id", month_label(utc_date("collected_at")).alias("collected_ym"),
+                          script_class("review_text").alias("script")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    return pre.join(products.select("product_id", "category"), "product_id") \
+        .groupBy("category", "collected_ym", "script").agg(F.sum("n").cast("long").alias("reviews"))
+
+
+REVIEW_SCRIPT_MIX_SQL = f"""
+WITH x AS (
+  SELECT p.category, strftime({_UTC_DATE}, '%Y-%m') AS collected_ym,
+         regexp_matches(coalesce(r.review_text, ''), '[가-힣]') AS h,
+         regexp_matches(coalesce(r.review_text, ''), '[A-Za-z]') AS l
+  FROM reviews r JOIN products p ON r.product_id = p.product_id)
+SELECT category, collected_ym,
+       CASE WHEN h AND l THEN 'mixed' WHEN h THEN 'hangul' WHEN l THEN 'latin' ELSE 'other' END AS script,
+       CAST(count(*) AS BIGINT) AS reviews
+FROM x GROUP BY 1, 2, 3
+"""

@@ -118,3 +118,8 @@ def approx_keyword_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_review_audit(spark: SparkSession, folder: str, k: int = 100, seed: int = 7) -> DataFrame:
     t = read_tables(spark, folder)
     return ops.sampled_review_audit(t.reviews, t.products, k, seed)
+
+
+def review_script_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return ops.review_script_mix(t.reviews, t.products)
