@@ -180,3 +180,22 @@ def test_weekly_run_is_idempotent(spark, scratch):
     assert store.read("review_keywords").count() == n_kw
     runs = sorted(os.listdir(out))
     assert len(runs) == 2 and all(os.path.isdir(os.path.join(out, r, "issue_spikes")) for r in runs)
+
+
+def test_report_suite_matches_single_reports(spark, scratch):
+    from revpulse.operators import reports
+    from revpulse.sources.tables import read_tables
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = read_tables(spark, folder)
+    store = jobs.store_from_folder(spark, folder, os.path.join(scratch, "store"))
+    got = {r.report: r.rows for r in jobs.report_suite(store, t.watch_terms, os.path.join(scratch, "out")).collect()}
+    want = {
+        "rating_trend": reports.rating_trend(t.reviews, t.products).count(),
+        "sentiment_share": reports.sentiment_share(t.reviews, t.products).count(),
+        "top_negative_keywords": reports.top_negative_keywords(t.review_keywords, t.reviews).count(),
+        "weekly_volume": reports.weekly_volume(t.reviews).count(),
+        "issue_spikes": reports.issue_spikes(t.review_keywords, t.reviews, t.watch_terms).count(),
+        "review_facts.csv": reports.review_facts(t.reviews, t.products).count(),
+        "keyword_facts.csv": reports.keyword_facts(t.review_keywords, t.reviews, t.products).count(),
+    }
+    assert got == want
