@@ -38,8 +38,18 @@ def write_csv(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+# Stand-in for a quoted empty field while reading, so that an empty string
+# (written as "") and NULL (written as nothing) stay apart.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by :func:`write_csv` back with its schema."""
+    """Read a folder written by :func:`write_csv` back with its schema.
+
+    Empty strings and NULLs come back as they were written.
+    """
     df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-          .schema(schema).csv(path))
-    return df
+          .option("emptyValue", _EMPTY_MARK).schema(schema).csv(path))
+    strings = {f.name for f in schema.fields if f.dataType.typeName() == "string"}
+    return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                       if c in strings else F.col(c) for c in df.columns])
