@@ -115,7 +115,7 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    texts_per_language: int = 1000, text_bytes: int = 64 << 20) -> LanguageModel:
+                    texts_per_language: int = 250, text_bytes: int = 16 << 20) -> LanguageModel:
     """Fit the model on a sample of the rows that have both text and language.
 
     About ``texts_per_language`` whole texts of each language are drawn by a
