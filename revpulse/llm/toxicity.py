@@ -130,7 +130,7 @@ def train(texts: list[bytes], toxic: np.ndarray, dims: int = 8, epochs: int = 8,
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", texts_per_class: int = 2000) -> ToxicityModel:
+                   label_col: str = "toxic", texts_per_class: int = 1000) -> ToxicityModel:
     """Fit the model on at most ``texts_per_class`` whole texts of each label.
 
     They are drawn by a hash of the id, so the same rows give the same model.
