@@ -32,7 +32,7 @@ class Frequencies:
     @classmethod
     def learned(cls, items: list[np.ndarray], smoothing: float = 0.1) -> Frequencies:
         """``items``: one array of hashes for each language, repeats counted."""
-        keys = np.unique(np.concatenate(items))
+        keys = np.unique(np.concatenate([np.zeros(0, np.uint64), *items]))
         counts = np.full((len(keys), len(items)), smoothing)
         for k, seen in enumerate(items):
             found, n = np.unique(seen, return_counts=True)
