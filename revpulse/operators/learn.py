@@ -110,7 +110,9 @@ def _rating_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
 def train_rating_model(reviews: DataFrame, products: DataFrame, num_features: int = 1 << 12,
                        reg: float = 0.8):
     """Fit TF-IDF tokens plus one-hot category -> linear regression on stars."""
-    rows = _rating_rows(reviews.where(F.col("star_rating").between(1, 5) & ~held_out()), products)
+    rated = reviews.where(F.col("star_rating").between(1, 5) & ~held_out()) \
+        .join(products.select("product_id"), "product_id", "left_semi")  # only known products teach
+    rows = _rating_rows(rated, products)
     rows = rows.withColumn("label", F.col("star_rating").cast("double"))
     stages = [*_text_features(num_features),
               StringIndexer(inputCol="category", outputCol="cat_idx", handleInvalid="keep"),

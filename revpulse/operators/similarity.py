@@ -115,6 +115,8 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_iter: int = 200)
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iter} rounds")
     return labels.withColumnRenamed("label", "component")
 
 
@@ -171,6 +173,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9
         ranks = cur
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} iterations")
     return ranks.select(F.col("node").alias("keyword"), F.col("r").alias("score"))
 
 
