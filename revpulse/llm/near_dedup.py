@@ -6,8 +6,10 @@ Once every slot has a rank below the current round, later rounds can't change
 anything, so large sets stop after few rounds.
 
 Documents that agree on a whole band of slots are candidates.  Within a band's
-bucket they are compared with a few members at a time, never all pairs: what
-already hangs together needs no further comparison.
+bucket they are compared with a few members, never all pairs: what already
+hangs together needs no further comparison.  In buckets that still don't hang
+together, two documents are compared only if they share one of their rarest
+shingles, which any two similar enough documents do.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from revpulse.llm.storage import in_arrow, stored
 from revpulse.llm.words import Words, mix, text_slices, window_hashes
 
 BAND_ROWS = 5
+FEW = 4  # members of a bucket that are compared with all others
+CELLS = 1 << 20  # counters of shingles; more of them tell rare shingles apart better
 UNSET = np.uint64((1 << 64) - 1)
 
 
@@ -67,6 +71,55 @@ def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
     return out
 
 
+def rare_pairs(sets: DataFrame, threshold_pct: int) -> DataFrame:
+    """Pairs (a, b, with sizes na, nb) of different labels that may reach the threshold.
+
+    ``sets`` has id, label and shingles.  In any order common to all sets, two
+    sets that share enough elements share one near the start of both.  The order
+    here puts rare shingles first, so documents that only have common passages
+    don't meet.  Rarity is counted in a fixed number of cells; shingles that
+    fall into one cell may look more frequent, which costs time but no pair.
+    """
+    id_type = sets.schema["id"].dataType.simpleString()
+    context = sets.sparkSession.sparkContext
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            values = batch.column("shingles").flatten().to_numpy(zero_copy_only=False)
+            total += np.bincount(values & (CELLS - 1), minlength=CELLS)
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["cell", "count"])
+
+    counts = sets.select("shingles").transform(in_arrow, counted, "cell long, count long") \
+        .groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    frequency = np.zeros(CELLS, np.int64)
+    frequency[counts.column("cell").to_numpy()] = counts.column("count").to_numpy()
+    shared = context.broadcast(frequency)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own = batch.column("shingles")[row].values.to_numpy(zero_copy_only=False)
+                n = len(own)
+                reach = n - -(-threshold_pct * n // 100) + 1  # a partner of any size has one of these
+                first = own[np.lexsort((own, shared.value[own & (CELLS - 1)]))[:reach]]
+                one = batch.slice(row, 1).select(["id", "label"])
+                same = [pa.repeat(c[0], len(first)) for c in one.columns]
+                yield pa.record_batch([*same, pa.array(np.full(len(first), n)), pa.array(np.arange(len(first))),
+                                       pa.array(first)], ["id", "label", "n", "place", "shingle"])
+
+    starts = stored(sets.select("id", "label", "shingles").transform(
+        in_arrow, rarest, f"id {id_type}, label {id_type}, n long, place long, shingle long"), "rarest")
+    small, large = starts.alias("s"), starts.alias("l")
+    # Of a pair, the smaller set shares more of itself, so fewer of its shingles need a look.
+    small = small.where(f"place <= n - ceil(2 * {threshold_pct} * n / (100 + {threshold_pct}))")
+    return small.join(large, F.expr(f"""
+        s.shingle = l.shingle and s.label <> l.label and (s.n < l.n or s.n = l.n and s.id < l.id)
+        and (100 + {threshold_pct}) * least(s.n - s.place, l.n - l.place) >= {threshold_pct} * (s.n + l.n)""")) \
+        .select(F.col("s.id").alias("a"), F.col("s.n").alias("na"), F.col("l.id").alias("b"), F.col("l.n").alias("nb"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold_pct: int = 80,
                     shingle: int = 5, miss: float = 1e-6) -> DataFrame:
     """One row per input row: its id, n_shingles, component_id and kept.
@@ -139,24 +192,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .withColumnRenamed("n", "na")), "links")
     found = components(links)
 
-    # Buckets that don't hang together yet: compare with ever more members, until all have had their turn.
-    waiting, tested, count = members.where("size > 2").drop("first"), 0, 4
-    while True:
-        label = F.coalesce("component", "id")
-        waiting = waiting.join(found, "id", "left").withColumn("label", label).drop("component")
-        apart = waiting.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
-        waiting = stored(waiting.join(apart.select("bucket"), "bucket", "left_semi"), "waiting")
-        if waiting.isEmpty():
-            break
+    def apart(found: DataFrame, above: int) -> DataFrame:
+        """Members, with their component as label, of buckets of more than ``above`` that don't hang together."""
+        labelled = members.where(F.col("size") > above).select("bucket", "id", "n", "size").join(found, "id", "left") \
+            .select("bucket", "id", "n", "size", F.coalesce("component", "id").alias("label"))
+        split = labelled.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
+        return stored(labelled.join(split.select("bucket"), "bucket", "left_semi"), "apart")
+
+    # A few members of each such bucket meet all others, which joins what is mostly alike.
+    waiting = apart(found, 2)
+    if not waiting.isEmpty():
         turn = F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 40)) / F.lit(float(1 << 40)) * F.col("size")
-        chosen = waiting.where((turn >= tested) & (turn < tested + count)) \
+        chosen = waiting.where(turn < FEW) \
             .select("bucket", F.col("id").alias("a"), F.col("n").alias("na"), F.col("label").alias("la"))
         pairs = waiting.join(chosen, "bucket").where("la <> label") \
             .select("a", "na", F.col("id").alias("b"), F.col("n").alias("nb"))
         links = stored(links.unionByName(confirmed(pairs)), "links")
         found = components(links)
-        tested, count = tested + count, 4 * count
-        waiting = waiting.where(F.col("size") > tested).drop("label")
+        waiting = apart(found, FEW)
+    # Whatever links are left show in shared rare shingles.
+    if not waiting.isEmpty():
+        rest = sets.join(waiting.select("id", "label").distinct(), "id")
+        links = stored(links.unionByName(confirmed(rare_pairs(rest, threshold_pct))), "links")
+        found = components(links)
 
     named = nodes.select("set_a", "set_b", "id").join(found, "id", "left") \
         .select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))

@@ -7,7 +7,7 @@ import pytest
 
 from revpulse.llm.components import components
 from revpulse.llm.exact_dedup import Group, exact_duplicates, merged_groups
-from revpulse.llm.near_dedup import near_duplicates, shingle_sets, super_minhash
+from revpulse.llm.near_dedup import near_duplicates, rare_pairs, shingle_sets, super_minhash
 from revpulse.llm.substring_dedup import remove_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -162,3 +162,45 @@ def test_empty_tables_give_empty_results(spark):
 def test_short_texts_are_one_shingle():
     one, two, none, null = shingle_sets([b"A b", b"a B", b" ", None], 5)
     assert list(one) == list(two) and len(one) == 1 and not len(none) and not len(null)
+
+
+@pytest.fixture(scope="module")
+def family(spark):
+    """Made-up copies of one text with so many edits that only some pairs are still alike."""
+    import random
+    draw = random.Random(11)
+    base = [f"w{i}" for i in range(160)]
+    rows = []
+    for i in range(160):
+        text = base[:150 + i % 11]
+        for k in range(draw.randrange(1, 7)):
+            text[draw.randrange(len(text))] = f"edit{i if draw.random() < 0.7 else i % 9}-{k}"
+        rows.append((i, " ".join(text)))
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+
+
+def alike(docs, percent):
+    sets = {doc: set(s.tolist()) for (doc, _), s in zip(rows_of(docs), shingle_sets(
+        [t.encode() for _, t in rows_of(docs)], 5))}
+    return sets, {(a, b) for a in sets for b in sets
+                  if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+
+
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_rare_shingles_find_every_alike_pair(spark, family, percent):
+    sets, expected = alike(family, percent)
+    assert 0 < len(expected) < len(sets) ** 2 / 2.5
+    given = spark.createDataFrame([(d, d, sorted(s)) for d, s in (
+        (d, {x - (1 << 64) if x >> 63 else x for x in s}) for d, s in sets.items())],
+        "id long, label long, shingles array<long>")
+    found = {(min(r["a"], r["b"]), max(r["a"], r["b"])) for r in rare_pairs(given, percent).collect()}
+    assert expected <= found
+
+
+def test_family_of_edited_copies_is_grouped_like_by_brute_force(family):
+    sets, pairs = alike(family, 85)
+    label = {d: d for d in sets}
+    for _ in sets:
+        for a, b in pairs:
+            label[a] = label[b] = min(label[a], label[b])
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(family, threshold_pct=85).collect()} == label
