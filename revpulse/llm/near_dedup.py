@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.record_batch([batch.column("id"), pa.ListArray.from_arrays(
                 pa.array(offsets, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))], ["id", "shingles"])
 
-    sets = stored(rows.join(members.select("id").distinct(), "id", "left_semi")
+    # Always by a shuffle: the ids grow with the documents, so small inputs run as large ones do.
+    sets = stored(rows.join(members.select("id").distinct().hint("merge"), "id", "left_semi")
                   .transform(in_arrow, hashed, f"id {id_type}, shingles array<long>").dropDuplicates(["id"]), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
