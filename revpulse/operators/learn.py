@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.text import regex_tokens, trim_unicode
 from revpulse.operators.reports import attach_row, keyword_rows, match_terms
-from revpulse.session import ensure_parallelism
 
 LABEL_NAMES = ("negative", "neutral", "positive")
 def held_out() -> F.Column:
@@ -49,7 +48,7 @@ def stem_features(text: F.Column | str) -> F.Column:
 
 
 def _text_tokens(reviews: DataFrame) -> DataFrame:
-    return ensure_parallelism(reviews).withColumn("tokens", stem_features("review_text"))
+    return reviews.withColumn("tokens", stem_features("review_text"))
 
 
 def _has_text() -> F.Column:
@@ -146,12 +145,14 @@ def topic_clusters(keywords: DataFrame, reviews: DataFrame, k: int = 8, top_term
     docs = rows.groupBy("review_id").agg(F.collect_list("keyword").alias("kw"))
     if docs.isEmpty():
         return docs.sparkSession.createDataFrame([], "topic int, reviews bigint, top_keywords array<string>")
-    cv = CountVectorizer(inputCol="kw", outputCol="features", minDF=5, vocabSize=1 << 16).fit(docs)
+    words = rows.select("keyword").distinct().count()  # all of them, so that no review is left without any
+    cv = CountVectorizer(inputCol="kw", outputCol="features", minDF=1, vocabSize=words).fit(docs)
     vec = cv.transform(docs)
     model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online").fit(vec)
-    vocab = F.array(*[F.lit(w) for w in cv.vocabulary]) if cv.vocabulary else F.array()
-    topics = model.describeTopics(top_terms).select(
-        "topic", F.transform("termIndices", lambda i: F.element_at(vocab, i + 1)).alias("top_keywords"))
+    vocabulary = cv.vocabulary
+    topics = docs.sparkSession.createDataFrame(
+        [(r["topic"], [vocabulary[i] for i in r["termIndices"]]) for r in model.describeTopics(top_terms).collect()],
+        "topic int, top_keywords array<string>")
     dist = vector_to_array(F.col("topicDistribution"))
     assigned = model.transform(vec).select(
         "review_id", F.array_position(dist, F.array_max(dist)).cast("int").alias("p"))

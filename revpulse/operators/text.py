@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,48 +11,6 @@ from revpulse.functions.text import (
     hangul_runs,
     regex_tokens,
 )
-from revpulse.session import ensure_parallelism
-
-# Lookup tables up to this many rows are inlined into expressions; larger
-# ones are matched with an equi-join instead.
-MAX_INLINE_TERMS = 2000
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """Distinct positive and negative terms."""
-
-    positive: tuple[str, ...]
-    negative: tuple[str, ...]
-
-    @property
-    def terms(self) -> tuple[str, ...]:
-        return self.positive + self.negative
-
-
-def collect_lexicon(lexicon: DataFrame, limit: int = MAX_INLINE_TERMS) -> Lexicon | None:
-    """Distinct (term, polarity) rows as literals, or None past ``limit`` rows.
-
-    The row count is checked before anything reaches the driver.
-    """
-    distinct = lexicon.select("term", "polarity").distinct()
-    rows = distinct.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    pos = tuple(sorted(r.term for r in rows if r.polarity == "positive"))
-    neg = tuple(sorted(r.term for r in rows if r.polarity == "negative"))
-    return Lexicon(pos, neg)
-
-
-def _term_count(text: Column, terms: tuple[str, ...]) -> Column:
-    if not terms:
-        return F.lit(0)
-    hits = [F.when(text.contains(F.lit(t)), F.lit(1)).otherwise(F.lit(0)) for t in terms]
-    total = hits[0]
-    for h in hits[1:]:
-        total = total + h
-    return total.cast("int")
-
 
 def label_column(pos_terms: Column, neg_terms: Column) -> Column:
     return (F.when(pos_terms > neg_terms, F.lit("positive"))
@@ -62,55 +18,30 @@ def label_column(pos_terms: Column, neg_terms: Column) -> Column:
             .otherwise(F.lit("neutral")))
 
 
-def _label_inline(reviews: DataFrame, lex: Lexicon, text_col: str) -> DataFrame:
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    out = reviews.withColumn("pos_terms", _term_count(text, lex.positive)) \
-        .withColumn("neg_terms", _term_count(text, lex.negative))
-    return out.withColumn("sentiment", label_column(F.col("pos_terms"), F.col("neg_terms")))
-
-
-def _ngrams(text: Column, n: int) -> Column:
-    """All substrings of length ``n`` (the whole text when it is shorter)."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(n - 1), F.lit(1)))
-    return F.transform(starts, lambda i: F.substring(text, i, n))
+def _with_terms(reviews: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
+    """Add _found: the lexicon's distinct (term, polarity) entries whose term stands in the text.
 
-
-def _label_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str) -> DataFrame:
-    """Match a large lexicon by joining text n-grams to terms.
-
-    Every substring of the text whose length is a term length is generated
-    and equi-joined to the terms; work is linear in text length times the
-    number of distinct term lengths.
+    The whole list is attached as one value, so lists of any length share one plan.
     """
-    lex = lexicon.select("term", "polarity").distinct() \
-        .withColumn("n", F.length("term"))
-    lengths = [r.n for r in lex.select("n").distinct().collect()]
+    listed = lexicon.select("term", "polarity").distinct() \
+        .agg(F.sort_array(F.collect_list(F.struct("term", "polarity")))).scalar()
     text = F.coalesce(F.col(text_col), F.lit(""))
-    grams = [_ngrams(text, n) for n in lengths]
-    all_grams = F.array_distinct(F.flatten(F.array(*grams))) if grams else F.array()
-    g = reviews.select("review_id", F.explode(all_grams).alias("term"))
-    hits = g.join(lex, "term").groupBy("review_id").agg(
-        F.count_if(F.col("polarity") == "positive").cast("int").alias("pos_terms"),
-        F.count_if(F.col("polarity") == "negative").cast("int").alias("neg_terms"))
-    out = reviews.join(hits, "review_id", "left") \
-        .withColumn("pos_terms", F.coalesce("pos_terms", F.lit(0))) \
-        .withColumn("neg_terms", F.coalesce("neg_terms", F.lit(0)))
-    return out.withColumn("sentiment", label_column(F.col("pos_terms"), F.col("neg_terms")))
-
-
-def with_lexicon_label(reviews: DataFrame, lexicon: DataFrame | Lexicon,
-                       text_col: str = "review_text") -> DataFrame:
+    return reviews.withColumn("_listed", listed) \
+        .withColumn("_found", F.filter("_listed", lambda entry: F.contains(text, entry["term"]))).drop("_listed")
+
+
+def with_lexicon_label(reviews: DataFrame, lexicon: DataFrame, text_col: str = "review_text") -> DataFrame:
     """Add pos_terms, neg_terms and sentiment (replacing a stored label).
 
     A term counts once however often it occurs; matching is exact and
     case-sensitive on code points; NULL text counts as empty.
     """
-    lex = lexicon if isinstance(lexicon, Lexicon) else collect_lexicon(lexicon)
-    base = reviews.drop("sentiment") if "sentiment" in reviews.columns else reviews
-    base = ensure_parallelism(base)
-    if lex is None:
-        return _label_by_join(base, lexicon, text_col)
-    return _label_inline(base, lex, text_col)
+    def count(polarity: str) -> Column:
+        return F.size(F.filter("_found", lambda entry: entry["polarity"] == polarity))
+
+    return _with_terms(reviews.drop("sentiment"), text_col, lexicon) \
+        .withColumn("pos_terms", count("positive")).withColumn("neg_terms", count("negative")).drop("_found") \
+        .withColumn("sentiment", label_column(F.col("pos_terms"), F.col("neg_terms")))
 
 
 def sentiment_label(reviews: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
@@ -122,61 +53,21 @@ def sentiment_label(reviews: DataFrame, lexicon: DataFrame | Lexicon) -> DataFra
 def keyword_tokens(reviews: DataFrame, pattern: str = DEFAULT_TOKEN_PATTERN,
                    stopwords=DEFAULT_STOPWORDS) -> DataFrame:
     """(review_id, tokens): regex chunks in text order, stopwords removed."""
-    return ensure_parallelism(reviews).select("review_id",
+    return reviews.select("review_id",
                           regex_tokens("review_text", pattern, stopwords).alias("tokens"))
 
 
-def collect_nouns(nouns: DataFrame, limit: int = MAX_INLINE_TERMS) -> tuple[str, ...] | None:
-    rows = nouns.select("noun").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return tuple(sorted(r.noun for r in rows))
-
-
-def noun_column(text: Column | str, nouns: tuple[str, ...]) -> Column:
-    """For each Hangul run, the longest listed noun that starts it (2+ chars)."""
-    if not nouns:
-        return F.array().cast("array<string>")
-    max_len = max(len(n) for n in nouns)
-    vocab = F.array(*[F.lit(n) for n in nouns])
-
-    def longest(run: Column) -> Column:
-        lens = F.sequence(F.least(F.length(run), F.lit(max_len)), F.lit(1), F.lit(-1))
-        prefixes = F.transform(lens, lambda n: F.substring(run, 1, n))
-        return F.get(F.filter(prefixes, lambda p: F.array_contains(vocab, p)), 0)
-
-    found = F.transform(hangul_runs(text), longest)
-    return F.filter(found, lambda n: n.isNotNull() & (F.length(n) >= 2))
-
-
-def _nouns_by_join(reviews: DataFrame, nouns: DataFrame) -> DataFrame:
-    """Dictionary nouns for a dictionary too large to inline."""
-    vocab = nouns.select("noun").distinct().withColumn("n", F.length("noun"))
-    max_len = vocab.agg(F.max("n")).first()[0] or 0
-    runs = reviews.select("review_id", F.posexplode(hangul_runs("review_text")).alias("run_pos", "run"))
-    pref = runs.select("review_id", "run_pos", F.explode(
-        F.transform(F.sequence(F.lit(1), F.least(F.length("run"), F.lit(max_len))),
-                    lambda n: F.substring(F.col("run"), 1, n))).alias("noun"))
-    hits = pref.join(vocab, "noun")
-    best = hits.groupBy("review_id", "run_pos").agg(F.max_by("noun", "n").alias("noun"))
-    best = best.where(F.length("noun") >= 2)
-    per_review = best.groupBy("review_id").agg(
-        F.sort_array(F.collect_list(F.struct("run_pos", "noun"))).alias("_s"))
-    out = reviews.select("review_id").join(per_review, "review_id", "left")
-    return out.select("review_id", F.coalesce(F.transform("_s", lambda s: s["noun"]),
-                                              F.array().cast("array<string>")).alias("nouns"))
-
-
-def keyword_nouns(reviews: DataFrame, nouns: DataFrame | tuple[str, ...]) -> DataFrame:
-    """(review_id, nouns): longest dictionary noun prefix of each Hangul run.
+def keyword_nouns(reviews: DataFrame, nouns: DataFrame) -> DataFrame:
+    """(review_id, nouns): longest dictionary noun prefix of each Hangul run, if it has 2+ characters.
 
     A stand-in for a morphological analyser; it need not match one.
     """
-    vocab = nouns if isinstance(nouns, tuple) else collect_nouns(nouns)
-    reviews = ensure_parallelism(reviews)
-    if vocab is None:
-        return _nouns_by_join(reviews, nouns)
-    return reviews.select("review_id", noun_column("review_text", vocab).alias("nouns"))
+    by_length = F.sort_array(F.collect_set(F.struct(F.length("noun").alias("n"), "noun")), asc=False)
+    listed = nouns.where(F.col("noun").isNotNull()).agg(by_length["noun"]).scalar()
+    found = F.transform(hangul_runs("review_text"),
+                        lambda run: F.get(F.filter("_listed", lambda noun: F.startswith(run, noun)), 0))
+    return reviews.select("review_id", "review_text", listed.alias("_listed")) \
+        .select("review_id", F.filter(found, lambda noun: F.length(noun) >= 2).alias("nouns"))
 
 
 def keyword_frequency_from_tokens(tokens: DataFrame, token_col: str = "tokens") -> DataFrame:
@@ -190,12 +81,12 @@ def keyword_frequency_from_tokens(tokens: DataFrame, token_col: str = "tokens")
 
 
 def keyword_frequency(reviews: DataFrame, pattern: str = DEFAULT_TOKEN_PATTERN,
-                      stopwords=DEFAULT_STOPWORDS, nouns: DataFrame | tuple[str, ...] | None = None
+                      stopwords=DEFAULT_STOPWORDS, nouns: DataFrame | None = None
                       ) -> DataFrame:
     """Keyword rows of every review: distinct token and its count.
 
-    Tokens are the regex chunks by default; with ``nouns`` (a noun table or
-    tuple) they are the dictionary nouns of :func:`keyword_nouns` instead.
+    Tokens are the regex chunks by default; with ``nouns`` (a noun
+    table) they are the dictionary nouns of :func:`keyword_nouns` instead.
     """
     if nouns is not None:
         return keyword_frequency_from_tokens(keyword_nouns(reviews, nouns), "nouns")
@@ -208,35 +99,12 @@ def keyword_rows_dedup(keywords: DataFrame) -> DataFrame:
 
 
 def lexicon_hits(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per distinct lexicon term, reviews whose text contains it.
-
-    Inline lexicons count with one conditional sum per term in a single scan.
-    """
-    lex = collect_lexicon(lexicon)
-    if lex is None:
-        grams = _label_terms_by_join(reviews, lexicon)
-        return grams
-    text = F.coalesce(F.col("review_text"), F.lit(""))
-    pairs = [(t, "positive") for t in lex.positive] + [(t, "negative") for t in lex.negative]
-    aggs = [F.count_if(text.contains(F.lit(t))).alias(f"c{i}") for i, (t, _) in enumerate(pairs)]
-    if not aggs:
-        return lexicon.sparkSession.createDataFrame([], "term string, polarity string, reviews bigint")
-    counts = reviews.agg(*aggs)
-    stack = F.array(*[F.struct(F.lit(t).alias("term"), F.lit(p).alias("polarity"),
-                               F.col(f"c{i}").cast("long").alias("reviews"))
-                      for i, (t, p) in enumerate(pairs)])
-    return counts.select(F.inline(stack))
-
-
-def _label_terms_by_join(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    lex = lexicon.select("term", "polarity").distinct().withColumn("n", F.length("term"))
-    lengths = [r.n for r in lex.select("n").distinct().collect()]
-    text = F.coalesce(F.col("review_text"), F.lit(""))
-    grams = [_ngrams(text, n) for n in lengths]
-    g = reviews.select("review_id", F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("term"))
-    hits = g.join(lex, "term").groupBy("term", "polarity").agg(F.count(F.lit(1)).alias("reviews"))
-    return lex.select("term", "polarity").join(hits, ["term", "polarity"], "left") \
-        .select("term", "polarity", F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"))
+    """Per distinct lexicon entry, reviews whose text contains its term; 0 for unused ones."""
+    found = _with_terms(reviews.select("review_text"), "review_text", lexicon) \
+        .select(F.explode("_found").alias("entry")) \
+        .select("entry.term", "entry.polarity", F.lit(1).cast("long").alias("n"))
+    listed = lexicon.select("term", "polarity", F.lit(0).cast("long").alias("n"))
+    return listed.unionByName(found).groupBy("term", "polarity").agg(F.sum("n").alias("reviews"))
 
 
 # ---- reference SQL (DuckDB) for the text operators above ------------------

@@ -44,11 +44,12 @@ def store_from_folder(spark: SparkSession, folder: str, root: str | None = None)
     """A new store whose first snapshot is the folder's stored tables.
 
     The folder's Parquet files are referenced, never copied or changed;
-    later commits write only new segments under the store's own root.
+    later commits write only new segments under the store's own root.  A table
+    that the folder lacks is absent from the store and reads as empty.
     """
     store = TableStore(spark, root or new_workspace(spark, "store"))
     t = read_tables(spark, folder)
-    store.commit(attach={name: t.path(name) for name in schemas.STORED})
+    store.commit(attach={name: t.path(name) for name in schemas.STORED if store.path_exists(t.path(name))})
     return store
 
 
@@ -72,6 +73,27 @@ def schema_init(store: TableStore) -> DataFrame:
 
 # ---- ingest ---------------------------------------------------------------
 
+def product_register(store: TableStore, targets: DataFrame, run_date=None) -> DataFrame:
+    """Append a placeholder product for every category without one; return the products."""
+    run_col = F.lit(run_date).cast("date") if run_date is not None else None
+    store.commit(append={"products": ingest.product_register(targets, store.read("products"), run_col)})
+    return store.read("products")
+
+
+def landing_validation(store: TableStore, pages: DataFrame) -> DataFrame:
+    """Replace the stored quarantine table by the problems of ``pages``."""
+    store.commit(replace={"landing_quarantine": ingest.landing_validation(pages)})
+    return store.read("landing_quarantine")
+
+
+def issue_spike_check(store: TableStore, watch_terms: DataFrame) -> DataFrame:
+    """Replace the stored spike table by the spikes of the stored keyword rows."""
+    snap = store.snapshot()
+    store.commit(replace={"issue_spikes": reports.issue_spikes(
+        store.read("review_keywords", snap), store.read("reviews", snap), watch_terms)})
+    return store.read("issue_spikes")
+
+
 @dataclass
 class CollectResult:
     stats: DataFrame
@@ -114,14 +136,12 @@ def _label_counts(store: TableStore) -> DataFrame:
     return reports.sentiment_counts(store.read("reviews"))
 
 
-def merge_labels(reviews: DataFrame, lexicon) -> DataFrame:
-    """Reviews with pending (NULL) labels filled from the lexicon."""
-    lab = text.with_lexicon_label(
-        reviews.where(F.col("sentiment").isNull()).select("review_id", "review_text"), lexicon) \
-        .select("review_id", F.col("sentiment").alias("_new"))
-    merged = reviews.join(lab, "review_id", "left")
-    return merged.select(*[F.coalesce("sentiment", "_new").alias("sentiment") if c == "sentiment"
-                           else F.col(c) for c in reviews.columns])
+def merge_labels(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Reviews with pending (NULL) labels filled from the lexicon, row by row."""
+    pending = F.when(F.col("sentiment").isNull(), F.col("review_text"))
+    labelled = text.with_lexicon_label(
+        reviews.withColumn("_stored", F.col("sentiment")).withColumn("_pending", pending), lexicon, "_pending")
+    return labelled.withColumn("sentiment", F.coalesce("_stored", "sentiment")).select(*reviews.columns)
 
 
 def sentiment_enrichment(store: TableStore, lexicon: DataFrame, nouns: DataFrame | None = None
@@ -135,7 +155,6 @@ def sentiment_enrichment(store: TableStore, lexicon: DataFrame, nouns: DataFrame
     regex chunks to dictionary nouns.
     """
     ensure_checkpointing(store.spark)
-    lex = text.collect_lexicon(lexicon) or lexicon
     snap = store.snapshot()
     stored_kw = store.read("review_keywords", snap)
     touched = store.segments_matching("reviews", F.col("sentiment").isNull(), snap)
@@ -143,7 +162,7 @@ def sentiment_enrichment(store: TableStore, lexicon: DataFrame, nouns: DataFrame
     pending = part.where(F.col("sentiment").isNull())
     new_kw = ingest.unseen(text.keyword_frequency(pending, nouns=nouns), stored_kw,
                            ["review_id", "keyword"]).checkpoint()
-    merged = merge_labels(part, lex)
+    merged = merge_labels(part, lexicon)
     labelled = pending.count()
     added = new_kw.count()
     store.commit(append={"review_keywords": new_kw}, rewrite={"reviews": (touched, merged)})
@@ -155,10 +174,9 @@ def full_relabel(store: TableStore, lexicon: DataFrame, nouns: DataFrame | None
 
     ``nouns`` switches keyword rows from regex chunks to dictionary nouns.
     """
-    lex = text.collect_lexicon(lexicon) or lexicon
     snap = store.snapshot()
     reviews = store.read("reviews", snap)
-    relabelled = text.with_lexicon_label(reviews, lex).select(*reviews.columns)
+    relabelled = text.with_lexicon_label(reviews, lexicon).select(*reviews.columns)
     keywords = text.keyword_frequency(reviews, nouns=nouns)
     store.commit(replace={"reviews": relabelled, "review_keywords": keywords})
     return _label_counts(store)
@@ -166,10 +184,9 @@ def full_relabel(store: TableStore, lexicon: DataFrame, nouns: DataFrame | None
 
 def label_upsert_merge(store: TableStore, lexicon: DataFrame) -> DataFrame:
     """Fill pending labels by key and publish the merged reviews table."""
-    lex = text.collect_lexicon(lexicon) or lexicon
     snap = store.snapshot()
     touched = store.segments_matching("reviews", F.col("sentiment").isNull(), snap)
-    merged = merge_labels(store.read("reviews", {"reviews": touched}), lex)
+    merged = merge_labels(store.read("reviews", {"reviews": touched}), lexicon)
     store.commit(rewrite={"reviews": (touched, merged)})
     return store.read("reviews")
 
@@ -272,7 +289,8 @@ def rating_trend_incremental(store: TableStore) -> DataFrame:
 
     The state holds review_cnt, rated and the sum of ratings per (category,
     year_month); merged review IDs are remembered, so a rerun with no new
-    reviews changes nothing.  Returns the trend derived from the state.
+    reviews changes nothing.  Reviews of unknown products wait until their
+    product is registered.  Returns the trend derived from the state.
     """
     ensure_checkpointing(store.spark)
     snap = store.snapshot()
@@ -280,8 +298,9 @@ def rating_trend_incremental(store: TableStore) -> DataFrame:
     products = store.read("products", snap)
     merged_ids = store.read(RATING_MERGED, snap) if snap.get(RATING_MERGED) \
         else store.spark.createDataFrame([], "review_id string")
-    new = ingest.unseen(reviews.select("review_id", "product_id", "star_rating", "review_date"),
-                        merged_ids, ["review_id"]).checkpoint()
+    known = reviews.select("review_id", "product_id", "star_rating", "review_date") \
+        .join(products.select("product_id"), "product_id", "left_semi")
+    new = ingest.unseen(known, merged_ids, ["review_id"]).checkpoint()
     dated = new.where(F.col("review_date").isNotNull())
     part = dated.groupBy("product_id", F.date_format("review_date", "yyyy-MM").alias("year_month")) \
         .agg(F.count(F.lit(1)).alias("n"), F.count("star_rating").alias("rated"),

@@ -23,6 +23,25 @@ def crawl_collect(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
     return jobs.crawl_collect(store, t.search_pages, t.search_targets, run_date).stats
 
 
+def product_register(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
+    return jobs.product_register(jobs.store_from_folder(spark, folder), read_tables(spark, folder).search_targets,
+                                 run_date)
+
+
+def review_insert_new(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews that a run over all landed pages has stored."""
+    t = read_tables(spark, folder)
+    return jobs.crawl_collect(jobs.store_from_folder(spark, folder), t.search_pages, t.search_targets).new_reviews
+
+
+def landing_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.landing_validation(jobs.store_from_folder(spark, folder), read_tables(spark, folder).search_pages)
+
+
+def issue_spike_check(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.issue_spike_check(jobs.store_from_folder(spark, folder), read_tables(spark, folder).watch_terms)
+
+
 def sentiment_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     store = jobs.store_from_folder(spark, folder)

@@ -39,9 +39,9 @@ def sized_conf(input_bytes: int, split_bytes: int = 256 << 20,
 
     Scans split files into ``split_bytes`` pieces.  The shuffle starts with
     about one partition per split (at least 200, at most ``max_partitions``)
-    and adaptive execution coalesces them to half a split each, so no reduce
-    task holds more than a bounded slice of a shuffle however large the
-    input, and small shuffles end up with few tasks.  Pass the result as
+    and adaptive execution coalesces them to half a split each, so small
+    shuffles end up with few tasks.  Inputs beyond ``max_partitions`` splits
+    get larger slices, which spill to disk.  Pass the result as
     ``conf`` to :func:`build_session` or set it on a running session.
     """
     splits = -(-input_bytes // split_bytes)
@@ -97,17 +97,3 @@ def ship_package(spark: SparkSession) -> None:
             out.write(path, path.relative_to(root.parent))
     context.addPyFile(str(archive))
     _shipped.add(context.applicationId)
-
-
-def ensure_parallelism(df):
-    """Spread an under-partitioned input before CPU-heavy per-row work.
-
-    A table stored as one large row group is read by one task, which would
-    leave the text steps on one core.  When a frame has fewer partitions
-    than the cluster's default parallelism it is redistributed round-robin;
-    a large input already split into many files is returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

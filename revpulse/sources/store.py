@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,6 @@ class _FileSystem:
     def path(self, p: str):
         return self._jvm.org.apache.hadoop.fs.Path(p)
 
-    def qualify(self, p: str) -> str:
-        return self._fs.makeQualified(self.path(p)).toString()
-
     def exists(self, p: str) -> bool:
         return self._fs.exists(self.path(p))
 
@@ -79,6 +77,9 @@ class TableStore:
         self.root = root.rstrip("/")
         self._fs = _FileSystem(spark, self.root)
 
+    def path_exists(self, path: str) -> bool:
+        return self._fs.exists(path)
+
     # ---- snapshots -------------------------------------------------------
     def _manifest_dir(self) -> str:
         return f"{self.root}/{_MANIFESTS}"
@@ -124,21 +125,16 @@ class TableStore:
                           ) -> list[str]:
         """Segments of a table holding at least one row that meets ``condition``.
 
-        One scan reads only the columns of the condition (pushed down to the
-        files) and the names of files with matching rows.
+        One job reads only the columns of the condition, which is pushed down
+        to the files, and returns a number per matching segment.
         """
         snap = self.snapshot() if snapshot is None else snapshot
         segments = snap.get(name) or []
         if not segments:
             return []
-        files = [r[0] for r in self.spark.read.parquet(*segments).where(condition)
-                 .select(F.input_file_name()).distinct().collect()]
-        hits = set()
-        for f in files:
-            q = self._fs.qualify(f)
-            hits.add(q)
-            hits.add(q.rsplit("/", 1)[0])
-        return [seg for seg in segments if self._fs.qualify(seg).rstrip("/") in hits]
+        hits = [self.spark.read.parquet(seg).where(condition).select(F.lit(i).alias("segment"))
+                for i, seg in enumerate(segments)]
+        return [segments[r["segment"]] for r in reduce(DataFrame.union, hits).distinct().collect()]
 
     def commit(self, *, attach: dict[str, str] | None = None,
                append: dict[str, DataFrame] | None = None,

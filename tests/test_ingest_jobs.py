@@ -199,3 +199,29 @@ def test_report_suite_matches_single_reports(spark, scratch):
         "keyword_facts.csv": reports.keyword_facts(t.review_keywords, t.reviews, t.products).count(),
     }
     assert got == want
+
+
+def test_rating_trend_counts_products_registered_later(spark, scratch):
+    from revpulse.operators import reports
+    store, _ = _stored(spark, scratch)
+    products = store.read("products")
+    store.commit(replace={"products": products.limit(0)})
+    assert jobs.rating_trend_incremental(store).count() == 0
+    store.commit(replace={"products": products})
+    assert jobs.rating_trend_incremental(store).collect() == \
+        reports.rating_trend(store.read("reviews"), products).collect()
+
+
+def test_folder_with_a_space_and_without_keywords(spark, scratch):
+    given = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = os.path.join(scratch, "my data")
+    for name in ("reviews", "products", "sentiment_lexicon", "watch_terms"):
+        spark.read.parquet(f"{given}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    store = jobs.store_from_folder(spark, folder, os.path.join(scratch, "my store"))
+    counts = {r["table_name"]: r["row_count"] for r in jobs.schema_init(store).collect()}
+    assert counts["review_keywords"] == 0 and counts["reviews"] > 0
+    jobs.sentiment_enrichment(store, spark.read.parquet(f"{folder}/sentiment_lexicon.parquet"))
+    assert store.read("reviews").where("sentiment is null").count() == 0
+    assert store.read("review_keywords").count() > 0
+    spikes = jobs.issue_spike_check(store, spark.read.parquet(f"{folder}/watch_terms.parquet"))
+    assert sorted(spikes.collect()) == sorted(store.read("issue_spikes").collect())

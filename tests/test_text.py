@@ -1,5 +1,6 @@
 """Labelling and tokenizing on small hand-made reviews with odd rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from revpulse.operators import text
@@ -37,13 +38,19 @@ def test_labels(spark):
     assert got == {rid: lab for rid, _, lab, _ in CASES}
 
 
-def test_labels_by_join_equal_inline(spark):
-    lex = spark.createDataFrame(LEXICON, "term string, polarity string")
-    r = _reviews(spark).withColumn("sentiment", F.lit(None).cast("string"))
-    inline = text.with_lexicon_label(r, lex).select("review_id", "pos_terms", "neg_terms", "sentiment")
-    joined = text._label_by_join(r.drop("sentiment"), lex, "review_text") \
-        .select("review_id", "pos_terms", "neg_terms", "sentiment")
-    assert sorted(inline.collect()) == sorted(joined.collect())
+@pytest.mark.parametrize("size", [10, 1000, 5000])
+def test_word_lists_of_any_length_label_alike(spark, size):
+    extra = [(f"unused{i}", ("positive", "negative", "other")[i % 3]) for i in range(size - 10)]
+    lex = spark.createDataFrame(LEXICON + extra, "term string, polarity string")
+    got = {r.review_id: r.sentiment for r in text.sentiment_label(_reviews(spark), lex).collect()}
+    assert got == {rid: lab for rid, _, lab, _ in CASES}
+
+
+def test_hits_keep_every_polarity(spark):
+    lex = spark.createDataFrame([("최고", "positive"), ("최고", "strong"), ("없는", "strong"), ("별로", None)],
+                                "term string, polarity string")
+    got = {tuple(r) for r in text.lexicon_hits(_reviews(spark), lex).collect()}
+    assert got == {("최고", "positive", 1), ("최고", "strong", 1), ("없는", "strong", 0), ("별로", None, 1)}
 
 
 def test_tokens_keep_repeats_and_order(spark):
@@ -67,8 +74,6 @@ def test_nouns_longest_prefix(spark):
     r = spark.createDataFrame([("a", "로봇청소기에서 소음이 물이"), ("b", None)], "review_id string, review_text string")
     got = {x.review_id: x.nouns for x in text.keyword_nouns(r, nouns).collect()}
     assert got == {"a": ["로봇청소기", "소음"], "b": []}
-    joined = {x.review_id: x.nouns for x in text._nouns_by_join(r, nouns).collect()}
-    assert joined == got
 
 
 def test_keyword_dedup_keeps_max_frequency(spark):
