@@ -141,7 +141,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     language without trusted documents has no threshold and its documents stay;
     null is a language of its own.  Repeated rows are judged one by one.
     """
-    ids = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
+    # Always joined by a shuffle: the ids grow with the documents, so small inputs run as large ones do.
+    ids = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct().hint("merge")
     good = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi")
     model = log_probabilities(count_grams(good, "text"))
     scores = stored(perplexities(docs, model, id_col, text_col, lang_col), "perplexities")
