@@ -1,27 +1,33 @@
 """Document fingerprints as invertible Bloom lookup sketches, in Spark SQL functions only.
 
 A text is cut into paragraphs of about 120 to 240 characters, and each
-paragraph's digest is added to three of 24 cells.  A cell keeps how many
-digests it holds, their XOR, and the XOR of their checksums.  Subtracting the
-cells of two versions cancels every paragraph they share.  A cell left with a
-single digest gives it away; taking that digest out of its other two cells
-frees further ones (peeling).  What comes out is the set of paragraphs that
-only one version has.  If the difference is too large for 24 cells, the digests
-are divided over as many sketches as needed, and any part that fails is
-divided again.
+paragraph's digest is added to one cell in each of three tables.  A cell keeps
+how many digests it holds, their XOR, and the XOR of their checksums.
+Subtracting the cells of two versions cancels every paragraph they share.  A
+cell left with a single digest gives it away; taking that digest out of its
+other two cells frees further ones (peeling).  What comes out is the set of
+paragraphs that only one version has.  Pairs with cells left over are tried
+again with larger tables.
+
+Cells are rows and empty cells take none, so subtracting is a grouped sum and a
+larger table costs no more than a small one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revpulse.llm.storage import stored
 
 PARAGRAPH = r"[^\n]{1,120}[^\n.!?]{0,120}[.!?]*\n*"
-TABLES, WIDTH = 3, 8
-ROUNDS = 8
-PART = 8  # digests of both versions in one part of a divided sketch
+TABLES = 3
+TURNS = 7  # tables peeled in one try, in turn
+GROWTH = 4  # how much larger tables get for another try
+TASK_DIGESTS = 250_000  # bounds a task's memory: three cells for each digest at most
+TEXT_WIDTH = 8  # cells of each table in a fingerprint's text form
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -29,116 +35,103 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def _in_cell(digest: Column, cell: Column) -> Column:
-    """Whether the digest belongs to the cell: three bits of it choose a cell in each of the three tables."""
-    bits = F.call_function("shiftrightunsigned", digest, F.floor(cell / WIDTH).cast("int") * 3)
-    return bits.bitwiseAND(F.lit(WIDTH - 1).cast("long")) == cell % WIDTH
-
-
-def _xor(values: Column, of) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, v: a.bitwiseXOR(of(v)))
-
-
-def sketch(digests: Column) -> Column:
-    """The 24 cells (n, keys, sums) of an array of digests."""
+def as_text(digests: Column) -> Column:
+    """A sketch of 24 cells as text: hexadecimal count and keys of every cell."""
     def cell(i: Column) -> Column:
-        return _let(F.filter(digests, lambda d: _in_cell(d, i)), lambda held: F.struct(
-            F.size(held).alias("n"), _xor(held, lambda d: d).alias("keys"), _xor(held, F.xxhash64).alias("sums")))
-    return F.transform(F.sequence(F.lit(0), F.lit(TABLES * WIDTH - 1)), cell)
+        # Three bits of a digest choose its cell in each table.
+        bits = lambda d: F.call_function("shiftrightunsigned", d, F.floor(i / TEXT_WIDTH).cast("int") * 3)
+        held = F.filter(digests, lambda d: bits(d).bitwiseAND(F.lit(TEXT_WIDTH - 1).cast("long")) == i % TEXT_WIDTH)
+        keys = lambda h: F.aggregate(h, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))
+        return F.element_at(F.transform(F.array(held), lambda h: F.concat_ws(":", F.hex(F.size(h)), F.hex(keys(h)))), 1)
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(TABLES * TEXT_WIDTH - 1)), cell), ".")
 
 
-def subtract(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["keys"].bitwiseXOR(y["keys"]).alias("keys"),
-        x["sums"].bitwiseXOR(y["sums"]).alias("sums")))
+def _cell(digest: Column, table: int) -> Column:
+    """The digest's cell in a table; cells are numbered through all tables."""
+    return F.pmod(F.xxhash64(digest, F.lit(table)), F.col("width")) + F.col("width") * table
 
 
-def peel(cells: Column) -> Column:
-    """(cells, found): what is left after peeling, and the digests found; n is 1 for the first version, -1 for the second."""
-    def pure(c: Column) -> Column:
-        return (F.abs(c["n"]) == 1) & (F.xxhash64(c["keys"]) == c["sums"])
+def _row(cell: Column, n: Column, keys: Column, sums: Column, digest: Column) -> Column:
+    return F.struct(cell.alias("cell"), n.alias("n"), keys.alias("keys"), sums.alias("sums"), digest.alias("digest"))
 
-    def without(c: Column, i: Column, found: Column) -> Column:
-        return _let(F.filter(found, lambda f: _in_cell(f["keys"], i)), lambda out: F.struct(
-            (c["n"] - F.aggregate(out, F.lit(0), lambda a, f: a + f["n"])).alias("n"),
-            c["keys"].bitwiseXOR(_xor(out, lambda f: f["keys"])).alias("keys"),
-            c["sums"].bitwiseXOR(_xor(out, lambda f: f["sums"])).alias("sums")))
 
-    def step(state: Column, _: Column) -> Column:
-        return _let(F.array_distinct(F.filter(state["cells"], pure)), lambda found: F.struct(
-            F.transform(state["cells"], lambda c, i: without(c, i, found)).alias("cells"),
-            F.concat(state["found"], found).alias("found")))
+def _summed(rows: DataFrame) -> DataFrame:
+    """Add up what goes into the same cell, and leave out cells that end up empty."""
+    return rows.groupBy("pair", "width", "cell", "digest").agg(
+        F.sum("n").alias("n"), F.bit_xor("keys").alias("keys"), F.bit_xor("sums").alias("sums")) \
+        .where("n != 0 or keys != 0 or sums != 0")
 
-    none = F.filter(cells, lambda c: F.lit(False))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(cells.alias("cells"), none.alias("found")), step)
 
+def subtract(pairs: DataFrame, scale: int = 1) -> DataFrame:
+    """Cells (pair, width, cell, digest, n, keys, sums) of the first version less those of the second; digest is null."""
+    entries = pairs.select(
+        "pair", ((F.size("a") + F.size("b") + 8) * F.lit(scale).cast("long")).alias("width"),
+        F.size("a").alias("first"), F.posexplode(F.concat("a", "b")).alias("at", "key"))
+    n = F.when(F.col("at") < F.col("first"), 1).otherwise(-1).cast("long")
+    key, none = F.col("key"), F.lit(None).cast("long")
+    return _summed(entries.select("pair", "width", F.inline(F.array(*[
+        _row(_cell(key, t), n, key, F.xxhash64(key), none) for t in range(TABLES)]))))
 
-def _emptied(peeled: Column) -> Column:
-    return F.forall(peeled["cells"], lambda c: (c["n"] == 0) & (c["keys"] == 0) & (c["sums"] == 0))
 
+def peel(cells: DataFrame, table: int) -> DataFrame:
+    """Take out the digests that are alone in a cell of this table.
 
-def as_text(cells: Column) -> Column:
-    """A sketch as text: hexadecimal count and keys of every cell."""
-    return F.array_join(F.transform(cells, lambda c: F.concat_ws(":", F.hex(c["n"]), F.hex(c["keys"]))), ".")
-
-
-def _divided(digests: Column, part: Column, parts: Column, salt: int) -> Column:
-    return F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(salt)), parts) == part)
-
-
-def _split(pairs: DataFrame, size: int, salt: int) -> DataFrame:
-    """Divide both versions' digests over parts that hold about ``size`` of them."""
-    parts = F.ceil((F.size("a") + F.size("b") + 1) / size).cast("int")
-    return pairs.withColumn("parts", parts) \
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
-        .select("pair", _divided(F.col("a"), F.col("part"), F.col("parts"), salt).alias("a"),
-                _divided(F.col("b"), F.col("part"), F.col("parts"), salt).alias("b"))
+    A digest has one cell there, so none is found twice.  Found digests become
+    rows of their own: cell -1, with n = 1 for the first version, -1 for the second.
+    """
+    n, keys, sums = F.col("n"), F.col("keys"), F.col("sums")
+    none, zero = F.lit(None).cast("long"), F.lit(0).cast("long")
+    alone = (F.abs(n) == 1) & (F.xxhash64(keys) == sums) & F.col("digest").isNull() \
+        & F.col("cell").between(F.col("width") * table, F.col("width") * (table + 1) - 1)
+    found = [_row(F.lit(-1).cast("long"), n, zero, zero, keys)] + [
+        _row(_cell(keys, t), -n, keys, sums, none) for t in range(TABLES) if t != table]
+    same = _row(F.col("cell"), n, keys, sums, F.col("digest"))
+    return _summed(cells.select("pair", "width", F.inline(F.when(alone, F.array(*found)).otherwise(F.array(same)))))
 
 
 def differences(pairs: DataFrame) -> DataFrame:
-    """(pair, found) for versions given as (pair, a, b) with their digests.
+    """(pair, found) for versions given as (pair, a, b) with their digests, one row for each pair.
 
-    ``found`` lists digests that only one version has, n = 1 for those of a and
-    -1 for those of b; a pair may have several rows, which together are complete.
+    ``found`` lists the digests that only one version has, n = 1 for those of a
+    and -1 for those of b.  Pairs without a difference have no row.
     """
-    tried = lambda df: stored(df.withColumn("peeled", peel(subtract(sketch(F.col("a")), sketch(F.col("b"))))).select(
-        "pair", "peeled.found", _emptied(F.col("peeled")).alias("whole"),
-        F.when(~_emptied(F.col("peeled")), F.col("a")).alias("a"),
-        F.when(~_emptied(F.col("peeled")), F.col("b")).alias("b")), "sketches")
-    found = tried(pairs)
-    whole, salt, size = found.where("whole"), 1, PART
-    while not (failed := found.where("not whole")).isEmpty():
-        # Long texts are divided in two steps, so that no digest is tested against hundreds of parts.
-        found = tried(_split(_split(failed, 16 * size, salt), size, salt + 1))
-        whole, salt, size = whole.unionByName(found.where("whole")), salt + 2, max(1, size // 2)
-    return whole.select("pair", F.transform("found", lambda f: F.struct(
-        f["n"].alias("n"), f["keys"].alias("digest"))).alias("found"))
+    total = pairs.agg(F.sum(F.size("a") + F.size("b"))).first()[0] or 0
+    tries, left, scale = [], pairs, 1
+    while not tries or not left.isEmpty():
+        # Rows stay where their pair is, so all turns run in one stage.
+        cells = subtract(left.repartition(1 + total // TASK_DIGESTS, "pair"), scale)
+        for turn in range(TURNS):
+            cells = peel(cells, turn % TABLES)
+        found = F.when(F.col("digest").isNotNull(), F.struct(F.col("n").cast("int").alias("n"), "digest"))
+        tried = stored(cells.groupBy("pair").agg(
+            F.collect_list(found).alias("found"), F.bool_or(F.col("digest").isNull()).alias("stuck")), "sketches")
+        tries.append(tried.where("not stuck").select("pair", "found"))
+        left = pairs.join(tried.where("stuck"), "pair", "left_semi")
+        scale *= GROWTH
+    return reduce(DataFrame.unionByName, tries)
 
 
 def likeness(pairs: DataFrame) -> DataFrame:
     """(pair, likeness): shared paragraphs over all paragraphs of either version; 1 for two empty ones."""
-    sizes = pairs.select("pair", (F.size("a") + F.size("b")).alias("size"))
-    apart = differences(pairs).groupBy("pair").agg(F.sum(F.size("found")).alias("apart"))
-    return sizes.join(apart, "pair").select("pair", F.when(F.col("size") + F.col("apart") == 0, 1.0).otherwise(
-        (F.col("size") - F.col("apart")) / (F.col("size") + F.col("apart"))).alias("likeness"))
+    found = differences(pairs).select("pair", F.size("found").alias("apart"))
+    size, apart = F.col("size"), F.coalesce("apart", F.lit(0))
+    return pairs.select("pair", (F.size("a") + F.size("b")).alias("size")).join(found, "pair", "left") \
+        .select("pair", F.when(size == 0, 1.0).otherwise((size - apart) / (size + apart)).alias("likeness"))
 
 
 def followers(ids: DataFrame) -> DataFrame:
-    """(id, next): the next smaller id; the largest follows the smallest.  Ids are ordered in slices, not in one task."""
-    slices = stored(ids.select("id").distinct().repartitionByRange(F.desc("id"))
-                    .withColumn("slice", F.spark_partition_id()), "slices")
+    """Add ``next`` to rows with different ids: the next smaller id; the largest follows the smallest.
+
+    Ids are ordered in slices, not in one task.
+    """
+    slices = stored(ids.repartitionByRange(F.desc("id")).withColumn("slice", F.spark_partition_id()), "slices")
     edges = slices.groupBy("slice").agg(F.max("id").alias("top"))
     along = Window.orderBy("slice")  # one row for each slice
     edges = edges.select("slice", F.coalesce(
         F.lead("top").over(along), F.max("top").over(Window.partitionBy())).alias("after"))
     inside = Window.partitionBy("slice").orderBy(F.desc("id"))
     return slices.withColumn("next", F.lead("id").over(inside)).join(edges, "slice") \
-        .select("id", F.coalesce("next", "after").alias("next"))
+        .withColumn("next", F.coalesce("next", "after")).drop("slice", "after")
 
 
 def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: int = 3) -> DataFrame:
@@ -147,29 +140,26 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     The edit replaces the last ``1 / share`` of a text by the beginning of the
     text with the next smaller id.  Returns per id: n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited and near_next.  A null text is
-    empty.  Repeated rows count once, rows without an id are left out, and a
-    single document follows itself.  Other columns are ignored.
+    empty.  Of rows with the same id the longest text counts, rows without an id
+    are left out, and a single document follows itself.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
-        .where("id is not null")
-    order = stored(followers(texts), "order")
-    lengths = texts.select("id", F.floor(F.length("text") / share).cast("int").alias("cut"))
-    heads = texts.withColumnRenamed("id", "next").join(order.join(lengths, "id"), "next") \
-        .select("id", "next", F.expr("left(text, cut)").alias("head"))
-    edited = F.concat(F.expr(f"left(text, length(text) - cast(floor(length(text) / {share}) as int))"), F.col("head"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
+        .where("id is not null").withColumn("n_chars", F.length("text"))
+    texts = rows.groupBy("id").agg(F.max(F.struct("n_chars", "text")).alias("kept")).select("id", "kept.*")
+    order = stored(followers(rows.groupBy("id").agg(F.floor(F.max("n_chars") / share).cast("int").alias("cut"))), "order")
+    heads = texts.select(F.col("id").alias("next"), "text").join(order, "next") \
+        .select("id", "next", "cut", F.expr("left(text, cut)").alias("head"))
     versions = stored(
-        texts.join(heads, "id").withColumn("edited", edited).select(
-            "id", "next", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-            paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("changed"))
-        .dropDuplicates(["id"]), "versions")
+        texts.join(heads, "id").withColumn("edited", F.expr("concat(left(text, n_chars - cut), head)")).select(
+            "id", "next", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+            paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("changed")),
+        "versions")
     following = versions.select(F.col("id").alias("next"), F.col("own").alias("b"))
-    pairs = versions.select(F.struct("id", F.lit("edited").alias("with")).alias("pair"),
-                            F.col("own").alias("a"), F.col("changed").alias("b")).unionByName(
-        versions.join(following, "next").select(F.struct("id", F.lit("next").alias("with")).alias("pair"),
-                                                F.col("own").alias("a"), "b"))
-    near = likeness(stored(pairs, "pairs")).groupBy("pair.id").agg(
-        F.max(F.when(F.col("pair.with") == "edited", F.col("likeness"))).alias("near_edited"),
-        F.max(F.when(F.col("pair.with") == "next", F.col("likeness"))).alias("near_next"))
-    return versions.join(near, "id").select(
-        F.col("id").alias(id_col), "n_chars", "edited_sha256", as_text(sketch(F.col("own"))).alias("fingerprint"),
-        as_text(sketch(F.col("changed"))).alias("edited_fingerprint"), "near_edited", "near_next")
+    near_edited = likeness(versions.select(F.col("id").alias("pair"), F.col("own").alias("a"), F.col("changed").alias("b")))
+    near_next = likeness(stored(versions.select("id", "next", F.col("own").alias("a")).join(following, "next")
+                                .select(F.col("id").alias("pair"), "a", "b"), "neighbours"))
+    return versions.select("id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
+                           as_text(F.col("changed")).alias("edited_fingerprint")) \
+        .join(near_edited.select(F.col("pair").alias("id"), F.col("likeness").alias("near_edited")), "id") \
+        .join(near_next.select(F.col("pair").alias("id"), F.col("likeness").alias("near_next")), "id") \
+        .withColumnRenamed("id", id_col)
