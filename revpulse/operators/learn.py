@@ -21,7 +21,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revpulse.functions.text import regex_tokens, trim_unicode
@@ -161,14 +161,13 @@ def topic_clusters(keywords: DataFrame, reviews: DataFrame, k: int = 8, top_term
         "topic", F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"), "top_keywords")
 
 
-def lexicon_expansion(reviews: DataFrame, lexicon: DataFrame, min_reviews: int = 20,
-                      top_n: int = 20) -> DataFrame:
+def lexicon_expansion(reviews: DataFrame, lexicon: DataFrame, min_reviews: int = 20) -> DataFrame:
     """Candidate new lexicon terms from rated reviews, by smoothed log odds.
 
     Tokens of 1-2 star reviews count as negative evidence and of 4-5 star
     reviews as positive.  Tokens that already contain a listed term are
-    skipped.  Returns the ``top_n`` per polarity: (term, polarity, neg, pos,
-    log_odds).
+    skipped.  Returns every term found in ``min_reviews`` rated reviews or more:
+    (term, polarity, neg, pos, log_odds).
     """
     rated = reviews.where(F.col("star_rating").isin(1, 2, 4, 5)) \
         .select("review_id", F.when(F.col("star_rating") <= 2, F.lit("negative"))
@@ -188,8 +187,5 @@ def lexicon_expansion(reviews: DataFrame, lexicon: DataFrame, min_reviews: int =
     half = F.lit(0.5)
     lo = (F.log((F.col("neg") + half) / (F.col("n_neg") - F.col("neg") + half))
           - F.log((F.col("pos") + half) / (F.col("n_pos") - F.col("pos") + half)))
-    scored = tok.select("term", F.col("neg").cast("long"), F.col("pos").cast("long"), lo.alias("log_odds")) \
-        .withColumn("polarity", F.when(F.col("log_odds") > 0, F.lit("negative")).otherwise(F.lit("positive")))
-    w = Window.partitionBy("polarity").orderBy(F.desc(F.abs("log_odds")), F.asc("term"))
-    return scored.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= top_n) \
-        .select("term", "polarity", "neg", "pos", "log_odds")
+    return tok.select("term", F.when(lo > 0, F.lit("negative")).otherwise(F.lit("positive")).alias("polarity"),
+                      F.col("neg").cast("long"), F.col("pos").cast("long"), lo.alias("log_odds"))

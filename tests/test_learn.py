@@ -34,3 +34,14 @@ def test_rating_predictor_holdout(tables):
     m = scored.agg(F.sqrt(F.avg((F.col("predicted_star") - F.col("star_rating")) ** 2)).alias("rmse"),
                    F.sqrt(F.avg((F.lit(mean) - F.col("star_rating")) ** 2)).alias("base")).first()
     assert m.rmse <= 1.0 and m.rmse < m.base
+
+
+def test_lexicon_expansion_returns_every_term_with_enough_evidence(spark):
+    """Made-up reviews: 30 invented terms in 20 negative reviews each, and one in 19."""
+    terms = [chr(ord("가") + 28 * k) * 2 for k in range(31)]
+    rows = [(f"r{i}", 1, " ".join(terms[:30] if i == 19 else terms)) for i in range(20)] + [("p", 5, "하하")]
+    reviews = spark.createDataFrame(rows, "review_id string, star_rating int, review_text string")
+    lexicon = spark.createDataFrame([("없는말",)], "term string")
+    found = learn.lexicon_expansion(reviews, lexicon).collect()
+    assert sorted(r.term for r in found) == sorted(terms[:30])
+    assert all((r.polarity, r.neg, r.pos) == ("negative", 20, 0) for r in found)

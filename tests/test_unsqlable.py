@@ -106,4 +106,7 @@ def test_lexicon_candidates_are_new(t):
     known = [r.term for r in t.sentiment_lexicon.collect()]
     assert out and all(not any(k in r.term for k in known) for r in out)
     assert all((r.log_odds > 0) == (r.polarity == "negative") for r in out)
-    assert max(collections.Counter(r.polarity for r in out).values()) <= 20
+    rated = t.reviews.where("star_rating in (1, 2, 4, 5) and review_text is not null").select("review_text").collect()
+    seen = collections.Counter(w for r in rated for w in set(re.findall("[가-힣]{2,5}", r.review_text)))
+    assert sorted(r.term for r in out) == sorted(
+        w for w, n in seen.items() if n >= 20 and not any(k in w for k in known))
