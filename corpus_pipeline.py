@@ -15,33 +15,44 @@ from revpulse.llm import exact_dedup, language, mixing, near_dedup, packing
 from revpulse.llm.storage import stored
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``ids``, one row for each; null counts as an id."""
-    wanted = ids.select(F.col("doc_id").alias("wanted"))
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi").dropDuplicates(["doc_id"])
+KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Write the documents with a key for each row, as doc_id may be null or repeated."""
+    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows whose key is in ``kept``, without the key."""
+    return rows.join(kept.select(KEY), KEY, "left_semi").drop(KEY)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language (no text, or no letter in it)."""
-    model = language.learn_languages(docs)
-    found = language.identify_languages(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
-    return _only(docs, found)
+    rows = _keyed(docs)
+    model = language.learn_languages(rows, id_col=KEY)
+    found = language.identify_languages(rows, model, id_col=KEY)
+    return _only(rows, found.where(F.col("lang_pred") != language.UNDETERMINED))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that differ in white space at most, keep the longest."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    rows = _keyed(docs)
+    return _only(rows, exact_dedup.exact_duplicates(rows, id_col=KEY).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of documents linked by 80 % shared five-word shingles, keep one."""
-    return _only(docs, near_dedup.near_duplicates(docs, threshold_pct=80).where("kept"))
+    rows = _keyed(docs)
+    return _only(rows, near_dedup.near_duplicates(rows, id_col=KEY, threshold_pct=80).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their share of the words."""
-    mix = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("wanted"), "copies")
-    return docs.join(mix, docs["doc_id"].eqNullSafe(mix["wanted"])) \
+    rows = _keyed(docs)
+    mix = mixing.mix_sources(rows, row_col=KEY).where("copies > 0").select(KEY, "copies")
+    return rows.join(mix, KEY) \
         .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
 
 

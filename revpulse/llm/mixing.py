@@ -47,7 +47,7 @@ def source_targets(totals: DataFrame, weights: Sequence[float], max_copies: int)
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copies: int = 3,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                inclusion_weight: Column | None = None, seed: int = 0) -> DataFrame:
+                inclusion_weight: Column | None = None, seed: int = 0, row_col: str | None = None) -> DataFrame:
     """One row per input row: its id, source, size, source_size, target, copies, taken.
 
     Size is the number of words; a null text has none.  ``copies`` says how
@@ -56,7 +56,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
     no document is taken more than ``max_copies`` times.  ``inclusion_weight``, a positive
     column of ``docs``, multiplies a document's odds of being in the sampled
     part (1 by default).  Draws depend on id and seed alone, so reruns agree;
-    rows that share an id are ranked together, then by their order in the input.
+    rows that share an id are ranked together, then by their order in the input
+    or by ``row_col``, a unique whole number that the result then has too.
     Null sources are one source.  Texts without words are taken as often as
     whole copies go round.  Other columns are ignored.
     """
@@ -64,7 +65,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
     weight = F.lit(1.0) if inclusion_weight is None else F.coalesce(inclusion_weight.cast("double"), F.lit(1.0))
     sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
                                words.alias("size"), weight.alias("weight"),
-                               F.monotonically_increasing_id().alias("row")), "sizes")
+                               (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row")), "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("total"))
     copies = F.col("target") / F.col("total")
     plan = source_targets(totals, weights, max_copies) \
@@ -104,4 +105,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
     taken = F.col("whole") + (sampled | F.col("closing").isNotNull()).cast("long")
     return placed.join(last, "row", "left").select(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "size", F.col("total").alias("source_size"),
-        "target", taken.alias("copies"), (taken * F.col("size")).alias("taken"))
+        "target", taken.alias("copies"), (taken * F.col("size")).alias("taken"),
+        *([F.col("row").alias(row_col)] if row_col else []))
