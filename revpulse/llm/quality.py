@@ -1,9 +1,13 @@
-"""Text quality as perplexity under an n-gram model of trusted text.
+"""Text quality as perplexity under two n-gram models of trusted text.
 
-An interpolated modified Kneser-Ney model predicts each character from the
-three before it.  Characters are folded into a small alphabet, so the number of
-different n-grams has a fixed bound (``SYMBOLS ** ORDER``) however much text is
-counted, and the finished model may be sent to every task.
+For spelling, an interpolated modified Kneser-Ney model predicts each character
+from the three before it.  Characters are folded into a small alphabet, so the
+number of different n-grams has a fixed bound (``SYMBOLS ** ORDER``) however
+much text is counted, and the finished model may be sent to every task.
+
+For the choice of words, a second model predicts each word from the one before
+it.  It grows with the text it is counted from, so it stays a table, and the
+n-grams of each document are joined to it.
 """
 
 from __future__ import annotations
@@ -16,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revpulse.llm.storage import in_arrow, stored
-from revpulse.llm.words import WHITE, text_slices
+from revpulse.llm.words import WHITE, Words, text_slices, window_hashes
 
 ORDER = 4
+END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among word hashes
+DISCOUNT = 0.75
 
 
 def _alphabet() -> np.ndarray:
@@ -110,11 +116,89 @@ def log_probabilities(grams: DataFrame) -> np.ndarray:
     return np.log(known).astype(np.float32)
 
 
+def word_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(text, gram, before, word, n): how often each text has each word and pair of words, all as hashes.
+
+    ``before`` is null for single words.  The end of a text counts as a word.
+    Equal texts have the same hash; texts without words have no rows.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 1 << 20):
+            words = Words(batch.column("text").to_pylist())
+            full = np.flatnonzero(words.counts)
+            if not len(full):
+                continue
+            ends = words.first[full + 1]
+            hashes = np.insert(words.hashes(), ends, END)
+            owner = np.insert(words.doc, ends, full)
+            inside = owner[1:] == owner[:-1]
+            grams = np.concatenate([hashes, window_hashes(hashes, 2)[inside]])
+            owners = np.concatenate([owner, owner[1:][inside]])
+            order = np.lexsort((grams, owners))
+            new = np.append(True, (np.diff(grams[order]) != 0) | (np.diff(owners[order]) != 0))
+            first, n = order[new], np.diff(np.append(np.flatnonzero(new), len(order)))
+            before = np.concatenate([hashes, hashes[:-1][inside]])[first]
+            word = np.concatenate([hashes, hashes[1:][inside]])[first]
+            keys = batch.column("key").to_numpy()[owners[first]]
+            yield pa.record_batch([pa.array(keys), pa.array(grams[first].view(np.int64)),
+                                   pa.array(before.view(np.int64), mask=first < len(hashes)),
+                                   pa.array(word.view(np.int64)), pa.array(n)], ["text", "gram", "before", "word", "n"])
+
+    text = F.col(text_col).cast("binary")
+    return docs.select(F.xxhash64(text).alias("key"), text.alias("text")) \
+        .transform(in_arrow, counted, "text long, gram long, before long, word long, n long")
+
+
+def word_weights(grams: DataFrame) -> tuple[DataFrame, float]:
+    """(gram, count, weight) of every counted word and pair, and the weight of a word never counted.
+
+    Absolute discounting: a pair has its discounted share of the pairs that
+    start alike, and what that leaves is dealt out by the words' own shares.
+    Weights are such that a text's log probability is the sum over its
+    words and pairs, where a pair never counted adds nothing: a word's weight
+    holds its own log share and the log of what it leaves to pairs never counted.
+    """
+    counts = stored(grams.groupBy("gram", "before", "word").agg(F.sum("n").alias("count")), "word-grams")
+    words = counts.where("before is null")
+    total, different = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    if not total:
+        return counts.select("gram", "count", F.lit(0.0).alias("weight")), 0.0
+    pairs = counts.where("before is not null")
+    heads = pairs.groupBy("before").agg(F.sum("count").alias("starts"),
+                                        (DISCOUNT * F.count(F.lit(1)) / F.sum("count")).alias("rest"))
+    share = (F.col("count") - DISCOUNT) / total
+    unknown = float(np.log(DISCOUNT * different / total / (different + 1)))
+    own = share + DISCOUNT * different / total / (different + 1)
+    singles = words.join(heads.withColumnRenamed("before", "word"), "word", "left").select(
+        "gram", "count", (F.log(own) + F.coalesce(F.log("rest"), F.lit(0.0))).alias("weight"))
+    known = words.select("word", own.alias("own"))
+    joined = pairs.join(heads, "before").join(known, "word").select("gram", "count", F.log1p(
+        (F.col("count") - DISCOUNT) / F.col("starts") / (F.col("rest") * F.col("own"))).alias("weight"))
+    return singles.unionByName(joined), unknown
+
+
+def word_perplexities(grams: DataFrame, weights: DataFrame, unknown: float) -> DataFrame:
+    """(text, words, words_apart): perplexity per word of each text in ``grams``.
+
+    ``words_apart`` is for texts that the model has learned from: what no other text has counts as unknown.
+    """
+    # Joined by a shuffle at every size: the model grows with the text it is counted from.
+    found = grams.select("text", "gram", "n", F.col("before").isNull().alias("single")) \
+        .join(weights.hint("merge"), "gram", "left")
+    unseen = F.when(F.col("single"), unknown).otherwise(0.0)
+    size = F.sum(F.when(F.col("single"), F.col("n")))
+    mean = lambda weight: F.exp(-F.sum(F.col("n") * weight) / size)
+    return found.groupBy("text").agg(
+        mean(F.coalesce("weight", unseen)).alias("words"),
+        mean(F.when(F.col("count") > F.col("n"), F.col("weight")).otherwise(unseen)).alias("words_apart"))
+
+
 def perplexities(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", text_col: str = "text",
                  lang_col: str = "lang") -> DataFrame:
-    """One row per input row: its id, language and perplexity per symbol; null for texts without words."""
+    """One row per input row: its id, language, text's hash and perplexity per symbol; null for texts without words."""
+    text = F.col(text_col).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
-                       F.col(text_col).cast("binary").alias("text"))
+                       F.xxhash64(text).alias("key"), text.alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,21 +207,21 @@ def perplexities(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", tex
             logs = np.append(0.0, np.cumsum(shared.value[codes], dtype=np.float64))
             sizes = np.diff(starts)
             mean = (logs[starts[1:]] - logs[starts[:-1]]) / np.maximum(sizes, 1)
-            yield pa.record_batch([batch.column("id"), batch.column("lang"),
-                                   pa.array(np.exp(-mean), mask=sizes == 0)], ["id", "lang", "perplexity"])
+            yield pa.record_batch([batch.column("id"), batch.column("lang"), batch.column("key"),
+                                   pa.array(np.exp(-mean), mask=sizes == 0)], ["id", "lang", "text", "perplexity"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.transform(in_arrow, scored, f"id {id_type}, lang string, perplexity double")
+    return rows.transform(in_arrow, scored, f"id {id_type}, lang string, text long, perplexity double")
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
-    """One row per input row: its id, lang, perplexity, threshold and kept.
+    """One row per input row: its id, lang, perplexity, threshold, word_perplexity, word_threshold and kept.
 
-    ``trusted`` has the ids of documents known to be good; the model learns from
-    the whole text of all of them.  A language's threshold is ``slack`` times
+    ``trusted`` has the ids of documents known to be good; both models learn from
+    the whole text of all of them.  A language's thresholds are ``slack`` times
     the ``quantile`` of its trusted documents' perplexities, so clean text stays.
-    A document above it goes.  So does one without words (null perplexity).  A
+    A document above either goes.  So does one without words (null perplexity).  A
     language without trusted documents has no threshold and its documents stay;
     null is a language of its own.  Repeated rows are judged one by one.
     """
@@ -145,10 +229,17 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     ids = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct().hint("merge")
     good = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi")
     model = log_probabilities(count_grams(good, "text"))
-    scores = stored(perplexities(docs, model, id_col, text_col, lang_col), "perplexities")
-    limits = scores.join(ids, "id", "left_semi").groupBy("lang").agg(
-        (slack * F.percentile_approx("perplexity", quantile, 10_000)).alias("threshold"))
+    by_word = word_perplexities(word_grams(docs, text_col), *word_weights(word_grams(good)))
+    scores = stored(perplexities(docs, model, id_col, text_col, lang_col)
+                    .join(ids.withColumn("good", F.lit(True)), "id", "left").join(by_word, "text", "left")
+                    .withColumn("word_perplexity", F.when(F.col("good"), F.col("words_apart")).otherwise(F.col("words")))
+                    .select("id", "lang", "good", "perplexity", "word_perplexity"), "perplexities")
+    limit = lambda c: slack * F.percentile_approx(c, quantile, 10_000)
+    limits = scores.where("good").groupBy("lang").agg(
+        limit("perplexity").alias("threshold"), limit("word_perplexity").alias("word_threshold"))
+    within = lambda c, top: F.col(top).isNull() | (F.col(c) <= F.col(top))
     return scores.alias("s").join(limits.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")), "left").select(
         F.col("id").alias(id_col), F.col("s.lang").alias(lang_col), "perplexity", "threshold",
-        (F.col("perplexity").isNotNull()
-         & (F.col("threshold").isNull() | (F.col("perplexity") <= F.col("threshold")))).alias("kept"))
+        "word_perplexity", "word_threshold",
+        (F.col("perplexity").isNotNull() & within("perplexity", "threshold")
+         & within("word_perplexity", "word_threshold")).alias("kept"))

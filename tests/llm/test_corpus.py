@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -123,6 +124,45 @@ def test_probabilities_sum_to_one_and_noise_is_dropped(spark, docs):
     assert not found[900] and not found[400] and sum(found[i] for i in range(400)) >= 390
 
 
+def test_word_perplexity_equals_the_plain_formula(spark):
+    """Made-up texts; "$" is the end of a text and "?" any word never counted."""
+    texts = ["a b a c", "b a b", "c", " ", None]
+    frame = lambda rows: quality.word_grams(spark.createDataFrame([(t,) for t in rows], "text string"))
+    weights, unknown = quality.word_weights(frame(texts))
+    split = [t.split() + ["$"] for t in texts if t and t.split()]
+    words = Counter(w for t in split for w in t)
+    pairs = Counter(p for t in split for p in zip(t, t[1:]))
+    total, off = sum(words.values()), quality.DISCOUNT
+
+    def single(w):
+        return max(words[w] - off, 0) / total + off * len(words) / total / (len(words) + 1)
+
+    def after(h, w):
+        own = {p: n for p, n in pairs.items() if p[0] == h}
+        starts = sum(own.values())
+        return (max(pairs[h, w] - off, 0) + off * len(own) * single(w)) / starts if starts else single(w)
+
+    for h in [*words, "?"]:
+        assert sum(after(h, w) for w in [*words, "?"]) == pytest.approx(1)
+    for text in ["a b a c", "a a a x b", "x y", "c"]:
+        t = text.split() + ["$"]
+        logs = [np.log(single(t[0])), *(np.log(after(h, w)) for h, w in zip(t, t[1:]))]
+        got = quality.word_perplexities(frame([text]), weights, unknown).first()["words"]
+        assert got == pytest.approx(np.exp(-np.mean(logs)))
+
+
+def test_ordinary_letters_in_unknown_words_are_dropped(spark):
+    """Made-up texts: the junk is spelled as the good ones are, but is one word that none of them has."""
+    draw = random.Random(8)
+    parts = ["ka", "ta", "sa", "na", "lo", "mi"]
+    words = [a + b + c for a in parts for b in parts for c in parts if a + b + c != "kalomi"]
+    rows = [(i, " ".join(draw.choices(words, k=60)), "aa") for i in range(300)]
+    docs = spark.createDataFrame(rows + [(900, " ".join(["kalomi"] * 40), "aa")], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r for r in quality.judge_quality(docs, docs.where("doc_id < 200")).collect()}
+    assert found[900]["perplexity"] <= found[900]["threshold"] and not found[900]["kept"]
+    assert sum(found[i]["kept"] for i in range(300)) >= 290
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = language.learn_languages(none)
