@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.llm import exact_dedup, fingerprints, language, mixing, near_dedup, packing, quality, substring_dedup, toxicity, warc
+from revpulse.llm import exact_dedup, fingerprints, language, mixing, near_dedup, packing, pieces, quality, \
+    substring_dedup, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +81,12 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn_languages(docs.where(~held_out()))
     return language.identify_languages(docs, model) \
         .select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to, under the 32,000-piece model."""
+    coded = pieces.encode_pieces(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), F.element_at("ends", -1).alias("source_bytes"))

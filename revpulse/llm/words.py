@@ -70,14 +70,15 @@ class Words:
 
     ``start`` and ``end`` are byte positions in ``data``; the words of text
     ``i`` are ``first[i]`` to ``first[i + 1]``, and ``doc`` names each word's text.
+    ``between`` marks the bytes that separate words; it must include the space.
     """
 
-    def __init__(self, texts: list[bytes | None], lower: bool = False):
+    def __init__(self, texts: list[bytes | None], lower: bool = False, between: np.ndarray = WHITE):
         joined = b" ".join([b"", *(t or b"" for t in texts), b""])
         if lower:
             joined = joined.lower()
         self.data = np.frombuffer(joined, np.uint8)
-        white = WHITE[self.data]
+        white = between[self.data]
         edge = white[1:] != white[:-1]
         bounds = np.flatnonzero(edge) + 1
         self.start, self.end = bounds[0::2], bounds[1::2]
