@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.llm import exact_dedup, fingerprints, language, mixing, near_dedup, packing, pieces, quality, \
-    substring_dedup, toxicity, warc
+from revpulse.llm import exact_dedup, fingerprints, language, mixing, near_dedup, packing, phrases, \
+    pieces, quality, search, substring_dedup, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,6 +83,16 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark item, by the words they share."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most binding phrases of each language among those that occur 100 times."""
+    return phrases.collocations(_table(spark, folder, "documents"), min_count=100, longest=5, covered_pct=100, top=2000)
+
+
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's piece ids and of the text they decode to, under the 32,000-piece model."""
     coded = pieces.encode_pieces(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")

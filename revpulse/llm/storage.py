@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from revpulse.session import checkpoint_dir, ship_package
 
@@ -16,11 +16,46 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     It cuts the lineage, so a lost executor costs only the tasks it ran, and
     what later steps read no longer depends on how rows were split into tasks.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    return _written(df, f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Stored tables that one job needs only while it runs.
+
+    Each is removed by ``drop``, and the rest at the end of the ``with`` block.
+    What the job returns must be ``stored`` outside of it.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+        self.tables: dict[str, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.drop(*list(self.tables))
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """As the function of that name; ``name`` must be new within the job."""
+        if name in self.tables:
+            raise ValueError(f"{name} is stored already")
+        self.tables[name] = f"{self.folder}-{name}"
+        return _written(df, self.tables[name])
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that this object wrote."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.tables.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def in_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` with this package at hand on the executors."""
     ship_package(df.sparkSession)

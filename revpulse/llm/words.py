@@ -55,9 +55,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20,
                 column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``max_bytes`` of text, one row at least."""
+    """Cut batches so that each holds about ``max_bytes`` of text (or list items), one row at least."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // max_bytes
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(sizes)]
         for lo, hi in zip(cuts, cuts[1:]):
