@@ -27,7 +27,8 @@ MARKS = np.zeros(256, bool)  # end a piece of text
 MARKS[list(b".,;:!?\n\x0b\x0c\r")] = True
 BETWEEN = MARKS.copy()
 BETWEEN[list(b" \t")] = True
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
+SLICE_BYTES = 1 << 20  # hashed at once
 
 RELATION = pa.schema([("block", pa.int64()), ("steps", pa.list_(pa.int32())), ("grams", pa.list_(pa.int32()))])
 
@@ -52,18 +53,25 @@ def single_words(texts: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in text_slices(batches, BLOCK_BYTES):
-            words = Words(batch.column("text").to_pylist(), lower=True, between=BETWEEN)
-            if not len(words.doc):
-                continue
             langs = batch.column("lang").dictionary_encode()
-            lang = langs.indices.to_numpy().astype(np.uint64)[words.doc]
-            piece = np.cumsum(MARKS[words.data])[words.start] + words.doc
+            code, done, size, last = langs.indices.to_numpy().astype(np.uint64), 0, 0, 0
+            parts, texts = [], []
+            for part in text_slices(iter([batch]), SLICE_BYTES):
+                words = Words(part.column("text").to_pylist(), lower=True, between=BETWEEN)
+                lang = code[done:][words.doc]
+                piece = np.cumsum(MARKS[words.data])[words.start] + words.doc + last
+                parts.append((mix(words.hashes() + mix(lang)), lang, piece, words.start + size, words.end + size))
+                texts.append(words.data.tobytes())
+                done, size = done + part.num_rows, size + len(words.data)
+                last = int(piece[-1]) + 1 if len(piece) else last
+            hashes, lang, piece, start, end = (np.concatenate(c) for c in zip(*parts))
+            if not len(hashes):
+                continue
             at = np.arange(len(piece)) + np.cumsum(np.diff(piece, prepend=piece[0]) > 0)
-            _, first, grams, n = np.unique(mix(words.hashes() + mix(lang)), return_index=True, return_inverse=True,
-                                           return_counts=True)
+            _, first, grams, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
             yield _relation(schema, block, at, grams)
-            data = words.data.tobytes()
-            spell = [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
+            data = b"".join(texts)
+            spell = [data[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())]
             yield _rows(schema, block=pa.array(np.full(len(n), block)), gram=pa.array(np.arange(len(n), dtype=np.int32)),
                         lang=langs.dictionary.take(pa.array(lang[first].astype(np.int64))).cast(pa.string()),
                         word=pa.array(spell, pa.binary()), n=pa.array(n))
@@ -130,16 +138,18 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
         sizes = scratch.stored(counts.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("total")), "sizes")
         key, levels = ["lang", "word"], []
         for length in range(1, longest + 1):
+            # One shuffle both counts a phrase and tells its blocks that it is frequent.
+            same = Window.partitionBy(*key)
             found = scratch.stored(
-                counts.groupBy(*key).agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
-                .withColumn("id", F.monotonically_increasing_id()), f"frequent-{length}")
-            levels.append(scratch.stored(_named(found, levels), f"named-{length}"))
+                counts.withColumn("row", F.monotonically_increasing_id())
+                .select("block", "gram", *key, "row", F.sum("n").over(same).alias("f"), F.min("row").over(same).alias("id"))
+                .where(F.col("f") >= min_count), f"frequent-{length}")
+            levels.append(scratch.stored(_named(found.where("row = id"), levels), f"named-{length}"))
             if length < longest:
-                known = counts.join(found, key).select("block", "gram", "id")
-                parts = scratch.stored(longer_phrases(parts.where("gram is null").select("block", "steps", "grams"), known),
+                parts = scratch.stored(longer_phrases(parts.where("gram is null").select("block", "steps", "grams"), found),
                                        f"occurrences-{length + 1}")
-                scratch.drop(f"occurrences-{length}")
                 counts, key = parts.where("gram is not null"), ["head", "tail"]
+            scratch.drop(f"occurrences-{length}", f"frequent-{length}")
         return stored(_best(levels, sizes, covered_pct, top), "collocations")
 
 

@@ -41,6 +41,7 @@ def mined(spark, docs, **options):
     {"min_count": 3, "longest": 3, "covered_pct": 80, "top": 7}])
 def test_same_as_plain_counting(spark, monkeypatch, options):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(phrases, "SLICE_BYTES", 500)
     rng = random.Random(3)
     words = ["The", "the", "Éa", "éa", "x-y", "가", "n b", "new", "york", "a", "b", "\U0001f600"]
     joints = [" "] * 12 + ["\t ", ". ", ",", "\n", "!?", "\x0b"]
