@@ -7,11 +7,15 @@ from the histogram of all lengths.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revpulse.llm.storage import stored
+from revpulse.llm.storage import in_arrow, stored
+from revpulse.llm.words import Words, text_slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -91,3 +95,30 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_le
     batch = F.when(F.col("bucket_length") > 0, F.concat_ws("-", "bucket_length", number.cast("string")))
     return ranked.select(F.col("id").alias(id_col), "piece", "first_word", "length", "bucket_length",
                          batch.alias("batch_id"))
+
+
+def cut_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_length: int = 2048) -> DataFrame:
+    """The text of every sequence that ``pack`` gives places to: the id, piece and text.
+
+    A piece starts at its first word and ends before the next piece, so white
+    space inside stays as it is.  A null text is one empty piece.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            texts = [t or b"" for t in batch.column("text").to_pylist()]
+            words = Words(texts)
+            starts = (words.start - words.offsets[words.doc]).tolist()
+            owner, piece, parts = [], [], []
+            for doc, (text, lo, hi) in enumerate(zip(texts, words.first, words.first[1:])):
+                cuts = [*starts[lo:hi:max_length], len(text)] if hi > lo else [0, 0]
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    owner.append(doc)
+                    piece.append(k)
+                    parts.append(text[a:b])
+            yield pa.record_batch([batch.column("id").take(pa.array(owner)), pa.array(piece, pa.int32()),
+                                   pa.array(parts, pa.binary())], ["id", "piece", "text"])
+
+    return rows.transform(in_arrow, cut, f"id {rows.schema['id'].dataType.simpleString()}, piece int, text binary") \
+        .select(F.col("id").alias(id_col), "piece", F.col("text").cast("string").alias("text"))

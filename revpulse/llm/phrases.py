@@ -132,25 +132,25 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("binary").alias("text"))
-    with Scratch(docs.sparkSession, "phrases") as scratch:
-        parts = scratch.stored(single_words(texts), "occurrences-1")
+    with Scratch(docs.sparkSession) as scratch:
+        parts = stored(single_words(texts), "occurrences-1")
         counts = parts.where("gram is not null")
-        sizes = scratch.stored(counts.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("total")), "sizes")
+        sizes = stored(counts.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("total")), "sizes")
         key, levels = ["lang", "word"], []
         for length in range(1, longest + 1):
             # One shuffle both counts a phrase and tells its blocks that it is frequent.
             same = Window.partitionBy(*key)
-            found = scratch.stored(
+            found = stored(
                 counts.withColumn("row", F.monotonically_increasing_id())
                 .select("block", "gram", *key, "row", F.sum("n").over(same).alias("f"), F.min("row").over(same).alias("id"))
                 .where(F.col("f") >= min_count), f"frequent-{length}")
-            levels.append(scratch.stored(_named(found.where("row = id"), levels), f"named-{length}"))
+            levels.append(stored(_named(found.where("row = id"), levels), f"named-{length}"))
             if length < longest:
-                parts = scratch.stored(longer_phrases(parts.where("gram is null").select("block", "steps", "grams"), found),
+                parts = stored(longer_phrases(parts.where("gram is null").select("block", "steps", "grams"), found),
                                        f"occurrences-{length + 1}")
                 counts, key = parts.where("gram is not null"), ["head", "tail"]
             scratch.drop(f"occurrences-{length}", f"frequent-{length}")
-        return stored(_best(levels, sizes, covered_pct, top), "collocations")
+        return scratch.keep(_best(levels, sizes, covered_pct, top), "collocations")
 
 
 def _named(found: DataFrame, levels: list[DataFrame]) -> DataFrame:

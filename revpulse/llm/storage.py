@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextvars import ContextVar, Token
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,45 +16,49 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     It cuts the lineage, so a lost executor costs only the tasks it ran, and
     what later steps read no longer depends on how rows were split into tasks.
+    Within a ``Scratch`` block the table lasts as long as that.
     """
-    return _written(df, f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}")
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    if _current.get():
+        _current.get().tables[name] = [*_current.get().tables.get(name, []), path]
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class Scratch:
-    """Stored tables that one job needs only while it runs.
+    """Removes the tables that a job stores within its ``with`` block, at the end or by ``drop``.
 
-    Each is removed by ``drop``, and the rest at the end of the ``with`` block.
-    What the job returns must be ``stored`` outside of it.
+    What the job returns is written by ``keep`` and stays.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.folder = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-        self.tables: dict[str, str] = {}
+        self.tables: dict[str, list[str]] = {}
 
     def __enter__(self) -> Scratch:
+        self._outer = _current.set(self)
         return self
 
     def __exit__(self, *error: object) -> None:
+        _current.reset(self._outer)
         self.drop(*list(self.tables))
 
-    def stored(self, df: DataFrame, name: str) -> DataFrame:
-        """As the function of that name; ``name`` must be new within the job."""
-        if name in self.tables:
-            raise ValueError(f"{name} is stored already")
-        self.tables[name] = f"{self.folder}-{name}"
-        return _written(df, self.tables[name])
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Store what outlives the block."""
+        inside = _current.set(None if self._outer.old_value is Token.MISSING else self._outer.old_value)
+        try:
+            return stored(df, name)
+        finally:
+            _current.reset(inside)
 
     def drop(self, *names: str) -> None:
-        """Remove tables that this object wrote."""
-        for name in names:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.tables.pop(name))
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        """Remove the tables stored under these names since the block began."""
+        for path in (path for name in names for path in self.tables.pop(name)):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+_current: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
 
 def in_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
