@@ -44,7 +44,7 @@ def with_lexicon_label(reviews: DataFrame, lexicon: DataFrame, text_col: str = "
         .withColumn("sentiment", label_column(F.col("pos_terms"), F.col("neg_terms")))
 
 
-def sentiment_label(reviews: DataFrame, lexicon: DataFrame | Lexicon) -> DataFrame:
+def sentiment_label(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(review_id, pos_terms, neg_terms, sentiment) for every review."""
     return with_lexicon_label(reviews.select("review_id", "review_text"), lexicon) \
         .select("review_id", "pos_terms", "neg_terms", "sentiment")
@@ -107,6 +107,26 @@ def lexicon_hits(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     return listed.unionByName(found).groupBy("term", "polarity").agg(F.sum("n").alias("reviews"))
 
 
+def lexicon_term_impact(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per listed term, how many reviews would get another label if it were taken out, and which.
+
+    Taking out one term moves the difference between positive and negative terms by 1, so
+    only reviews where it is at most 1 can change, and all terms are judged in one pass.
+    """
+    polar = lexicon.where("polarity in ('positive', 'negative')").select("term", "polarity").distinct()
+    side = lambda name: F.size(F.filter("_found", lambda entry: entry["polarity"] == name))
+    lead = _with_terms(reviews.select("review_text"), "review_text", polar) \
+        .withColumn("lead", side("positive") - side("negative")).where("abs(lead) <= 1") \
+        .select("lead", F.explode("_found").alias("entry")).select("lead", "entry.term", "entry.polarity") \
+        .groupBy("term", "polarity", "lead").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("left", F.col("lead") - F.when(F.col("polarity") == "positive", 1).otherwise(-1)) \
+        .where("signum(left) <> signum(lead)")
+    all_terms = polar.select("term", "polarity", F.lit(0).alias("left"), F.lit(0).cast("long").alias("n"))
+    to = lambda sign: F.sum(F.when(F.signum("left") == sign, F.col("n")).otherwise(0))
+    return all_terms.unionByName(lead.select("term", "polarity", "left", "n")).groupBy("term", "polarity").agg(
+        F.sum("n").alias("changed"), to(1).alias("to_positive"), to(-1).alias("to_negative"), to(0).alias("to_neutral"))
+
+
 # ---- reference SQL (DuckDB) for the text operators above ------------------
 
 SENTIMENT_LABEL_SQL = """
@@ -169,3 +189,19 @@ FROM reviews r JOIN l ON r.review_id = l.review_id
 STREAMING_ENRICH_SQL = """
 SELECT review_id, sentiment FROM (""" + SENTIMENT_LABEL_SQL + """)
 """
+
+LEXICON_TERM_IMPACT_SQL = """
+WITH lex AS (SELECT DISTINCT term, polarity FROM sentiment_lexicon WHERE polarity IN ('positive', 'negative')),
+hits AS (SELECT r.review_id, l.* FROM reviews r JOIN lex l ON contains(coalesce(r.review_text, ''), l.term)),
+sums AS (SELECT review_id, count(*) FILTER (WHERE polarity = 'positive') AS p,
+                count(*) FILTER (WHERE polarity = 'negative') AS n FROM hits GROUP BY 1),
+cases AS (
+  SELECT term, polarity, sign(p - n) AS now,
+         sign(p - n - CASE polarity WHEN 'positive' THEN 1 ELSE -1 END) AS without
+  FROM hits JOIN sums USING (review_id))
+SELECT l.term, l.polarity, CAST(count(*) FILTER (WHERE now <> without) AS BIGINT) AS changed,
+       CAST(count(*) FILTER (WHERE now <> without AND without = 1) AS BIGINT) AS to_positive,
+       CAST(count(*) FILTER (WHERE now <> without AND without = -1) AS BIGINT) AS to_negative,
+       CAST(count(*) FILTER (WHERE now <> without AND without = 0) AS BIGINT) AS to_neutral
+FROM lex l LEFT JOIN cases c ON l.term = c.term AND l.polarity = c.polarity GROUP BY 1, 2
+"""
