@@ -111,7 +111,7 @@ def longer_phrases(relation: DataFrame, frequent: DataFrame) -> DataFrame:
                                 tail=pa.array(ids[pairs % len(ids)]), n=pa.array(n))
 
     lists = frequent.groupBy("block").agg(F.collect_list(F.struct("gram", "id")).alias("known"))
-    return relation.join(lists, "block").transform(
+    return relation.join(lists.hint("merge"), "block").transform(
         in_arrow, joined, "block long, steps array<int>, grams array<int>, gram int, head long, tail long, n long")
 
 
