@@ -37,9 +37,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _decided(spark: SparkSession, rows: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What ``decide`` finds for the rows, without the tables it needed on the way."""
+    """What ``decide`` finds for the rows, without the tables it needed on the way.
+
+    It grows with the documents, so it is joined to them by a shuffle at every size.
+    """
     with Scratch(spark) as scratch:
-        return scratch.keep(decide(rows), "decisions")
+        return scratch.keep(decide(rows), "decisions").hint("merge")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
