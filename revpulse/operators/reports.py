@@ -259,7 +259,8 @@ def digest_message(summary: DataFrame) -> DataFrame:
         F.format_string("• 누적 전체:    *%s건*", F.format_number("total", 0)),
         F.format_string("• 감성 비율: 긍정 %d / 부정 %d / 중립 %d",
                         "positive", "negative", "neutral"),
-        F.concat(F.lit("• 부정 상위 키워드: `"), F.array_join("top_neg", "`, `"), F.lit("`")),
+        F.concat(F.lit("• 부정 상위 키워드: "),
+                 F.array_join(F.transform("top_neg", lambda word: F.concat(F.lit("`"), word, F.lit("`"))), ", ")),
     )
     out = summary.withColumn("text", text)
     return out.withColumn("payload", F.to_json(F.struct("text")))
@@ -422,7 +423,7 @@ t AS (
        || '• 이번 주 신규: *' || format('{:,}', today_new) || '건*' || chr(10)
        || '• 누적 전체:    *' || format('{:,}', total) || '건*' || chr(10)
        || '• 감성 비율: 긍정 ' || positive || ' / 부정 ' || negative || ' / 중립 ' || neutral || chr(10)
-       || '• 부정 상위 키워드: `' || array_to_string(top_neg, '`, `') || '`' AS text
+       || '• 부정 상위 키워드: ' || array_to_string(list_transform(top_neg, lambda k: '`' || k || '`'), ', ') AS text
   FROM s)
 SELECT *, to_json(struct_pack(text := text)) AS payload FROM t
 """

@@ -100,7 +100,7 @@ def keyword_rows_dedup(keywords: DataFrame) -> DataFrame:
 
 def lexicon_hits(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per distinct lexicon entry, reviews whose text contains its term; 0 for unused ones."""
-    found = _with_terms(reviews.select("review_text"), "review_text", lexicon) \
+    found = _with_terms(reviews.select("review_text").where("review_text is not null"), "review_text", lexicon) \
         .select(F.explode("_found").alias("entry")) \
         .select("entry.term", "entry.polarity", F.lit(1).cast("long").alias("n"))
     listed = lexicon.select("term", "polarity", F.lit(0).cast("long").alias("n"))

@@ -12,7 +12,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse import schemas
@@ -30,12 +30,7 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def run_folder(out_dir: str, label: str) -> str:
-    """A new subfolder of ``out_dir`` for one run's outputs.
-
-    Outputs are never written over: each run gets its own folder (named by
-    UTC time, then a random suffix, so names sort by run), and a dashboard
-    reads the newest one.
-    """
+    """A new subfolder of ``out_dir`` for one run's outputs, named by UTC time so that names sort by run."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{out_dir.rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -209,8 +204,7 @@ def csv_export(df: DataFrame, path: str) -> DataFrame:
 def dashboard_export(store: TableStore, out_dir: str) -> DataFrame:
     """Write review_facts.csv and keyword_facts.csv into ``out_dir``.
 
-    ``out_dir`` must not hold these folders yet (nothing is deleted); a
-    scheduled job passes a new folder per run, see :func:`run_folder`.
+    Earlier ones are replaced and stay beside them under a dated name.
     Returns the rows written per file.
     """
     snap = store.snapshot()
@@ -229,19 +223,19 @@ def weekly_review_run(store: TableStore, pages: DataFrame, targets: DataFrame,
                       as_of=None, run_date=None) -> DataFrame:
     """Ingest, relabel, rebuild keywords, write spikes and exports, digest.
 
-    The spike table and the two CSV folders go to a new subfolder of
-    ``out_dir`` for this run.  Returns the summary of the tables after the
-    run and its payload.
+    The spike table is stored, and the two CSV folders in ``out_dir`` replace earlier
+    ones.  Returns the summary of the tables after the run and its payload.
     """
     crawl_collect(store, pages, targets, run_date)
+    return weekly_reports(store, lexicon, watch_terms, out_dir, as_of)
+
+
+def weekly_reports(store: TableStore, lexicon: DataFrame, watch_terms: DataFrame, out_dir: str, as_of=None) -> DataFrame:
+    """What the weekly run does once its posts are stored."""
     full_relabel(store, lexicon)
-    snap = store.snapshot()
-    r, k = store.read("reviews", snap), store.read("review_keywords", snap)
-    run_dir = run_folder(out_dir, "weekly")
-    spikes = reports.issue_spikes(k, r, watch_terms)
-    spikes.write.mode("errorifexists").parquet(f"{run_dir}/issue_spikes")
-    dashboard_export(store, run_dir)
-    digest = reports.digest_message(reports.run_summary(r, k, as_of))
+    issue_spike_check(store, watch_terms)
+    dashboard_export(store, out_dir)
+    digest = reports.digest_message(reports.run_summary(store.read("reviews"), store.read("review_keywords"), as_of))
     return digest.select("total", "today_new", "positive", "negative", "neutral",
                          "top_neg", "payload")
 
@@ -269,8 +263,9 @@ def report_suite(store: TableStore, watch_terms: DataFrame, out_dir: str) -> Dat
     }
     rows = []
     for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-        rows.append((name, store.spark.read.parquet(f"{out_dir}/{name}").count()))
+        written = Observation(name)
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        rows.append((name, written.get["rows"]))
     for name, df in (("review_facts.csv", reports.review_facts(r, p)),
                      ("keyword_facts.csv", reports.keyword_facts(k, r, p))):
         rows.append((name, write_csv(df, f"{out_dir}/{name}")))

@@ -53,3 +53,11 @@ def streaming_spike_monitor(spark: SparkSession, folder: str) -> DataFrame:
     root, store = _workspace(spark, "spikes")
     return stream.streaming_spike_monitor(spark, _stream_path(t.path("review_keywords")), t.reviews, t.watch_terms,
                                           store, f"{root}/checkpoint")
+
+
+def weekly_review_stream(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    root = jobs.new_workspace(spark, "weekly-stream")
+    store = jobs.store_from_folder(spark, folder, f"{root}/store")
+    return stream.weekly_review_stream(spark, _stream_path(t.path("search_pages")), store, t.search_targets,
+                                       t.sentiment_lexicon, t.watch_terms, f"{root}/exports", f"{root}/checkpoint")

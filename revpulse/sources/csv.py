@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,21 +26,36 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a new CSV folder at ``path``; return its rows.
+    """Write ``df`` as the CSV folder at ``path``, replacing earlier output; return its rows.
 
     The first header name carries a U+FEFF prefix, so every part file starts
     with the UTF-8 byte order mark.  Rows are counted while they are written.
-    An existing folder is never deleted: writing to one is an error, and
-    jobs give each run a folder of its own.
+    The new folder is complete before it takes the place of the earlier one, which is
+    kept beside it as ``<path>.until-<UTC time>``; nothing is deleted.
     """
+    path = path.rstrip("/")
     first = df.columns[0]
     out = df.withColumnRenamed(first, BOM + first)
     obs = Observation("csv_rows")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    fresh = f"{path}.new-{uuid.uuid4().hex}"
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(fresh)
+    put_in_place(df.sparkSession, fresh, path)
     return int(obs.get["rows"])
 
 
+def put_in_place(spark: SparkSession, fresh: str, path: str) -> None:
+    """Give the folder ``fresh`` the name ``path``; an earlier folder of that name gets a dated one."""
+    name = spark._jvm.org.apache.hadoop.fs.Path
+    files = name(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(name(path)):
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+        if not files.rename(name(path), name(f"{path}.until-{stamp}")):
+            raise OSError(f"cannot move the earlier {path}")
+    if not files.rename(name(fresh), name(path)):
+        raise OSError(f"cannot move {fresh} to {path}")
+
+
 # Stand-in for a quoted empty field while reading, so that an empty string
 # (written as "") and NULL (written as nothing) stay apart.
 _EMPTY_MARK = "\u0000"

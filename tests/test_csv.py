@@ -30,3 +30,13 @@ def test_round_trip(spark, scratch):
         if part.endswith(".csv"):
             with open(os.path.join(path, part), "rb") as fh:
                 assert fh.read(3) == b"\xef\xbb\xbf"
+
+
+def test_a_second_export_replaces_the_first(spark, scratch):
+    path = os.path.join(scratch, "t.csv")
+    jobs.csv_export(spark.createDataFrame([("old",), ("older",)], "s string"), path)
+    new = spark.createDataFrame([("new",)], "s string")
+    jobs.csv_export(new, path)
+    assert [r.s for r in read_csv(spark, path, new.schema).collect()] == ["new"]
+    kept, = [n for n in os.listdir(scratch) if ".until-" in n]
+    assert read_csv(spark, os.path.join(scratch, kept), new.schema).count() == 2

@@ -116,10 +116,7 @@ def test_csv_export_bom_and_round_trip(spark, scratch):
     facts = review_facts(store.read("reviews"), store.read("products"))
     back = read_csv(spark, os.path.join(out, "review_facts.csv"), facts.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, facts.collect()))
-    # an existing export folder is never written over or deleted
-    import pytest
-    with pytest.raises(Exception):
-        jobs.dashboard_export(store, out)
+    jobs.dashboard_export(store, out)  # replaces the first
     assert read_csv(spark, os.path.join(out, "review_facts.csv"), facts.schema).count() == 2
 
 
@@ -178,8 +175,18 @@ def test_weekly_run_is_idempotent(spark, scratch):
     assert first == second
     assert store.read("reviews").count() == n_reviews
     assert store.read("review_keywords").count() == n_kw
-    runs = sorted(os.listdir(out))
-    assert len(runs) == 2 and all(os.path.isdir(os.path.join(out, r, "issue_spikes")) for r in runs)
+    assert store.has("issue_spikes")
+    names = sorted(os.listdir(out))  # the first run's exports are kept under dated names
+    assert [n.split(".until-")[0] for n in names] == ["keyword_facts.csv"] * 2 + ["review_facts.csv"] * 2
+
+
+def test_digest_without_negative_keywords_has_no_backticks(spark):
+    from revpulse.operators import reports
+    row = spark.createDataFrame([(5, 1, 0, 0, 5, [])], "total long, today_new long, positive long, negative long, "
+                                                        "neutral long, top_neg array<string>")
+    assert reports.digest_message(row).first().text.endswith("• 부정 상위 키워드: ")
+    some = reports.digest_message(row.withColumn("top_neg", F.array(F.lit("가"), F.lit("나")))).first()
+    assert some.text.endswith(": `가`, `나`")
 
 
 def test_report_suite_matches_single_reports(spark, scratch):
