@@ -27,7 +27,7 @@ MARKS = np.zeros(256, bool)  # end a piece of text
 MARKS[list(b".,;:!?\n\x0b\x0c\r")] = True
 BETWEEN = MARKS.copy()
 BETWEEN[list(b" \t")] = True
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20  # hashed at once
 
 RELATION = pa.schema([("block", pa.int64()), ("steps", pa.list_(pa.int32())), ("grams", pa.list_(pa.int32()))])

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revpulse.session import checkpoint_dir, ship_package
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new Parquet table in the shared folder and read it back.
@@ -21,7 +23,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     if _current.get():
         _current.get().tables[name] = [*_current.get().tables.get(name, []), path]
-    df.write.option("compression", "zstd").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")  # once the table is written, nothing needs the shuffle files behind it
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
