@@ -29,6 +29,7 @@ BETWEEN = MARKS.copy()
 BETWEEN[list(b" \t")] = True
 BLOCK_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20  # hashed at once
+GRAM_BITS = 27  # a place is a block's number, then that of a phrase in it
 
 RELATION = pa.schema([("block", pa.int64()), ("steps", pa.list_(pa.int32())), ("grams", pa.list_(pa.int32()))])
 
@@ -51,7 +52,7 @@ def single_words(texts: DataFrame) -> DataFrame:
     schema = pa.schema([*RELATION, ("gram", pa.int32()), ("lang", pa.string()), ("word", pa.binary()), ("n", pa.int64())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        block = TaskContext.get().partitionId() << 14
         for batch in text_slices(batches, BLOCK_BYTES):
             langs = batch.column("lang").dictionary_encode()
             code, done, size, last = langs.indices.to_numpy().astype(np.uint64), 0, 0, 0
@@ -141,10 +142,12 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
             # One shuffle both counts a phrase and tells its blocks that it is frequent.
             same = Window.partitionBy(*key)
             found = stored(
-                counts.withColumn("row", F.monotonically_increasing_id())
-                .select("block", "gram", *key, "row", F.sum("n").over(same).alias("f"), F.min("row").over(same).alias("id"))
-                .where(F.col("f") >= min_count), f"frequent-{length}")
-            levels.append(stored(_named(found.where("row = id"), levels), f"named-{length}"))
+                counts.select((F.shiftleft("block", GRAM_BITS) + F.col("gram")).alias("place"), *key, "n")
+                .select("place", *key, F.sum("n").over(same).alias("f"), F.min("place").over(same).alias("id"))
+                .where(F.col("f") >= min_count)
+                .withColumn("block", F.shiftright("place", GRAM_BITS))
+                .withColumn("gram", F.col("place").bitwiseAND((1 << GRAM_BITS) - 1).cast("int")), f"frequent-{length}")
+            levels.append(stored(_named(found.where("place = id"), levels), f"named-{length}"))
             if length < longest:
                 parts = stored(longer_phrases(parts.where("gram is null").select("block", "steps", "grams"), found),
                                        f"occurrences-{length + 1}")
