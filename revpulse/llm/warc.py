@@ -209,7 +209,8 @@ def read_archives(archives: DataFrame, range_bytes: int = 32 << 20) -> DataFrame
 
     ranges = stored(archives.select("path").transform(in_arrow, sized, "path string, start long"), "ranges")
     # With their number given, adaptive execution doesn't merge the small rows into one task that reads everything.
-    return ranges.repartition(max(1, ranges.count())).transform(in_arrow, parsed, "record_id string, url string, record_type string, refers_to string, "
+    tasks = min(max(1, ranges.count()), int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return ranges.repartition(tasks).transform(in_arrow, parsed, "record_id string, url string, record_type string, refers_to string, "
                                      "payload_digest string, payload_bytes long, payload binary")
 
 

@@ -47,7 +47,7 @@ def test_archives_return_every_page(spark):
             assert (r["url"], r["payload_bytes"], r["refers_to"]) == (url, len(payload), refers)
             assert r["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
             assert r["payload"] == (None if refers else payload)
-    tasks = warc.read_archives(archives, 64).select(F.spark_partition_id()).distinct().count()
+    tasks = warc.read_archives(archives, 1000).select(F.spark_partition_id()).distinct().count()
     assert tasks > 1  # ranges are read side by side
     whole = warc.write_archives(frame, f"{folder}/whole", min_revisit_bytes=100)
     assert warc.read_archives(whole).where("record_type = 'revisit'").count() == 0
