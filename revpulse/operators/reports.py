@@ -279,8 +279,11 @@ def review_facts(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def keyword_facts(keywords: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Keyword rows with the review's label and date and product attributes."""
-    kw = keywords.select("review_id", "keyword", "frequency").dropDuplicates()
+    """Keyword rows with the review's label and date and product attributes.
+
+    Repeats drop out in the partitions that the join needs anyway: one shuffle of the keyword table.
+    """
+    kw = keywords.select("review_id", "keyword", "frequency").repartition("review_id").dropDuplicates()
     r = reviews.select("review_id", "product_id", "sentiment", "review_date")
     p = products.select("product_id", "brand", "category")
     return kw.join(r, "review_id").join(p, "product_id") \

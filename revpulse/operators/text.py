@@ -11,6 +11,10 @@ from revpulse.functions.text import (
     hangul_runs,
     regex_tokens,
 )
+from revpulse.functions.word_lists import WordList
+
+FOUND = "array<struct<term: string, polarity: string>>"
+
 
 def label_column(pos_terms: Column, neg_terms: Column) -> Column:
     return (F.when(pos_terms > neg_terms, F.lit("positive"))
@@ -19,15 +23,10 @@ def label_column(pos_terms: Column, neg_terms: Column) -> Column:
 
 
 def _with_terms(reviews: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
-    """Add _found: the lexicon's distinct (term, polarity) entries whose term stands in the text.
-
-    The whole list is attached as one value, so lists of any length share one plan.
-    """
-    listed = lexicon.select("term", "polarity").distinct() \
-        .agg(F.sort_array(F.collect_list(F.struct("term", "polarity")))).scalar()
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return reviews.withColumn("_listed", listed) \
-        .withColumn("_found", F.filter("_listed", lambda entry: F.contains(text, entry["term"]))).drop("_listed")
+    """Add _found: the lexicon's distinct (term, polarity) entries whose term stands in the text."""
+    found = WordList(lexicon.select("term", "polarity"), "term") \
+        .with_contained(reviews, F.coalesce(F.col(text_col), F.lit("")), "_found")
+    return found.withColumn("_found", F.coalesce("_found", F.array().cast(FOUND)))
 
 
 def with_lexicon_label(reviews: DataFrame, lexicon: DataFrame, text_col: str = "review_text") -> DataFrame:
@@ -62,22 +61,23 @@ def keyword_nouns(reviews: DataFrame, nouns: DataFrame) -> DataFrame:
 
     A stand-in for a morphological analyser; it need not match one.
     """
-    by_length = F.sort_array(F.collect_set(F.struct(F.length("noun").alias("n"), "noun")), asc=False)
-    listed = nouns.where(F.col("noun").isNotNull()).agg(by_length["noun"]).scalar()
-    found = F.transform(hangul_runs("review_text"),
-                        lambda run: F.get(F.filter("_listed", lambda noun: F.startswith(run, noun)), 0))
-    return reviews.select("review_id", "review_text", listed.alias("_listed")) \
-        .select("review_id", F.filter(found, lambda noun: F.length(noun) >= 2).alias("nouns"))
+    found = WordList(nouns.select("noun"), "noun") \
+        .with_longest_prefixes(reviews.select("review_id", "review_text"), hangul_runs("review_text"), "nouns")
+    return found.select("review_id", F.filter("nouns", lambda noun: F.length(noun) >= 2).alias("nouns"))
 
 
 def keyword_frequency_from_tokens(tokens: DataFrame, token_col: str = "tokens") -> DataFrame:
-    """(review_id, keyword, frequency) rows from a token-array column.
+    """(review_id, keyword, frequency) rows from a token-array column; each review is one row.
 
-    Counting is a partial aggregate inside each task, so the shuffle carries
-    one row per (review_id, keyword), the size of the output itself.
+    Each review's tokens are sorted and its runs of equal ones measured inside the row, so nothing is shuffled.
     """
-    exploded = tokens.select("review_id", F.explode(token_col).alias("keyword"))
-    return exploded.groupBy("review_id", "keyword").agg(F.count(F.lit(1)).alias("frequency"))
+    runs = tokens.select("review_id", F.sort_array(token_col).alias("sorted")).where(F.size("sorted") > 0) \
+        .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("sorted") - 1), lambda at: (at == 0) | (
+            F.get("sorted", at) != F.get("sorted", F.greatest(at - 1, F.lit(0))))))
+    counted = F.transform("starts", lambda at, k: F.struct(
+        F.get("sorted", at).alias("keyword"),
+        (F.coalesce(F.get("starts", k + 1), F.size("sorted")) - at).cast("long").alias("frequency")))
+    return runs.select("review_id", F.inline(counted))
 
 
 def keyword_frequency(reviews: DataFrame, pattern: str = DEFAULT_TOKEN_PATTERN,

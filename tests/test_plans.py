@@ -63,3 +63,17 @@ def test_keyword_dedup_adds_no_shuffle(spark, folder):
 def test_one_row_values_are_subqueries(spark, folder, query):
     p = plan(query(spark, folder))
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
+
+
+def test_counting_keywords_inside_reviews_needs_no_shuffle(spark, folder):
+    assert "Exchange" not in plan(reports.keyword_frequency(spark, folder))
+
+
+def test_keyword_facts_shuffle_the_keyword_table_once(spark, folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(reports.keyword_facts(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # keywords and reviews meet on review_id, their rows and products on product_id
+    assert p.count("Exchange hashpartitioning") == 4
