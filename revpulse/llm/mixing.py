@@ -42,7 +42,7 @@ def source_targets(totals: DataFrame, weights: Sequence[float], max_copies: int)
     # Levels rise while sources reach their limit and fall afterwards.
     top = F.max("level").over(everything)
     target = F.least(F.col("limit"), top * F.col("weight"))
-    return levels.select("source", "total", target.alias("target"))
+    return levels.select(*totals.columns, target.alias("target"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copies: int = 3,
@@ -54,19 +54,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
     often the mix takes the document and ``taken`` is copies times size.  Each
     source's taken words come as near its target as whole documents allow, and
     no document is taken more than ``max_copies`` times.  ``inclusion_weight``, a positive
-    column of ``docs``, multiplies a document's odds of being in the sampled
-    part (1 by default).  Draws depend on id and seed alone, so reruns agree;
+    column of ``docs``, sets how a document's odds of being in the sampled part compare
+    with others of its source.  By default they rise with the square root of its
+    size: longer texts give more context, and short ones still have their chance.  Null,
+    zero and negative weights count as 1.  Draws depend on id and seed alone, so reruns agree;
     rows that share an id are ranked together, then by their order in the input
     or by ``row_col``, a unique whole number that the result then has too.
     Null sources are one source.  Texts without words are taken as often as
     whole copies go round.  Other columns are ignored.
     """
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    weight = F.lit(1.0) if inclusion_weight is None else F.coalesce(inclusion_weight.cast("double"), F.lit(1.0))
+    weight = (F.sqrt(words) if inclusion_weight is None else inclusion_weight).cast("double")
     sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                               words.alias("size"), weight.alias("weight"),
+                               words.alias("size"), F.when(weight > 0, weight).otherwise(1.0).alias("odds"),
                                (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row")), "sizes")
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("total"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("total"), F.avg("odds").alias("usual"))
     copies = F.col("target") / F.col("total")
     plan = source_targets(totals, weights, max_copies) \
         .withColumn("whole", F.when(F.col("total") > 0, F.floor(copies + 1e-12)).otherwise(0)) \
@@ -76,7 +78,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
 
     # The rank of Pareto sampling, squeezed into 0..1 so that equal steps hold about as many documents.
     draw = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    odds = F.col("part") / (1 - F.col("part")) * F.col("weight")
+    odds = F.col("part") / (1 - F.col("part")) * F.col("odds") / F.col("usual")
     rank = (draw / (1 - draw)) / odds
     same = F.col("s.source").eqNullSafe(F.col("p.source"))
     ranked = sizes.alias("s").join(plan.alias("p"), same) \

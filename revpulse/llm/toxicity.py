@@ -134,7 +134,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Fit the model on at most ``texts_per_class`` whole texts of each label.
 
     They are drawn by a hash of the id, so the same rows give the same model.
-    Null labels and null texts teach nothing; without both labels every text scores the same.
+    Null labels and null texts teach nothing.  Unless both labels occur there
+    is nothing to tell apart, and every text scores 0.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")) \
         .where("id is not null")
@@ -144,6 +145,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")) \
         .where("text is not null").join(F.broadcast(sample), "id").select("id", "text", "label") \
         .toArrow().sort_by("id").to_pydict()
+    if len(set(texts["label"])) < 2:
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), -np.inf)
     return train(texts["text"], np.array(texts["label"]))
 
 

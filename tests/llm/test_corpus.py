@@ -95,6 +95,24 @@ def test_mix_comes_near_its_targets_and_repeats_itself(docs):
         assert all(0 <= r["copies"] <= 3 and r["taken"] == r["copies"] * r["size"] for r in own)
 
 
+def test_sampling_follows_the_inclusion_odds(spark):
+    """Two sources of equal documents; the second gives half of its own, those with ten times the odds first."""
+    rows = [(i, "a b c d", "st"[i % 2], 10.0 if i % 4 == 1 else 1.0) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, value double")
+    mix = mixing.mix_sources(docs, weights=(3, 1), inclusion_weight=F.col("value")).where("source = 't'").collect()
+    taken = [r["doc_id"] % 4 == 1 for r in mix if r["copies"]]
+    # With odds x times the usual ones, half of all are in when 10x / (1 + 10x) + x / (1 + x) = 1, so x = 0.316.
+    assert len(taken) == 1000 and abs(sum(taken) / 1000 - 0.76) < 0.04
+
+
+def test_longer_documents_are_sampled_more_often(spark):
+    rows = [(i, "a " * (100 if i % 4 == 1 else 4), "st"[i % 2]) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs, weights=(1, 1)).where("source = 't'")
+    long, short = (mix.where(f"size {c} 50").agg(F.avg("copies")).first()[0] for c in "><")
+    assert long > 1.5 * short > 0
+
+
 def test_language_of_held_out_texts(docs):
     model = language.learn_languages(docs.where("doc_id % 2 = 0"))
     rows = language.identify_languages(docs, model).join(docs.select("doc_id", "lang").distinct(), "doc_id").collect()
@@ -117,6 +135,27 @@ def test_misspelt_insults_are_found():
     assert scores[0] < 0.3 < scores[1] and list(scores[2:]) == [0, 0]
 
 
+def test_toxicity_of_held_out_documents(spark):
+    """Made-up texts; half of them hold the invented insult "grobnak" in one of three spellings."""
+    draw = random.Random(4)
+    words = ["".join(draw.choices(["ka", "lo", "mi", "tu", "se"], k=3)) for _ in range(200)]
+    rows = [(i, " ".join(draw.choices(words, k=40) + [draw.choice(["grobnak", "grobnaks", "Grobnak!"])] * (i % 2)))
+            for i in range(600)]
+    rows += [rows[1], rows[2], (None, rows[3][1]), (None, None), (900, ""), (901, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("x"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)] + [(None, 1), (901, 1), (5, None)],
+                                   "doc_id long, toxic int")
+    scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()
+    assert len(scores) == len(rows)
+    right = [(r["score"] >= 0.3) == r["doc_id"] % 2 for r in scores if r["doc_id"] and 400 <= r["doc_id"] < 600]
+    assert sum(right) >= 0.95 * len(right)
+    assert all(r["score"] == 0 for r in scores if r["doc_id"] in (900, 901))
+    for some in (labels.limit(0), labels.where("toxic = 0")):
+        unknown = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, some))
+        assert unknown.agg(F.max("score")).first()[0] == 0
+    assert toxicity.score_toxicity(docs.limit(0), toxicity.learn_toxicity(docs.limit(0), labels)).count() == 0
+
+
 def test_probabilities_sum_to_one_and_noise_is_dropped(spark, docs):
     table = np.exp(quality.log_probabilities(quality.count_grams(docs))).reshape(-1, quality.SYMBOLS).sum(axis=1)
     assert np.allclose(table, 1, atol=1e-3)
