@@ -24,6 +24,7 @@ AMP_PATTERN = r"&amp;?"
 # Python's str.strip() removes.
 _WS = r"[\s\x{1c}-\x{1f}]"
 TRIM_PATTERN = rf"(?U)\A{_WS}+|{_WS}+\z"
+UNICODE_SPACES = rf"(?U){_WS}+"  # what separates words
 
 HANGUL_SYLLABLE = "[가-힣]"
 # Hangul chunks of two to five syllables, matched greedily left to right.

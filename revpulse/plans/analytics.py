@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revpulse.operators import analytics as ops
+from revpulse.operators import aspects
+from revpulse.operators import review_search as search
 from revpulse.sources.tables import read_tables
 
 
@@ -123,3 +125,14 @@ def sampled_review_audit(spark: SparkSession, folder: str, k: int = 100, seed: i
 def review_script_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return ops.review_script_mix(t.reviews, t.products)
+
+
+def aspect_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return aspects.aspect_sentiment(t.reviews, t.products, t.noun_dict, t.sentiment_lexicon)
+
+
+def review_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten reviews to read first for each search category with each watched term."""
+    t = read_tables(spark, folder)
+    return search.review_search(t.reviews, search.category_phrases(t.search_targets, t.watch_terms))

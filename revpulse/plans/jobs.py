@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revpulse import schemas
 from revpulse.functions.numeric import round_ratio_half_up
-from revpulse.operators import ingest, reports, text
+from revpulse.operators import ingest, reports, text, upkeep
 from revpulse.session import checkpoint_dir, ensure_checkpointing
 from revpulse.sources.csv import write_csv
 from revpulse.sources.store import TableStore
@@ -193,8 +193,57 @@ def keyword_rows_dedup(store: TableStore) -> DataFrame:
     return store.read("review_keywords")
 
 
+# ---- repairs --------------------------------------------------------------
+
+def review_backfill(store: TableStore, pages: DataFrame) -> DataFrame:
+    """Fill missing dates and texts of stored reviews from landed pages; return the changed reviews.
+
+    Only segments with incomplete reviews are read in full and written again.
+    """
+    ensure_checkpointing(store.spark)
+    touched = store.segments_matching("reviews", upkeep.incomplete())
+    part = store.read("reviews", {"reviews": touched})
+    seen = upkeep.sighted_values(pages, part.where(upkeep.incomplete())).checkpoint()
+    filled = upkeep.fill_reviews(part, seen)
+    changed = filled.where("changed").drop("changed").checkpoint()
+    if not changed.isEmpty():
+        store.commit(rewrite={"reviews": (touched, filled.drop("changed"))})
+    return changed
+
+
+def product_cleanup(store: TableStore) -> DataFrame:
+    """Give brands and categories one spelling each; return the products.
+
+    What was replaced is stored as the table ``replaced_spellings``.
+    """
+    products = store.read("products")
+    store.commit(replace={"products": upkeep.clean_products(products),
+                          "replaced_spellings": upkeep.replaced_spellings(products)})
+    return store.read("products")
+
+
 # ---- export ---------------------------------------------------------------
 
+EXPORTED = "exported_review_facts"
+
+
+def dashboard_change_export(store: TableStore, out_dir: str) -> DataFrame:
+    """Write the review rows that changed since the last call to a new CSV folder in ``out_dir``; return them.
+
+    The exported state is remembered after the folder is complete, so the next
+    run makes up for one that failed.  The first run exports every row.
+    """
+    ensure_checkpointing(store.spark)
+    snap = store.snapshot()
+    facts = reports.review_facts(store.read("reviews", snap), store.read("products", snap))
+    last = store.read(EXPORTED, snap) if snap.get(EXPORTED) else facts.limit(0)
+    changes = upkeep.changed_rows(last, facts, "review_id").checkpoint()
+    write_csv(changes, f"{run_folder(out_dir, 'changes')}/review_facts.csv")
+    store.commit(replace={EXPORTED: facts})
+    return changes
+
+
+
 def csv_export(df: DataFrame, path: str) -> DataFrame:
     """Write any table as a dashboard CSV folder; one row with ``rows``."""
     rows = write_csv(df, path)

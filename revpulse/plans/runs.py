@@ -90,3 +90,22 @@ def report_suite(spark: SparkSession, folder: str, out_dir: str | None = None) -
 
 def rating_trend_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rating_trend_incremental(jobs.store_from_folder(spark, folder))
+
+
+def review_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.review_backfill(jobs.store_from_folder(spark, folder), read_tables(spark, folder).search_pages)
+
+
+def product_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.product_cleanup(jobs.store_from_folder(spark, folder))
+
+
+def dashboard_change_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """What a dashboard that has the stored reviews needs after collecting and labelling the landed pages."""
+    t = read_tables(spark, folder)
+    store = jobs.store_from_folder(spark, folder)
+    out = out_dir or jobs.new_workspace(spark, "changes")
+    jobs.dashboard_change_export(store, out)
+    jobs.crawl_collect(store, t.search_pages, t.search_targets)
+    jobs.full_relabel(store, t.sentiment_lexicon)
+    return jobs.dashboard_change_export(store, out)
