@@ -48,7 +48,7 @@ def review_search(reviews: DataFrame, phrases: DataFrame, top: int = 10) -> Data
         .where(F.forall("terms", lambda term: F.map_contains_key("times", term["word"]))) \
         .withColumn("mean", size.select("mean").scalar())
     damping = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.col("mean"))
-    part = lambda term: term["rarity"] * F.get("times", term["word"]) * (SATURATION + 1) / (F.get("times", term["word"]) + damping)
+    part = lambda term: term["rarity"] * F.col("times")[term["word"]] * (SATURATION + 1) / (F.col("times")[term["word"]] + damping)
     scored = pairs.select("phrase", "review_id", F.aggregate("terms", F.lit(0.0), lambda total, t: total + part(t)).alias("score"))
     best = Window.partitionBy("phrase").orderBy(F.desc("score"), "review_id")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top) \

@@ -97,7 +97,7 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 REVIEW_BACKFILL_SQL = """
 WITH pages AS (SELECT DISTINCT ON (run_at, target_rank, page_start) * FROM search_pages),
 items AS (
-  SELECT run_at, target_rank, page_start, generate_subscripts(items, 1) AS pos, unnest(items) AS item FROM pages),
+  SELECT run_at, target_rank, page_start, generate_subscripts(items, 1) - 1 AS pos, unnest(items) AS item FROM pages),
 stripped AS (
   SELECT * EXCLUDE item, item.link AS link, item.postdate AS postdate, list_transform([item.title, item.description], lambda x:
     regexp_replace(replace(replace(replace(replace(replace(regexp_replace(coalesce(x, ''), '</?[A-Za-z][^>]*>', '', 'g'),
@@ -108,15 +108,15 @@ seen AS (
          nullif(regexp_replace(parts[1] || ' ' || parts[2],
            '^[\\s\\v\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+|[\\s\\v\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+$', '', 'g'), '') AS txt
   FROM stripped WHERE link <> ''),
-first AS (
-  SELECT review_id, first(d ORDER BY run_at, target_rank, page_start, pos) FILTER (d IS NOT NULL) AS d,
-         first(txt ORDER BY run_at, target_rank, page_start, pos) FILTER (txt IS NOT NULL) AS txt
+best AS (
+  SELECT review_id, first(d ORDER BY run_at, target_rank, page_start, pos) FILTER (WHERE d IS NOT NULL) AS d,
+         first(txt ORDER BY run_at, target_rank, page_start, pos) FILTER (WHERE txt IS NOT NULL) AS txt
   FROM seen GROUP BY 1),
-both AS (
+filled AS (
   SELECT r.*, f.d, f.txt, r.review_date IS NULL AND f.d IS NOT NULL AS new_date,
          regexp_full_match(coalesce(r.review_text, ''), '[\\s\\v\\p{Z}\\x{85}\\x{1c}-\\x{1f}]*') AND f.txt IS NOT NULL AS new_text
-  FROM reviews r JOIN first f USING (review_id))
+  FROM reviews r JOIN best f USING (review_id))
 SELECT review_id, product_id, star_rating, CASE WHEN new_text THEN txt ELSE review_text END AS review_text,
        CASE WHEN NOT new_text THEN sentiment END AS sentiment, coalesce(review_date, d) AS review_date, helpful_cnt, collected_at
-FROM both WHERE new_date OR new_text
+FROM filled WHERE new_date OR new_text
 """
