@@ -5,8 +5,8 @@ from the three before it.  Characters are folded into a small alphabet, so the
 number of different n-grams has a fixed bound (``SYMBOLS ** ORDER``) however
 much text is counted, and the finished model may be sent to every task.
 
-For the choice of words, a second model predicts each word from the one before
-it.  It grows with the text it is counted from, so it stays a table, and the
+For the choice of words, a second model of the same kind predicts each word from the
+one before it.  It grows with the text it is counted from, so it stays a table, and the
 n-grams of each document are joined to it.
 """
 
@@ -16,15 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revpulse.llm.storage import in_arrow, stored
-from revpulse.llm.words import WHITE, Words, text_slices, window_hashes
+from revpulse.llm.words import WHITE, Words, mix, text_slices
 
 ORDER = 4
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among word hashes
-DISCOUNT = 0.75
+PAIR = np.uint64(0x9FB21C651E98DF25)  # tells the first word of a pair from the second
 
 
 def _alphabet() -> np.ndarray:
@@ -79,6 +79,21 @@ def count_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .transform(in_arrow, counted, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
+def _discount(table: DataFrame) -> Column:
+    """What modified Kneser-Ney smoothing takes off a count of one, of two and of three or more.
+
+    Estimated from how many rows of ``table`` have a ``count`` of one to four;
+    a half of the count where these are missing.
+    """
+    ones, twos, threes, fours = table.agg(*[F.count_if(F.col("count") == k) for k in range(1, 5)]).first()
+    share = ones / (ones + 2 * twos) if ones and twos else 0.5
+    cut = [1 - 2 * share * twos / ones if ones and twos else 0.5,
+           2 - 3 * share * threes / twos if twos and threes else 1.0,
+           3 - 4 * share * fours / threes if threes and fours else 1.5]
+    cut = [min(max(x, 0.05), k + 0.95) for k, x in enumerate(cut)]
+    return F.when(F.col("count") == 1, cut[0]).when(F.col("count") == 2, cut[1]).otherwise(cut[2])
+
+
 def log_probabilities(grams: DataFrame) -> np.ndarray:
     """Natural log of the interpolated modified Kneser-Ney probability of every possible gram.
 
@@ -92,16 +107,8 @@ def log_probabilities(grams: DataFrame) -> np.ndarray:
                       .agg(F.count(F.lit(1)).alias("count")))
     known = np.full(SYMBOLS, 1 / SYMBOLS)  # before any order: all symbols alike
     for order, table in enumerate(reversed(tables), 1):
-        ones, twos, threes, fours = table.agg(
-            *[F.sum((F.col("count") == k).cast("long")) for k in range(1, 5)]).first()
-        share = ones / (ones + 2 * twos) if ones and twos else 0.5
-        cut = [1 - 2 * share * twos / ones if ones and twos else 0.5,
-               2 - 3 * share * threes / twos if twos and threes else 1.0,
-               3 - 4 * share * fours / threes if threes and fours else 1.5]
-        cut = [min(max(x, 0.05), k + 0.95) for k, x in enumerate(cut)]
-        discount = F.when(F.col("count") == 1, cut[0]).when(F.col("count") == 2, cut[1]).otherwise(cut[2])
         shards = table.select("gram", "count", F.floor(F.col("gram") / SYMBOLS).alias("context"),
-                              discount.alias("discount"))
+                              _discount(table).alias("discount"))
         totals = shards.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("held"))
         joined = shards.join(totals, "context").select(
             "gram", "context", ((F.col("count") - F.col("discount")) / F.col("total")).alias("share"),
@@ -119,7 +126,7 @@ def log_probabilities(grams: DataFrame) -> np.ndarray:
 def word_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(text, gram, before, word, n): how often each text has each word and pair of words, all as hashes.
 
-    ``before`` is null for single words.  The end of a text counts as a word.
+    ``before`` is null for single words.  The end of a text counts as a word, which also stands before its first one.
     Equal texts have the same hash; texts without words have no rows.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,14 +138,16 @@ def word_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
             ends = words.first[full + 1]
             hashes = np.insert(words.hashes(), ends, END)
             owner = np.insert(words.doc, ends, full)
-            inside = owner[1:] == owner[:-1]
-            grams = np.concatenate([hashes, window_hashes(hashes, 2)[inside]])
-            owners = np.concatenate([owner, owner[1:][inside]])
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            previous = np.arange(len(owner)) - 1
+            previous[first] = np.append(first[1:], len(owner)) - 1
+            grams = np.concatenate([hashes, mix(hashes[previous] * PAIR + hashes)])
+            owners = np.concatenate([owner, owner])
             order = np.lexsort((grams, owners))
             new = np.append(True, (np.diff(grams[order]) != 0) | (np.diff(owners[order]) != 0))
             first, n = order[new], np.diff(np.append(np.flatnonzero(new), len(order)))
-            before = np.concatenate([hashes, hashes[:-1][inside]])[first]
-            word = np.concatenate([hashes, hashes[1:][inside]])[first]
+            before = np.concatenate([hashes, hashes[previous]])[first]
+            word = np.concatenate([hashes, hashes])[first]
             keys = batch.column("key").to_numpy()[owners[first]]
             yield pa.record_batch([pa.array(keys), pa.array(grams[first].view(np.int64)),
                                    pa.array(before.view(np.int64), mask=first < len(hashes)),
@@ -152,29 +161,29 @@ def word_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def word_weights(grams: DataFrame) -> tuple[DataFrame, float]:
     """(gram, count, weight) of every counted word and pair, and the weight of a word never counted.
 
-    Absolute discounting: a pair has its discounted share of the pairs that
-    start alike, and what that leaves is dealt out by the words' own shares.
-    Weights are such that a text's log probability is the sum over its
-    words and pairs, where a pair never counted adds nothing: a word's weight
-    holds its own log share and the log of what it leaves to pairs never counted.
+    Interpolated modified Kneser-Ney smoothing: a pair has its discounted share of
+    the pairs that start alike, and what that leaves is dealt out by how many
+    different words each word follows.  Weights are such that a text's log
+    probability is the sum over its words and pairs, where a pair never counted adds
+    nothing: a word's weight holds the log of its own share and of what it leaves to
+    pairs never counted.
     """
     counts = stored(grams.groupBy("gram", "before", "word").agg(F.sum("n").alias("count")), "word-grams")
-    words = counts.where("before is null")
-    total, different = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    words, pairs = counts.where("before is null"), counts.where("before is not null")
+    follows = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("count")), "words-before")
+    follows = follows.withColumn("discount", _discount(follows))
+    total, held, different = follows.agg(F.sum("count"), F.sum("discount"), F.count(F.lit(1))).first()
     if not total:
         return counts.select("gram", "count", F.lit(0.0).alias("weight")), 0.0
-    pairs = counts.where("before is not null")
-    heads = pairs.groupBy("before").agg(F.sum("count").alias("starts"),
-                                        (DISCOUNT * F.count(F.lit(1)) / F.sum("count")).alias("rest"))
-    share = (F.col("count") - DISCOUNT) / total
-    unknown = float(np.log(DISCOUNT * different / total / (different + 1)))
-    own = share + DISCOUNT * different / total / (different + 1)
-    singles = words.join(heads.withColumnRenamed("before", "word"), "word", "left").select(
-        "gram", "count", (F.log(own) + F.coalesce(F.log("rest"), F.lit(0.0))).alias("weight"))
-    known = words.select("word", own.alias("own"))
+    new = held / total / (different + 1)  # the share of a word never counted
+    known = follows.select("word", ((F.col("count") - F.col("discount")) / total + new).alias("own"))
+    pairs = pairs.withColumn("discount", _discount(pairs))
+    heads = pairs.groupBy("before").agg(F.sum("count").alias("starts"), (F.sum("discount") / F.sum("count")).alias("rest"))
+    singles = words.join(known, "word").join(heads.withColumnRenamed("before", "word"), "word") \
+        .select("gram", "count", (F.log("own") + F.log("rest")).alias("weight"))
     joined = pairs.join(heads, "before").join(known, "word").select("gram", "count", F.log1p(
-        (F.col("count") - DISCOUNT) / F.col("starts") / (F.col("rest") * F.col("own"))).alias("weight"))
-    return singles.unionByName(joined), unknown
+        (F.col("count") - F.col("discount")) / F.col("starts") / (F.col("rest") * F.col("own"))).alias("weight"))
+    return singles.unionByName(joined), float(np.log(new))
 
 
 def word_perplexities(grams: DataFrame, weights: DataFrame, unknown: float) -> DataFrame:

@@ -166,30 +166,38 @@ def test_probabilities_sum_to_one_and_noise_is_dropped(spark, docs):
 
 
 def test_word_perplexity_equals_the_plain_formula(spark):
-    """Made-up texts; "$" is the end of a text and "?" any word never counted."""
-    texts = ["a b a c", "b a b", "c", " ", None]
+    """Made-up texts; "$" is the end of a text, also before its first word, and "?" any word never counted."""
+    texts = ["a b a c", "b a b", "c", "a b d a b", "d d a b", " ", None]
     frame = lambda rows: quality.word_grams(spark.createDataFrame([(t,) for t in rows], "text string"))
     weights, unknown = quality.word_weights(frame(texts))
-    split = [t.split() + ["$"] for t in texts if t and t.split()]
-    words = Counter(w for t in split for w in t)
+    split = [["$", *t.split(), "$"] for t in texts if t and t.split()]
     pairs = Counter(p for t in split for p in zip(t, t[1:]))
-    total, off = sum(words.values()), quality.DISCOUNT
+    follows = Counter(w for _, w in pairs)
+
+    def discounts(counts):
+        """For counts of one, two, and three or more."""
+        n = Counter(counts.values())
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5
+        cut = [k - (k + 1) * y * n[k + 1] / n[k] if n[k] and n[k + 1] else k / 2 for k in (1, 2, 3)]
+        return lambda c: 0 if not c else min(max(cut[min(c, 3) - 1], 0.05), min(c, 3) - 0.05)
+
+    off_pair, off_word = discounts(pairs), discounts(follows)
 
     def single(w):
-        return max(words[w] - off, 0) / total + off * len(words) / total / (len(words) + 1)
+        left = sum(map(off_word, follows.values()))
+        return (follows[w] - off_word(follows[w]) + left / (len(follows) + 1)) / len(pairs)
 
     def after(h, w):
-        own = {p: n for p, n in pairs.items() if p[0] == h}
-        starts = sum(own.values())
-        return (max(pairs[h, w] - off, 0) + off * len(own) * single(w)) / starts if starts else single(w)
+        own = [n for p, n in pairs.items() if p[0] == h]
+        n = pairs[h, w]
+        return (n - off_pair(n) + sum(map(off_pair, own)) * single(w)) / sum(own) if own else single(w)
 
-    for h in [*words, "?"]:
-        assert sum(after(h, w) for w in [*words, "?"]) == pytest.approx(1)
+    for h in [*follows, "?"]:
+        assert sum(after(h, w) for w in [*follows, "?"]) == pytest.approx(1)
     for text in ["a b a c", "a a a x b", "x y", "c"]:
-        t = text.split() + ["$"]
-        logs = [np.log(single(t[0])), *(np.log(after(h, w)) for h, w in zip(t, t[1:]))]
+        t = ["$", *text.split(), "$"]
         got = quality.word_perplexities(frame([text]), weights, unknown).first()["words"]
-        assert got == pytest.approx(np.exp(-np.mean(logs)))
+        assert got == pytest.approx(np.exp(-np.mean([np.log(after(h, w)) for h, w in zip(t, t[1:])])))
 
 
 def test_ordinary_letters_in_unknown_words_are_dropped(spark):
