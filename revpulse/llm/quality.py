@@ -232,7 +232,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     the ``quantile`` of its trusted documents' perplexities, so clean text stays.
     A document above either goes.  So does one without words (null perplexity).  A
     language without trusted documents has no threshold and its documents stay;
-    null is a language of its own.  Repeated rows are judged one by one.
+    null is a language of its own.  Repeated rows are judged one by one.  A table without rows gives none.
     """
     # Always joined by a shuffle: the ids grow with the documents, so small inputs run as large ones do.
     ids = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct().hint("merge")

@@ -220,3 +220,11 @@ def test_empty_tables(spark):
     assert os.path.isdir(folder := tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages, folder)).count() == 0
+
+
+def test_quality_without_trusted_text_keeps_all_texts_with_words(spark):
+    rows = [(1, "a b c", "aa"), (1, "a b c", "aa"), (None, "d e", None), (2, " ", "aa"), (3, None, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = quality.judge_quality(docs, docs.limit(0)).collect()
+    assert sorted((r["doc_id"] or 0, r["kept"]) for r in found) == [(0, True), (1, True), (1, True), (2, False), (3, False)]
+    assert quality.judge_quality(docs.limit(0), docs.limit(0)).count() == 0
