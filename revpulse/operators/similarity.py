@@ -1,20 +1,27 @@
 """Set similarity between reviews, connected components and keyword ranks.
 
-Jaccard pairs use prefix filtering, which is exact: with every set's tokens
-ordered rare-first, two sets with Jaccard >= t must share one of the first
-|s| - ceil(t * |s|) + 1 tokens of each.  Candidates are the pairs sharing a
-prefix token (an equi-join), pruned by the length bound and then verified
-exactly.  Reviews with identical token sets are collapsed into one set node
-first, so a heavily reposted text costs one node, not a quadratic bucket.
+Jaccard pairs are found exactly.  Let every set's tokens be in one common order.
+If sets of n and m tokens share at least o tokens, the first two that they share
+lie among the first n - o + 2 tokens of one and the first m - o + 2 of the other.
+So each set is filed under every pair of its first few tokens, and sets that meet
+under a pair are compared.  The order puts rare tokens first, which keeps those
+meetings few.  Reviews with identical token sets are collapsed into one set
+first, so a heavily reposted text is filed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revpulse.functions.text import regex_tokens
-from revpulse.session import ensure_checkpointing
+from revpulse.session import ensure_checkpointing, stored_table
+
+ROUNDS = 4  # meetings are looked for in so many parts, each of which takes that share of the disk
+SLOTS = 1 << 16  # token counts are kept by hash, so the table of counts never grows
+EPSILON = 1e-9  # keeps float error from rounding an exact integer bound up
 
 
 def token_sets(reviews: DataFrame, min_tokens: int = 5) -> DataFrame:
@@ -27,49 +34,81 @@ def token_sets(reviews: DataFrame, min_tokens: int = 5) -> DataFrame:
 def _set_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Collapse identical token sets: (set_id, tokens) and (review_id, set_id).
 
-    Both are checkpointed: later steps read them several times, and text
+    Both are stored: later steps read them several times, and text
     tokenization should run once.
     """
-    ensure_checkpointing(sets.sparkSession)
-    keyed = sets.withColumn("set_id", F.sha2(F.array_join("tokens", "\u0001"), 256)).checkpoint()
-    nodes = keyed.groupBy("set_id").agg(F.first("tokens").alias("tokens")).checkpoint()
-    members = keyed.select("review_id", "set_id")
-    return nodes, members
+    digest = F.unhex(F.md5(F.array_join("tokens", "\u0001")))
+    keyed = stored_table(sets.withColumn("set_id", digest), "token-sets")
+    nodes = stored_table(keyed.groupBy("set_id").agg(F.first(F.array_join("tokens", " ")).alias("tokens"))
+                         .select("set_id", F.split("tokens", " ").alias("tokens")), "distinct-sets")
+    return nodes, keyed.select("review_id", "set_id")
+
+
+def _slot(token: Column) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(SLOTS)).cast("int")
+
+
+def _rare_first(nodes: DataFrame) -> DataFrame:
+    """(node, n, sketch, ordered): a set's number, size, 64 parity bits and token hashes, rare ones first.
+
+    Any order common to all sets gives the same pairs.  Bit i of the sketch tells whether an odd
+    number of tokens fall on it, so two sets differ in at least as many tokens as their sketches do in bits.
+    """
+    slots = nodes.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"), F.lit(0).alias("one"))
+    counts = nodes.select(F.explode("tokens").alias("token")).select(_slot(F.col("token")).alias("slot"), F.lit(1).alias("one")) \
+        .unionByName(slots).groupBy("slot").agg(F.sum("one").alias("n")) \
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "n")))["n"].alias("counts")).scalar()
+    ordered = F.array_sort(F.transform("tokens", lambda t: F.struct(
+        F.get("_counts", _slot(t)).alias("df"), F.xxhash64(t).alias("token"))))["token"]
+    bit = lambda token: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(token, F.lit(64)).cast("int"))
+    return nodes.withColumn("_counts", counts).select(
+        F.xxhash64("set_id").alias("node"), F.size("tokens").alias("n"), ordered.alias("ordered")) \
+        .withColumn("sketch", F.aggregate("ordered", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t))))
+
+
+def _filed(sets: DataFrame, spare: Column, part: int, side: str) -> DataFrame:
+    """One row per set and pair of its first ``spare`` + 2 tokens, for one of the ``ROUNDS`` parts of all pairs.
+
+    A last token that all sets have in common stands for the second shared
+    token of sets that share only one.
+    """
+    first = F.slice(F.concat("ordered", F.array(F.lit(0).cast("long"))), F.lit(1), spare + 2)
+    pairs = F.flatten(F.transform("first", lambda x, i: F.transform(
+        F.slice("first", i + 2, F.size("first")), lambda y: F.xxhash64(x, y))))
+    return sets.withColumn("first", first).select(
+        F.explode(F.filter(pairs, lambda pair: F.pmod(pair, F.lit(ROUNDS)) == part)).alias("pair"), *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "sketch")])
+
+
+def _candidate_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
+    """(node_a, node_b): all pairs of sets with Jaccard >= threshold, and few others."""
+    share = lambda size: F.ceil(F.lit(threshold / (1.0 + threshold)) * size - EPSILON).cast("int")
+    least = lambda size: F.ceil(F.lit(threshold) * size - EPSILON).cast("int")
+    sets = stored_table(_rare_first(nodes), "ordered-sets")
+    both = F.col("n_a") + F.col("n_b")
+    found = []
+    for part in range(ROUNDS):
+        # "a" is the smaller set of a pair; it lacks fewer tokens, so it is filed under fewer pairs.
+        a = _filed(sets, F.col("n") - share(2 * F.col("n")), part, "a")
+        b = _filed(sets, F.col("n") - least(F.col("n")), part, "b")
+        # Filing multiplies the rows, which the planner's size estimate misses: never broadcast them.
+        found.append(stored_table(a.join(b.hint("merge"), "pair").where(
+            ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("node_a") < F.col("node_b"))))
+            & (F.col("n_a") >= least(F.col("n_b")))
+            & (F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= both - 2 * share(both)))
+            .select("node_a", "node_b").distinct(), "candidate-pairs"))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def _similar_set_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     """(set_a, set_b, jaccard) for distinct set nodes with Jaccard >= threshold."""
-    tok = nodes.select("set_id", F.explode("tokens").alias("token"))
-    df = tok.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tok.join(df, "token")
-    n = F.size("tokens")
-    prefix_len = n - F.ceil(F.lit(threshold) * n).cast("int") + 1
-    ordered = ranked.groupBy("set_id").agg(
-        F.array_sort(F.collect_list(F.struct("df", "token"))).alias("_o"))
-    prefixes = ordered.join(nodes, "set_id").select(
-        "set_id", F.size("tokens").alias("n"),
-        F.posexplode(F.slice(F.transform("_o", lambda s: s["token"]), 1, prefix_len)).alias("pos", "token"))
-    a = prefixes.select(F.col("set_id").alias("set_a"), F.col("n").alias("na"),
-                        F.col("pos").alias("pa"), "token")
-    b = prefixes.select(F.col("set_id").alias("set_b"), F.col("n").alias("nb"),
-                        F.col("pos").alias("pb"), "token")
-    # Overlap needed for Jaccard >= t; the epsilon keeps float error from
-    # rounding an exact integer bound up.
-    need = F.ceil(F.lit(threshold / (1.0 + threshold)) * (F.col("na") + F.col("nb")) - F.lit(1e-9))
-    # Positional filter: a row's token, if it is the pair's first shared one,
-    # bounds the overlap by what is left after it in both sets.  The first
-    # shared token of a qualifying pair always passes, so no pair is lost.
-    cand = a.join(b, "token").where(
-        (F.col("set_a") < F.col("set_b"))
-        & (F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb"))
-        & (F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= need))
-    cand = cand.select("set_a", "set_b").distinct()
-    ta = nodes.select(F.col("set_id").alias("set_a"), F.col("tokens").alias("ta"))
-    tb = nodes.select(F.col("set_id").alias("set_b"), F.col("tokens").alias("tb"))
-    scored = cand.join(ta, "set_a").join(tb, "set_b").select(
+    # Stored tables have a known size, so few candidates or pairs are broadcast to the joins that follow.
+    cand = stored_table(_candidate_pairs(nodes, threshold), "candidate-pairs")
+    side = lambda s: nodes.select(F.xxhash64("set_id").alias(f"node_{s}"), F.col("set_id").alias(f"set_{s}"),
+                                  F.col("tokens").alias(f"t{s}")).join(cand.select(f"node_{s}"), f"node_{s}", "left_semi")
+    scored = cand.join(side("a"), "node_a").join(side("b"), "node_b").select(
         "set_a", "set_b",
         (F.size(F.array_intersect("ta", "tb")) / F.size(F.array_union("ta", "tb"))).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= threshold)
+    return stored_table(scored.where(F.col("jaccard") >= threshold), "similar-sets")
 
 
 def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, min_tokens: int = 5) -> DataFrame:

@@ -1,8 +1,10 @@
 """Set similarity, components and PageRank against brute force."""
 
 import itertools
+import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from revpulse.operators import similarity
@@ -38,6 +40,38 @@ def test_near_duplicates_exact(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def _made_up_sets(n, seed=3):
+    """Token sets made up for the test: common and rare words, copies and copies with a few words changed."""
+    draw = random.Random(seed)
+    words = [a + b for a in "가나다라마바사아자차" for b in "카타파하거너더러머버"]
+    sets = []
+    while len(sets) < n:
+        new = {words[int(len(words) * draw.random() ** 3)] for _ in range(draw.randrange(1, 30))}
+        sets += [new, set(new), new ^ set(draw.sample(words, 1)), new ^ set(draw.sample(words, 3))]
+    return {f"r{i:04d}": s for i, s in enumerate(sets) if s}
+
+
+@pytest.mark.parametrize("threshold, min_tokens", [(0.8, 5), (0.9, 5), (0.5, 1), (1.0, 1)])
+def test_pairs_of_many_sizes_match_brute_force(spark, threshold, min_tokens):
+    sets = _made_up_sets(240)
+    frame = spark.createDataFrame([(k, " ".join(sorted(v))) for k, v in sets.items()], "review_id string, review_text string")
+    got = sorted((x.review_a, x.review_b, round(x.jaccard, 9))
+                 for x in similarity.near_duplicate_pairs(frame, threshold, min_tokens).collect())
+    want = [(a, b, round(len(sets[a] & sets[b]) / len(sets[a] | sets[b]), 9))
+            for a, b in itertools.combinations(sorted(sets), 2)
+            if min(len(sets[a]), len(sets[b])) >= min_tokens and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    assert want and got == want
+
+
+def test_common_words_bring_few_pairs_to_compare(spark):
+    """Texts made up for the test from few words, so that any two share some, but none are alike."""
+    draw = random.Random(4)
+    words = [a + b for a in "가나다라마바사아자차" for b in "카타파하거너더러머버"]
+    texts = [(f"r{i}", " ".join(draw.sample(words, 18))) for i in range(2000)]
+    nodes, _ = similarity._set_nodes(similarity.token_sets(spark.createDataFrame(texts, "review_id string, review_text string")))
+    assert similarity._candidate_pairs(nodes, 0.8).count() < 20
+
+
 def test_clusters(spark):
     r = spark.createDataFrame(list(TEXTS.items()), "review_id string, review_text string")
     got = {x.review_id: (x.cluster_id, x.size) for x in similarity.syndicated_clusters(r, 0.85).collect()}
