@@ -134,21 +134,19 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_iter: int = 200)
     neighbours and itself, then jumps each label to its own label (pointer
     jumping), which halves the distance to the minimum; long chains of
     similar posts converge in a logarithmic number of rounds.  Each round's
-    labels are checkpointed so lineage stays short.
+    labels are stored so lineage stays short.
     """
-    spark = ids.sparkSession
-    ensure_checkpointing(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
+    both = stored_table(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), "links")
+    labels = stored_table(ids.select("id", F.col("id").alias("label")), "labels")
     for _ in range(max_iter):
         incoming = both.join(labels.withColumnRenamed("id", "src"), "src") \
             .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl"))
         step = labels.join(incoming, "id", "left") \
             .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
         hop = step.select(F.col("id").alias("label"), F.col("label").alias("l2"))
-        new = step.join(hop, "label", "left") \
-            .select("id", F.least("label", F.coalesce("l2", "label")).alias("label")).checkpoint()
+        new = stored_table(step.join(hop, "label", "left")
+                           .select("id", F.least("label", F.coalesce("l2", "label")).alias("label")), "labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "id") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
@@ -162,14 +160,14 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_iter: int = 200)
 def syndicated_clusters(reviews: DataFrame, threshold: float = 0.9, min_tokens: int = 5) -> DataFrame:
     """(review_id, cluster_id, size) for components of two or more reviews."""
     nodes, members = _set_nodes(token_sets(reviews, min_tokens))
-    set_pairs = _similar_set_pairs(nodes, threshold)
-    comp = connected_components(nodes.select(F.col("set_id").alias("id")),
-                                set_pairs.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst")))
-    out = members.join(comp.withColumnRenamed("id", "set_id"), "set_id")
-    per = out.groupBy("component").agg(F.min("review_id").alias("cluster_id"),
-                                       F.count(F.lit(1)).alias("size"))
-    return out.join(per, "component").where(F.col("size") >= 2) \
-        .select("review_id", "cluster_id", F.col("size").cast("long"))
+    links = _similar_set_pairs(nodes, threshold).select(F.col("set_a").alias("src"), F.col("set_b").alias("dst"))
+    # Only linked sets take part in the rounds; any other set is a component of its own.
+    linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
+    comp = connected_components(linked, links).withColumnRenamed("id", "set_id")
+    out = members.join(comp, "set_id", "left").select("review_id", F.coalesce("component", "set_id").alias("component"))
+    per = stored_table(out.groupBy("component").agg(F.min("review_id").alias("cluster_id"), F.count(F.lit(1)).alias("size"))
+                       .where(F.col("size") >= 2), "clusters")
+    return out.join(per, "component").select("review_id", "cluster_id", F.col("size").cast("long"))
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,

@@ -78,6 +78,15 @@ def test_clusters(spark):
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2)}
 
 
+def test_only_linked_sets_take_part_in_component_rounds(spark, monkeypatch):
+    r = spark.createDataFrame(list(TEXTS.items()), "review_id string, review_text string")
+    seen, rounds = [], similarity.connected_components
+    monkeypatch.setattr(similarity, "connected_components", lambda ids, edges: seen.append(ids.count()) or rounds(ids, edges))
+    got = {x.review_id: (x.cluster_id, x.size) for x in similarity.syndicated_clusters(r, 0.88).collect()}
+    assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2)}
+    assert seen == [4]  # two sets of the first posts, two of the others; none of the unrelated post
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [("x", "y", 5.0), ("y", "z", 7.0), ("x", "z", 6.0), ("z", "w", 9.0)]
     df = spark.createDataFrame(edges, "a string, b string, w double")
