@@ -6,19 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revpulse.functions.text import UNICODE_SPACES, hangul_runs
-from revpulse.functions.word_lists import WordList
+from revpulse.functions.word_lists import WordList, settled
 from revpulse.operators.text import label_column, with_lexicon_label
 
 
-def _settled(df: DataFrame) -> DataFrame:
-    """The same rows, with all columns computed before the next step.
-
-    Otherwise Spark adds the word list of the next look-up to the step that
-    computes them, and every row carries a copy of the list.
-    """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
-
-
 def with_mentions(reviews: DataFrame, nouns: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``mentions``: an array of (aspect, text) for each review, in text order.
 
@@ -32,13 +23,13 @@ def with_mentions(reviews: DataFrame, nouns: DataFrame, lexicon: DataFrame) -> D
     runs = F.flatten(F.transform("_words", lambda word, at: F.transform(
         hangul_runs(word), lambda run: F.struct(at.alias("at"), run.alias("run")))))
     df = reviews.withColumn("_words", words).withColumn("_runs", runs)
-    df = WordList(nouns.select("noun"), "noun").with_longest_prefixes(_settled(df), F.col("_runs.run"), "_nouns")
+    df = WordList(nouns.select("noun"), "noun").with_longest_prefixes(settled(df), F.col("_runs.run"), "_nouns")
     named = F.filter(F.arrays_zip(F.col("_runs.at").alias("at"), F.col("_nouns").alias("noun")),
                      lambda x: F.length(x["noun"]) >= 2)
     df = df.withColumn("_named", named).withColumn("_first", F.filter("_named", lambda x, k: (k == 0) | (
         F.get("_named", F.greatest(k - 1, F.lit(0)))["at"] != x["at"])))
     # A noun judges if the longest judging noun it starts with is the noun itself.
-    df = WordList(judging, "noun").with_longest_prefixes(_settled(df), F.col("_first.noun"), "_judging")
+    df = WordList(judging, "noun").with_longest_prefixes(settled(df), F.col("_first.noun"), "_judging")
     df = df.withColumn("_aspects", F.filter(F.arrays_zip("_first", "_judging"), lambda x: ~x["_first"]["noun"].eqNullSafe(
         x["_judging"]))["_first"])
     end = lambda k: F.coalesce(F.get("_aspects", k + 1)["at"], F.size("_words"))
@@ -57,7 +48,7 @@ def aspect_sentiment(reviews: DataFrame, products: DataFrame, nouns: DataFrame,
         .select("product_id", "review_text", F.col("sentiment").alias("whole"))
     # The lexicon is searched once for each review; its mentions are compared only with the terms found.
     mentions = WordList(lexicon.select("term", "polarity"), "term").with_contained(
-        _settled(with_mentions(whole, nouns, lexicon)), F.array_join("mentions.text", " "), "terms") \
+        settled(with_mentions(whole, nouns, lexicon)), F.array_join("mentions.text", " "), "terms") \
         .select("product_id", "whole", "terms", F.inline("mentions"))
     held = lambda polarity: F.size(F.filter("terms", lambda entry: (entry["polarity"] == polarity) & F.contains(
         F.col("text"), entry["term"])))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revpulse.functions.text import UNICODE_SPACES, fold_ascii_lower
-from revpulse.functions.word_lists import WordList
+from revpulse.functions.word_lists import WordList, settled
 
 SATURATION, LENGTH_SHARE = 1.2, 0.75  # the usual BM25 parameters k1 and b
 
@@ -29,7 +29,7 @@ def review_search(reviews: DataFrame, phrases: DataFrame, top: int = 10) -> Data
     wanted = phrases.select("phrase").distinct().withColumn("words", words)
     listed = wanted.select(F.explode("words").alias("word")).distinct()
     texts = reviews.select("review_id", fold_ascii_lower(F.coalesce("review_text", F.lit(""))).alias("text"))
-    found = WordList(listed, "word").with_contained(texts, F.col("text"), "found")
+    found = WordList(listed, "word").with_contained(settled(texts), F.col("text"), "found")
 
     size = texts.agg(F.count(F.lit(1)).alias("reviews"), F.avg(F.length("text")).alias("mean"))
     known = found.select(F.explode("found.word").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))

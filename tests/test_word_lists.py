@@ -31,3 +31,10 @@ def test_an_empty_list_finds_nothing(spark):
     listed = WordList(spark.createDataFrame([], "word string"), "word")
     row = listed.with_contained(spark.createDataFrame([("ab",)], "text string"), F.col("text"), "found").first()
     assert not row.found
+
+
+def test_texts_are_cut_into_short_runs_whatever_the_words_lengths(spark):
+    """One pass over a text for each listed length made long lists of mixed lengths slow; words are made up."""
+    listed = WordList(spark.createDataFrame([("ab" * n,) for n in range(1, 40)], "word string"), "word")
+    row = listed._with_list(spark.range(1), F.left("word", F.lit(listed.START))).select("_lengths").first()
+    assert row._lengths == [2]
