@@ -73,5 +73,6 @@ class WordList:
     def with_longest_prefixes(self, df: DataFrame, words: Column, name: str) -> DataFrame:
         """Add ``name``: for each string of the array ``words`` the longest listed word it starts with, or null."""
         listed = lambda part: F.exists(F.get("_buckets", _bucket(part)), lambda row: row[self.key] == part)
-        longest = lambda word: F.get(F.filter(F.transform("_lengths", lambda n: F.left(word, n)), listed), F.lit(0))
+        starts = lambda word: F.array_distinct(F.transform("_lengths", lambda n: F.left(word, n)))  # a short word has few
+        longest = lambda word: F.get(F.filter(starts(word), listed), F.lit(0))
         return self._with_list(df, F.col(self.key)).withColumn(name, F.transform(words, longest)).drop("_buckets", "_lengths")

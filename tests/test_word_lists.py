@@ -38,3 +38,10 @@ def test_texts_are_cut_into_short_runs_whatever_the_words_lengths(spark):
     listed = WordList(spark.createDataFrame([("ab" * n,) for n in range(1, 40)], "word string"), "word")
     row = listed._with_list(spark.range(1), F.left("word", F.lit(listed.START))).select("_lengths").first()
     assert row._lengths == [2]
+
+
+def test_short_words_are_looked_up_once(spark):
+    """A word shorter than the listed ones has the same start for many lengths; words are made up."""
+    listed = WordList(spark.createDataFrame([("ab" * n,) for n in range(1, 40)], "word string"), "word")
+    frame = listed.with_longest_prefixes(spark.range(1), F.array(F.lit("abc"), F.lit("b"), F.lit("")), "start")
+    assert frame.first().start == ["ab", None, None]
