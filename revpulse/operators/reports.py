@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revpulse.functions.dates import month_label, utc_date, week_label
 from revpulse.functions.numeric import format_increase, round_ratio_half_up
 from revpulse.functions.text import fold_ascii_lower
+from revpulse.session import tasks_for
 
 LABELS = ("positive", "negative", "neutral")
 
@@ -25,10 +26,12 @@ def keyword_rows(keywords: DataFrame, reviews: DataFrame, cols: list[str] | tupl
     review_id, and that partitioning already groups each (review_id,
     keyword) pair, so the de-duplication adds no second shuffle.  The review
     columns depend on review_id alone, so grouping by them too is the same
-    de-duplication and stays a plain hash aggregate.
+    de-duplication and stays a plain hash aggregate.  The number of tasks rises
+    with the keyword rows, so that a task's memory doesn't.
     """
-    r = reviews.select("review_id", *cols)
-    return keywords.select("review_id", "keyword").join(r, "review_id") \
+    tasks = tasks_for(keywords)
+    r = reviews.select("review_id", *cols).repartition(tasks, "review_id")
+    return keywords.select("review_id", "keyword").repartition(tasks, "review_id").join(r, "review_id") \
         .select("review_id", "keyword", *cols).distinct()
 
 
@@ -97,7 +100,7 @@ def top_negative_keywords(keywords: DataFrame, reviews: DataFrame, top_n: int =
     if top_n < 0:
         raise ValueError("top_n must not be negative")
     neg = reviews.where(F.col("sentiment") == "negative")
-    rows = keyword_rows(keywords.where(F.length("keyword") >= min_length), neg)
+    rows = keyword_rows(keywords, neg).where(F.length("keyword") >= min_length)
     counts = rows.groupBy("keyword").agg(F.count(F.lit(1)).alias("freq"))
     return counts.orderBy(F.desc("freq"), F.asc("keyword")).limit(top_n)
 
@@ -281,12 +284,14 @@ def review_facts(reviews: DataFrame, products: DataFrame) -> DataFrame:
 def keyword_facts(keywords: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Keyword rows with the review's label and date and product attributes.
 
-    Repeats drop out in the partitions that the join needs anyway: one shuffle of the keyword table.
+    Repeats drop out in the partitions that the join needs anyway: one shuffle of the keyword table,
+    to as many tasks as keep each one's memory bounded.  Products join the reviews, which are fewer.
     """
-    kw = keywords.select("review_id", "keyword", "frequency").repartition("review_id").dropDuplicates()
-    r = reviews.select("review_id", "product_id", "sentiment", "review_date")
-    p = products.select("product_id", "brand", "category")
-    return kw.join(r, "review_id").join(p, "product_id") \
+    tasks = tasks_for(keywords)
+    kw = keywords.select("review_id", "keyword", "frequency").repartition(tasks, "review_id").dropDuplicates()
+    r = reviews.select("review_id", "product_id", "sentiment", "review_date") \
+        .join(products.select("product_id", "brand", "category"), "product_id")
+    return kw.join(r.repartition(tasks, "review_id"), "review_id") \
         .select("keyword", "frequency", "sentiment", "review_date", "brand", "category")
 
 

@@ -77,3 +77,13 @@ def test_keyword_facts_shuffle_the_keyword_table_once(spark, folder):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # keywords and reviews meet on review_id, their rows and products on product_id
     assert p.count("Exchange hashpartitioning") == 4
+
+
+@pytest.mark.parametrize("report", ["keyword_rows", "keyword_facts"])
+def test_tasks_of_keyword_joins_rise_with_the_keyword_rows(spark, report):
+    from revpulse.operators import reports as ops
+    keywords = spark.range(2_400_000).selectExpr("string(id) review_id", "'소음' keyword", "1L frequency")
+    reviews = spark.createDataFrame([], "review_id string, product_id string, sentiment string, review_date date")
+    products = spark.createDataFrame([], "product_id string, brand string, category string")
+    p = plan(getattr(ops, report)(keywords, reviews, *[products] * (report == "keyword_facts")))
+    assert re.search(r"hashpartitioning\(review_id#\d+, 10\)", p)
