@@ -92,6 +92,16 @@ def test_enrichment_retry_adds_nothing(spark, scratch):
     assert store.read("review_keywords").count() == n_kw
 
 
+def test_full_relabel_sorts_the_keyword_rows_of_few_reviews_at_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "REVIEWS_PER_TASK", 100)
+    store = TableStore(spark, scratch + "/store")
+    reviews = spark.range(1_500).selectExpr("string(id) review_id", "'소음 냄새 소음' review_text").coalesce(1)
+    store.commit(replace={"reviews": reviews})
+    jobs.full_relabel(store, spark.createDataFrame([("소음", "negative")], schemas.TABLES["sentiment_lexicon"]))
+    files = store.read("review_keywords").groupBy(F.input_file_name()).count().collect()
+    assert len(files) == 15 and sum(f["count"] for f in files) == 3_000
+
+
 def test_full_relabel_replaces_everything(spark, scratch):
     store, lex = _stored(spark, scratch)
     counts = {r.sentiment: r.cnt for r in jobs.full_relabel(store, lex).collect()}
