@@ -12,7 +12,8 @@ block travels.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ BETWEEN = MARKS.copy()
 BETWEEN[list(b" \t")] = True
 BLOCK_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20  # hashed at once
+ROUNDS = 3  # in which shuffles are made, to need less disk at once
 GRAM_BITS = 27  # a place is a block's number, then that of a phrase in it
 
 RELATION = pa.schema([("block", pa.int64()), ("steps", pa.list_(pa.int32())), ("grams", pa.list_(pa.int32()))])
@@ -141,21 +143,36 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
         for length in range(1, longest + 1):
             # One shuffle both counts a phrase and tells its blocks that it is frequent.
             same = Window.partitionBy(*key)
-            found = stored(
-                counts.select((F.shiftleft("block", GRAM_BITS) + F.col("gram")).alias("place"), *key, "n")
+            found = _in_rounds(
+                lambda turn: counts.where(turn(*key))
+                .select((F.shiftleft("block", GRAM_BITS) + F.col("gram")).alias("place"), *key, "n")
                 .select("place", *key, F.sum("n").over(same).alias("f"), F.min("place").over(same).alias("id"))
                 .where(F.col("f") >= min_count)
                 .withColumn("block", F.shiftright("place", GRAM_BITS))
                 .withColumn("gram", F.col("place").bitwiseAND((1 << GRAM_BITS) - 1).cast("int")), f"frequent-{length}")
             levels.append(stored(_named(found.where("place = id"), levels), f"named-{length}"))
             if length < longest:
-                parts = stored(longer_phrases(parts.where("gram is null").select("block", "steps", "grams"), found),
-                                       f"occurrences-{length + 1}")
+                # Kept without the counts, which take more room and have served their purpose.
+                relation = stored(parts.where("gram is null").select("block", "steps", "grams"), f"relation-{length}")
+                scratch.drop(f"occurrences-{length}")
+                parts = _in_rounds(lambda turn: longer_phrases(relation.where(turn("block")), found.where(turn("block"))),
+                                   f"occurrences-{length + 1}")
                 counts, key = parts.where("gram is not null"), ["head", "tail"]
-            scratch.drop(f"occurrences-{length}", f"frequent-{length}")
+                scratch.drop(f"relation-{length}", f"frequent-{length}")
         return scratch.keep(_best(levels, sizes, covered_pct, top), "collocations")
 
 
+def _in_rounds(step: Callable[[Callable[..., Column]], DataFrame], name: str) -> DataFrame:
+    """Store what ``step`` makes of all rows, a share of them at a time, so that no shuffle holds everything.
+
+    ``step`` is given a function that tells from key columns which rows have their turn.
+    """
+    def turn(k: int) -> Callable[..., Column]:
+        return lambda *key: F.pmod(F.xxhash64(*key), F.lit(ROUNDS)) == k
+
+    return reduce(DataFrame.unionByName, [stored(step(turn(k)), name) for k in range(ROUNDS)])
+
+
 def _named(found: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Frequent phrases with their words and how often their first and their last words occur, by length."""
     own = F.array("f")

@@ -61,3 +61,16 @@ def test_no_rows_and_products_beyond_64_bits(spark):
     sizes = spark.createDataFrame([("en", 9 * 10**14)], "of string, total long")
     row, = phrases._best(levels, sizes, 100, 10).collect()
     assert row.score == 1000 * 4 * 10**12 * 9 * 10**14 // (30 * 10**24)
+
+
+def test_phrases_are_counted_a_share_at_a_time(spark, monkeypatch):
+    sizes, store = {}, phrases.stored
+
+    def noted(df, name):
+        sizes.setdefault(name, []).append((out := store(df, name)).count())
+        return out
+
+    monkeypatch.setattr(phrases, "stored", noted)
+    mined(spark, [("en", " ".join(f"w{k}" for k in range(300)))], min_count=1, longest=2)
+    for name, total in (("frequent-1", 300), ("frequent-2", 299)):
+        assert sum(sizes[name]) == total and max(sizes[name]) < total / 2
