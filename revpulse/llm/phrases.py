@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revpulse.llm.storage import Scratch, in_arrow, stored
+from revpulse.llm.storage import Scratch, in_arrow, one_row_batches, stored
 from revpulse.llm.words import Words, mix, text_slices
 
 MARKS = np.zeros(256, bool)  # end a piece of text
@@ -33,7 +33,8 @@ SLICE_BYTES = 1 << 20  # hashed at once
 ROUNDS = 3  # in which shuffles are made, to need less disk at once
 GRAM_BITS = 27  # a place is a block's number, then that of a phrase in it
 
-RELATION = pa.schema([("block", pa.int64()), ("steps", pa.list_(pa.int32())), ("grams", pa.list_(pa.int32()))])
+# Positions and phrases are packed 32-bit numbers: as arrays, Spark would hold several copies of each number at once.
+RELATION = pa.schema([("block", pa.int64()), ("steps", pa.binary()), ("grams", pa.binary())])
 
 
 def _rows(schema: pa.Schema, **columns: pa.Array) -> pa.RecordBatch:
@@ -44,9 +45,8 @@ def _rows(schema: pa.Schema, **columns: pa.Array) -> pa.RecordBatch:
 
 def _relation(schema: pa.Schema, block: int, at: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
     """Occurrences as one row: the steps from position to position, and what stands there."""
-    steps = np.diff(at, prepend=0).astype(np.int32)
-    return _rows(schema, block=pa.array([block]), steps=pa.array([steps], pa.list_(pa.int32())),
-                 grams=pa.array([grams.astype(np.int32)], pa.list_(pa.int32())))
+    steps, grams = (pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (np.diff(at, prepend=0), grams))
+    return _rows(schema, block=pa.array([block]), steps=steps, grams=grams)
 
 
 def single_words(texts: DataFrame) -> DataFrame:
@@ -57,30 +57,34 @@ def single_words(texts: DataFrame) -> DataFrame:
         block = TaskContext.get().partitionId() << 14
         for batch in text_slices(batches, BLOCK_BYTES):
             langs = batch.column("lang").dictionary_encode()
-            code, done, size, last = langs.indices.to_numpy().astype(np.uint64), 0, 0, 0
+            code, done, size, last = langs.indices.to_numpy(), 0, 0, 0
             parts, texts = [], []
             for part in text_slices(iter([batch]), SLICE_BYTES):
                 words = Words(part.column("text").to_pylist(), lower=True, between=BETWEEN)
                 lang = code[done:][words.doc]
                 piece = np.cumsum(MARKS[words.data])[words.start] + words.doc + last
-                parts.append((mix(words.hashes() + mix(lang)), lang, piece, words.start + size, words.end + size))
+                parts.append((mix(words.hashes() + mix(lang.astype(np.uint64))), lang, piece, words.start + size, words.end + size))
                 texts.append(words.data.tobytes())
                 done, size = done + part.num_rows, size + len(words.data)
                 last = int(piece[-1]) + 1 if len(piece) else last
             hashes, lang, piece, start, end = (np.concatenate(c) for c in zip(*parts))
+            del parts, words
             if not len(hashes):
                 continue
             at = np.arange(len(piece)) + np.cumsum(np.diff(piece, prepend=piece[0]) > 0)
             _, first, grams, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+            lang, start, end = lang[first], start[first], end[first]
+            del hashes, piece
             yield _relation(schema, block, at, grams)
+            del at, grams
             data = b"".join(texts)
-            spell = [data[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())]
+            spell = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
             yield _rows(schema, block=pa.array(np.full(len(n), block)), gram=pa.array(np.arange(len(n), dtype=np.int32)),
-                        lang=langs.dictionary.take(pa.array(lang[first].astype(np.int64))).cast(pa.string()),
+                        lang=langs.dictionary.take(pa.array(lang)).cast(pa.string()),
                         word=pa.array(spell, pa.binary()), n=pa.array(n))
             block += 1
 
-    return texts.transform(in_arrow, read, "block long, steps array<int>, grams array<int>, gram int, lang string, "
+    return texts.transform(in_arrow, read, "block long, steps binary, grams binary, gram int, lang string, "
                                            "word binary, n long")
 
 
@@ -97,7 +101,7 @@ def longer_phrases(relation: DataFrame, frequent: DataFrame) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 block = batch.column("block")[row].as_py()
-                steps, grams = (batch.column(c)[row].values.to_numpy() for c in ("steps", "grams"))
+                steps, grams = (np.frombuffer(batch.column(c)[row].as_buffer(), np.int32) for c in ("steps", "grams"))
                 known = batch.column("known")[row].values
                 gram, ids = (known.field(k).to_numpy() for k in range(2))
                 own = np.full(max(int(grams.max()), int(gram.max())) + 1, -1)
@@ -115,7 +119,7 @@ def longer_phrases(relation: DataFrame, frequent: DataFrame) -> DataFrame:
 
     lists = frequent.groupBy("block").agg(F.collect_list(F.struct("gram", "id")).alias("known"))
     return relation.join(lists.hint("merge"), "block").transform(
-        in_arrow, joined, "block long, steps array<int>, grams array<int>, gram int, head long, tail long, n long")
+        in_arrow, joined, "block long, steps binary, grams binary, gram int, head long, tail long, n long")
 
 
 def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", min_count: int = 100,
@@ -155,8 +159,9 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
                 # Kept without the counts, which take more room and have served their purpose.
                 relation = stored(parts.where("gram is null").select("block", "steps", "grams"), f"relation-{length}")
                 scratch.drop(f"occurrences-{length}")
-                parts = _in_rounds(lambda turn: longer_phrases(relation.where(turn("block")), found.where(turn("block"))),
-                                   f"occurrences-{length + 1}")
+                with one_row_batches(docs.sparkSession):  # a row is a whole block
+                    parts = _in_rounds(lambda turn: longer_phrases(relation.where(turn("block")), found.where(turn("block"))),
+                                       f"occurrences-{length + 1}")
                 counts, key = parts.where("gram is not null"), ["head", "tail"]
                 scratch.drop(f"relation-{length}", f"frequent-{length}")
         return scratch.keep(_best(levels, sizes, covered_pct, top), "collocations")

@@ -74,3 +74,19 @@ def test_phrases_are_counted_a_share_at_a_time(spark, monkeypatch):
     mined(spark, [("en", " ".join(f"w{k}" for k in range(300)))], min_count=1, longest=2)
     for name, total in (("frequent-1", 300), ("frequent-2", 299)):
         assert sum(sizes[name]) == total and max(sizes[name]) < total / 2
+
+
+def test_a_task_holds_one_block_at_a_time(spark, monkeypatch):
+    send = phrases.in_arrow
+
+    def watched(df, function, schema):
+        def one_by_one(batches):
+            for batch in batches:
+                assert "known" not in batch.schema.names or batch.num_rows == 1
+                yield batch
+
+        return send(df, lambda batches: function(one_by_one(batches)), schema)
+
+    monkeypatch.setattr(phrases, "in_arrow", watched)
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 500)
+    assert len(mined(spark, [("en", "a b c d e f g h i j")] * 1000, min_count=100)) == 6
