@@ -13,18 +13,25 @@ n-grams of each document are joined to it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revpulse.llm.storage import in_arrow, stored
+from revpulse.llm.storage import Scratch, in_arrow, stored
 from revpulse.llm.words import WHITE, Words, mix, text_slices
 
 ORDER = 4
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among word hashes
 PAIR = np.uint64(0x9FB21C651E98DF25)  # tells the first word of a pair from the second
+BLOCK_BYTES = 4 << 20  # of text
+COUNT_TURNS = 3  # in which trusted texts are gathered and their pairs counted
+TURNS = 6  # in which words and pairs are looked up
+CELL_BYTES = 128 << 20  # of text for each cell: a task holds what has its turn of them
 
 
 def _alphabet() -> np.ndarray:
@@ -79,19 +86,22 @@ def count_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .transform(in_arrow, counted, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _discount(table: DataFrame) -> Column:
+def _cuts(ones: int, twos: int, threes: int, fours: int) -> list[float]:
     """What modified Kneser-Ney smoothing takes off a count of one, of two and of three or more.
 
-    Estimated from how many rows of ``table`` have a ``count`` of one to four;
-    a half of the count where these are missing.
+    Estimated from how many counts are one to four; a half of the count where these are missing.
     """
-    ones, twos, threes, fours = table.agg(*[F.count_if(F.col("count") == k) for k in range(1, 5)]).first()
     share = ones / (ones + 2 * twos) if ones and twos else 0.5
     cut = [1 - 2 * share * twos / ones if ones and twos else 0.5,
            2 - 3 * share * threes / twos if twos and threes else 1.0,
            3 - 4 * share * fours / threes if threes and fours else 1.5]
-    cut = [min(max(x, 0.05), k + 0.95) for k, x in enumerate(cut)]
-    return F.when(F.col("count") == 1, cut[0]).when(F.col("count") == 2, cut[1]).otherwise(cut[2])
+    return [min(max(x, 0.05), k + 0.95) for k, x in enumerate(cut)]
+
+
+def _discount(table: DataFrame, count: str = "count") -> Column:
+    """What is taken off each ``count`` of the table."""
+    cut = _cuts(*table.agg(*[F.count_if(F.col(count) == k) for k in range(1, 5)]).first())
+    return F.when(F.col(count) == 1, cut[0]).when(F.col(count) == 2, cut[1]).otherwise(cut[2])
 
 
 def log_probabilities(grams: DataFrame) -> np.ndarray:
@@ -124,82 +134,242 @@ def log_probabilities(grams: DataFrame) -> np.ndarray:
 
 
 def word_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(text, gram, before, word, n): how often each text has each word and pair of words, all as hashes.
+    """(text, words): the hash of each text, and the text whose words and pairs of words are to be counted or looked up.
 
-    ``before`` is null for single words.  The end of a text counts as a word, which also stands before its first one.
-    Equal texts have the same hash; texts without words have no rows.
+    These are many times larger than the text, so each step makes those that it needs.
+    Equal texts have the same hash.
     """
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1 << 20):
-            words = Words(batch.column("text").to_pylist())
-            full = np.flatnonzero(words.counts)
-            if not len(full):
-                continue
-            ends = words.first[full + 1]
-            hashes = np.insert(words.hashes(), ends, END)
-            owner = np.insert(words.doc, ends, full)
-            first = np.flatnonzero(np.diff(owner, prepend=-1))
-            previous = np.arange(len(owner)) - 1
-            previous[first] = np.append(first[1:], len(owner)) - 1
-            grams = np.concatenate([hashes, mix(hashes[previous] * PAIR + hashes)])
-            owners = np.concatenate([owner, owner])
-            order = np.lexsort((grams, owners))
-            new = np.append(True, (np.diff(grams[order]) != 0) | (np.diff(owners[order]) != 0))
-            first, n = order[new], np.diff(np.append(np.flatnonzero(new), len(order)))
-            before = np.concatenate([hashes, hashes[previous]])[first]
-            word = np.concatenate([hashes, hashes])[first]
-            keys = batch.column("key").to_numpy()[owners[first]]
-            yield pa.record_batch([pa.array(keys), pa.array(grams[first].view(np.int64)),
-                                   pa.array(before.view(np.int64), mask=first < len(hashes)),
-                                   pa.array(word.view(np.int64)), pa.array(n)], ["text", "gram", "before", "word", "n"])
-
     text = F.col(text_col).cast("binary")
-    return docs.select(F.xxhash64(text).alias("key"), text.alias("text")) \
-        .transform(in_arrow, counted, "text long, gram long, before long, word long, n long")
+    return docs.select(F.xxhash64(text).alias("text"), text.alias("words"))
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the text it stands in.
+
+    The end of a text counts as a word, which also stands before its first one; texts without words have none.
+    """
+    words = Words(texts.to_pylist())
+    full = np.flatnonzero(words.counts)
+    ends = words.first[full + 1]
+    return np.insert(words.hashes(), ends, END), np.insert(words.doc, ends, full)
+
+
+def _joined(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), kind)
+
+
+def _pair_hashes(words: np.ndarray) -> np.ndarray:
+    """Hash of each word with the one before it; the last word is the end of a text and stands before the first."""
+    return mix(np.roll(words, 1) * PAIR + words)
+
+
+def _word_blocks(grams: DataFrame) -> DataFrame:
+    """(block, places, words): texts in a row, each word as its place among the block's different words."""
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 20
+        for batch in text_slices(batches, BLOCK_BYTES, "words"):
+            words, places = np.unique(_word_hashes(batch.column("words"))[0], return_inverse=True)
+            yield pa.record_batch([pa.array([block]), pa.array([places.astype(np.int32).tobytes()], pa.binary()),
+                                   pa.array([words.tobytes()], pa.binary())], ["block", "places", "words"])
+            block += 1
+
+    return grams.transform(in_arrow, numbered, "block long, places binary, words binary")
+
+
+def _word_counts(blocks: DataFrame) -> DataFrame:
+    """How often each word is seen, how many different words it follows, and how many follow it, by how often they do.
+
+    Pairs are counted a share at a time, so that no shuffle holds all of them.
+    """
+    def pairs(turn: int) -> DataFrame:
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for places, words in zip(batch.column("places"), batch.column("words")):
+                    places, words = np.frombuffer(places.as_buffer(), np.int32), np.frombuffer(words.as_buffer(), np.int64)
+                    chosen = (words % COUNT_TURNS == turn)[places]
+                    before = np.roll(places, 1)[chosen].astype(np.int64)
+                    found, n = np.unique(before * len(words) + places[chosen], return_counts=True)
+                    yield pa.record_batch([pa.array(words[found // len(words)]), pa.array(words[found % len(words)]),
+                                           pa.array(n)], ["before", "word", "n"])
+
+        return blocks.select("places", "words").transform(in_arrow, counted, "before long, word long, n long") \
+            .groupBy("before", "word").agg(F.sum("n").alias("count"))
+
+    first = F.col("role.first")
+    parts = [stored(pairs(turn).select("count", F.explode(F.array(
+        F.struct("word", F.lit(False).alias("first")), F.struct(F.col("before").alias("word"), F.lit(True).alias("first"))
+    )).alias("role")).groupBy("role.word").agg(
+        F.sum(F.when(~first, F.col("count")).otherwise(0)).alias("seen"), F.count_if(~first).alias("follows"),
+        F.count_if(first).alias("next"), *[F.count_if(first & (F.col("count") == k)).alias(f"next_{k}") for k in range(1, 5)]),
+        "word-counts") for turn in range(COUNT_TURNS)]
+    every = reduce(DataFrame.unionByName, parts)
+    return every.groupBy("word").agg(*[F.sum(c).alias(c) for c in every.columns[1:]])
 
 
 def word_weights(grams: DataFrame) -> tuple[DataFrame, float]:
-    """(gram, count, weight) of every counted word and pair, and the weight of a word never counted.
+    """The model's texts with what it knows of each of their words, and the weight of a word never counted.
 
     Interpolated modified Kneser-Ney smoothing: a pair has its discounted share of
     the pairs that start alike, and what that leaves is dealt out by how many
     different words each word follows.  Weights are such that a text's log
     probability is the sum over its words and pairs, where a pair never counted adds
-    nothing: a word's weight holds the log of its own share and of what it leaves to
-    pairs never counted.
+    nothing: a word's weight holds the log of its ``own`` share and of what it leaves to
+    pairs never counted, ``held`` of the ``seen`` ones that start with it.
+
+    Rows are blocks of texts, as pairs are so many that they are only made when they are looked up.
     """
-    counts = stored(grams.groupBy("gram", "before", "word").agg(F.sum("n").alias("count")), "word-grams")
-    words, pairs = counts.where("before is null"), counts.where("before is not null")
-    follows = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("count")), "words-before")
-    follows = follows.withColumn("discount", _discount(follows))
-    total, held, different = follows.agg(F.sum("count"), F.sum("discount"), F.count(F.lit(1))).first()
-    if not total:
-        return counts.select("gram", "count", F.lit(0.0).alias("weight")), 0.0
-    new = held / total / (different + 1)  # the share of a word never counted
-    known = follows.select("word", ((F.col("count") - F.col("discount")) / total + new).alias("own"))
-    pairs = pairs.withColumn("discount", _discount(pairs))
-    heads = pairs.groupBy("before").agg(F.sum("count").alias("starts"), (F.sum("discount") / F.sum("count")).alias("rest"))
-    singles = words.join(known, "word").join(heads.withColumnRenamed("before", "word"), "word") \
-        .select("gram", "count", (F.log("own") + F.log("rest")).alias("weight"))
-    joined = pairs.join(heads, "before").join(known, "word").select("gram", "count", F.log1p(
-        (F.col("count") - F.col("discount")) / F.col("starts") / (F.col("rest") * F.col("own"))).alias("weight"))
-    return singles.unionByName(joined), float(np.log(new))
-
-
-def word_perplexities(grams: DataFrame, weights: DataFrame, unknown: float) -> DataFrame:
+    with Scratch(grams.sparkSession) as scratch:
+        blocks = stored(_word_blocks(grams), "word-blocks")
+        counts = stored(_word_counts(blocks), "words")
+        scratch.drop("word-counts")
+        counts = counts.withColumn("discount", _discount(counts, "follows"))
+        total, held, different, *next_ = counts.agg(
+            F.sum("follows"), F.sum("discount"), F.count(F.lit(1)), *[F.sum(f"next_{k}") for k in range(1, 5)]).first()
+        new = held / total / (different + 1) if total else 1.0  # the share of a word never counted
+        cuts = _cuts(*next_)
+        known = counts.select(
+            "word", "seen", ((F.col("follows") - F.col("discount")) / (total or 1) + new).alias("own"),
+            (cuts[0] * F.col("next_1") + cuts[1] * F.col("next_2")
+             + cuts[2] * (F.col("next") - F.col("next_1") - F.col("next_2"))).alias("held"))
+        parts = []
+        for turn in range(TURNS):
+            some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(TURNS)) == turn)
+            lists = _listed_words(some).join(known, "word").groupBy("block") \
+                .agg(F.collect_list(F.struct("place", "word", "seen", "own", "held")).alias("known"))
+            parts.append(scratch.keep(some.select("block", "places").join(lists, "block").select(
+                "places", "known", F.array(*map(F.lit, cuts)).alias("cuts")), "word-weights"))
+        return reduce(DataFrame.unionByName, parts), float(np.log(new))
+
+
+def _listed_words(blocks: DataFrame) -> DataFrame:
+    """(block, place, word): a row for each different word of a block."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch.column("block"), batch.column("words")):
+                words = np.frombuffer(words.as_buffer(), np.int64)
+                yield pa.record_batch([pa.array(np.full(len(words), block.as_py())), pa.array(np.arange(len(words), dtype=np.int32)),
+                                       pa.array(words)], ["block", "place", "word"])
+
+    return blocks.select("block", "words").transform(in_arrow, listed, "block long, place int, word long")
+
+
+def _dealt(hashes: np.ndarray, turn: int, cells: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """Which hashes have their turn, in ascending order, and the slice of them that goes to each cell."""
+    chosen = np.flatnonzero(hashes % np.uint64(TURNS) == turn)
+    chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
+    cell = ((hashes[chosen] >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
+    cuts = np.searchsorted(cell, np.arange(cells + 1, dtype=np.uint64))
+    return chosen, [(k, slice(lo, hi)) for k, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if hi > lo]
+
+
+def _small(numbers: np.ndarray) -> np.ndarray:
+    """The same whole numbers in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
+def _packed_rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    """Rows of a cell, whether it is of single words, and arrays."""
+    columns = list(zip(*rows)) or [()] * len(names)
+    return pa.record_batch([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.bool_()),
+                            *(pa.array([x.tobytes() for x in c], pa.binary()) for c in columns[2:])], names)
+
+
+def _deal_weights(weights: DataFrame, turn: int, cells: int) -> DataFrame:
+    """(cell, single, grams, n, parts, cuts): each block's different words and pairs that have their turn.
+
+    ``parts`` has a word's weight, or what a pair's discounted count is to be divided by.
+    """
+    names = ["cell", "single", "grams", "n", "parts", "cuts"]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                places = np.frombuffer(batch.column("places")[row].as_buffer(), np.int32)
+                known = batch.column("known")[row].values
+                place, word, seen, own, held = (known.field(k).to_numpy() for k in range(5))
+                order = np.argsort(place)
+                word, seen, own, held = word[order].view(np.uint64), seen[order], own[order], held[order]
+                cuts, before = np.array(batch.column("cuts")[row].as_py()), np.roll(places, 1)
+                rows = []
+                for single, hashes in ((True, word[places]), (False, _pair_hashes(word[places]))):
+                    chosen, slices = _dealt(hashes, turn, cells)
+                    for cell, part in slices:
+                        grams, first, n = np.unique(hashes[chosen[part]], return_index=True, return_counts=True)
+                        at = chosen[part][first]
+                        w, h = places[at], before[at]
+                        parts = np.log(own[w] * held[w] / seen[w]) if single else held[h] * own[w]
+                        rows.append((cell, single, grams, n, parts, cuts))
+                yield _packed_rows([(*r[:3], r[3].astype(np.int32), *r[4:]) for r in rows], names)
+
+    return weights.transform(in_arrow, deal, "cell int, single boolean, grams binary, n binary, parts binary, cuts binary")
+
+
+def _deal_texts(grams: DataFrame, turn: int, cells: int) -> DataFrame:
+    """(cell, single, grams, n, owners, texts): how often each text has each word and pair that has its turn."""
+    names = ["cell", "single", "grams", "n", "owners", "texts"]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, BLOCK_BYTES, "words"):
+            (words, owner), texts, rows = _word_hashes(batch.column("words")), batch.column("text").to_numpy(), []
+            for single, hashes in ((True, words), (False, _pair_hashes(words))):
+                chosen, slices = _dealt(hashes, turn, cells)
+                for cell, part in slices:
+                    found, owners = hashes[chosen[part]], owner[chosen[part]]
+                    new = np.flatnonzero(np.append(True, (np.diff(found) != 0) | (np.diff(owners) != 0)))
+                    n = np.diff(np.append(new, len(found)))
+                    rows.append((cell, single, found[new], _small(n), _small(owners[new]), texts))
+            yield _packed_rows(rows, names)
+
+    return grams.transform(in_arrow, deal, "cell int, single boolean, grams binary, n binary, owners binary, texts binary")
+
+
+def _look_up(unknown: float, weights: pa.Table, texts: pa.Table) -> pa.Table:
+    """Sums over the words and pairs of one cell for each text that has any: its words, and their weights in all."""
+    known = {}
+    for single in (True, False):
+        rows = weights.filter(pc.equal(weights["single"], single))
+        grams, n, parts = (_joined(rows[c], kind) for c, kind in (("grams", np.uint64), ("n", np.int32), ("parts", float)))
+        grams, first, same = np.unique(grams, return_index=True, return_inverse=True)
+        count, weight = np.bincount(same, n, len(grams)), parts[first]
+        if len(grams) and not single:
+            cuts = np.frombuffer(rows["cuts"][0].as_buffer(), float)
+            weight = np.log1p((count - cuts[np.minimum(count, 3).astype(int) - 1]) / weight)
+        # The last one stands for whatever was never counted.
+        known[single] = grams, np.append(count, 0), np.append(weight, unknown if single else 0.0)
+    found = []
+    for row in texts.to_batches():
+        for k in range(row.num_rows):
+            single = row.column("single")[k].as_py()
+            grams, keys = (np.frombuffer(row.column(c)[k].as_buffer(), kind) for c, kind in (("grams", np.uint64), ("texts", np.int64)))
+            n, owners = (np.frombuffer(b := row.column(c)[k].as_buffer(), f"u{b.size // len(grams)}") for c in ("n", "owners"))
+            have, count, weight = known[single]
+            at = np.searchsorted(have, grams)
+            at[np.append(have, np.uint64(0))[at] != grams] = len(have)
+            apart = np.where(count[at] > n, weight[at], weight[-1])
+            size = np.bincount(owners, n, len(keys))
+            some = np.flatnonzero(size)
+            found.append((keys[some], size[some] * single, *(np.bincount(owners, n * w, len(keys))[some] for w in (weight[at], apart))))
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), *[np.zeros(0)] * 3]
+    return pa.table(columns, ["text", "size", "words", "words_apart"])
+
+
+def word_perplexities(grams: DataFrame, weights: DataFrame, unknown: float, cells: int = 8) -> DataFrame:
     """(text, words, words_apart): perplexity per word of each text in ``grams``.
 
     ``words_apart`` is for texts that the model has learned from: what no other text has counts as unknown.
+
+    Words and pairs of the texts meet those of the model in ``cells``, by hash.  A share of
+    them has its turn at a time and leaves only sums for each text, so that no shuffle holds all.
     """
-    # Joined by a shuffle at every size: the model grows with the text it is counted from.
-    found = grams.select("text", "gram", "n", F.col("before").isNull().alias("single")) \
-        .join(weights.hint("merge"), "gram", "left")
-    unseen = F.when(F.col("single"), unknown).otherwise(0.0)
-    size = F.sum(F.when(F.col("single"), F.col("n")))
-    mean = lambda weight: F.exp(-F.sum(F.col("n") * weight) / size)
-    return found.groupBy("text").agg(
-        mean(F.coalesce("weight", unseen)).alias("words"),
-        mean(F.when(F.col("count") > F.col("n"), F.col("weight")).otherwise(unseen)).alias("words_apart"))
+    sums = ["size", "words", "words_apart"]
+    total = lambda df: df.groupBy("text").agg(*[F.sum(c).alias(c) for c in sums])
+    look_up = partial(_look_up, unknown)
+    parts = [stored(total(
+        _deal_weights(weights, turn, cells).groupBy("cell").cogroup(_deal_texts(grams, turn, cells).groupBy("cell"))
+        .applyInArrow(lambda weights, texts: look_up(weights, texts), "text long, size double, words double, words_apart double")),
+        "word-sums") for turn in range(TURNS)]
+    return total(reduce(DataFrame.unionByName, parts)) \
+        .select("text", *[F.exp(-F.col(c) / F.col("size")).alias(c) for c in sums[1:]])
 
 
 def perplexities(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", text_col: str = "text",
@@ -236,13 +406,23 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     """
     # Always joined by a shuffle: the ids grow with the documents, so small inputs run as large ones do.
     ids = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct().hint("merge")
-    good = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi")
-    model = log_probabilities(count_grams(good, "text"))
-    by_word = word_perplexities(word_grams(docs, text_col), *word_weights(word_grams(good)))
-    scores = stored(perplexities(docs, model, id_col, text_col, lang_col)
-                    .join(ids.withColumn("good", F.lit(True)), "id", "left").join(by_word, "text", "left")
-                    .withColumn("word_perplexity", F.when(F.col("good"), F.col("words_apart")).otherwise(F.col("words")))
-                    .select("id", "lang", "good", "perplexity", "word_perplexity"), "perplexities")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    with Scratch(docs.sparkSession) as scratch:
+        # A share at a time, as the join shuffles the texts of all documents.
+        good = reduce(DataFrame.unionByName, [
+            stored(texts.where(F.pmod(F.xxhash64("id"), F.lit(COUNT_TURNS)) == turn).join(ids, "id", "left_semi").select("text"), "trusted")
+            for turn in range(COUNT_TURNS)])
+        model = log_probabilities(count_grams(good))
+        weights, unknown = word_weights(word_grams(good))
+        scratch.drop("trusted")
+        size = texts.agg(F.sum(F.octet_length(F.col("text").cast("binary")))).first()[0] or 0
+        cells = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // CELL_BYTES))
+        by_word = word_perplexities(word_grams(docs, text_col), weights, unknown, cells)
+        scores = scratch.keep(
+            perplexities(docs, model, id_col, text_col, lang_col)
+            .join(ids.withColumn("good", F.lit(True)), "id", "left").join(by_word, "text", "left")
+            .withColumn("word_perplexity", F.when(F.col("good"), F.col("words_apart")).otherwise(F.col("words")))
+            .select("id", "lang", "good", "perplexity", "word_perplexity"), "perplexities")
     limit = lambda c: slack * F.percentile_approx(c, quantile, 10_000)
     limits = scores.where("good").groupBy("lang").agg(
         limit("perplexity").alias("threshold"), limit("word_perplexity").alias("word_threshold"))

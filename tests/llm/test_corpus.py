@@ -200,6 +200,24 @@ def test_word_perplexity_equals_the_plain_formula(spark):
         assert got == pytest.approx(np.exp(-np.mean([np.log(after(h, w)) for h, w in zip(t, t[1:])])))
 
 
+def test_a_share_of_words_and_pairs_is_sent_at_a_time(spark):
+    """Made-up texts; each word and pair of a text travels once, as one number."""
+    draw = random.Random(9)
+    texts = [draw.choices("abcdefghijklmnopqrstuvwxyz", k=200) for _ in range(100)]
+    grams = quality.word_grams(spark.createDataFrame([(" ".join(t),) for t in texts], "text string"))
+    sent = [quality._deal_texts(grams, turn, 3).agg(F.sum(F.octet_length("grams"))).first()[0] for turn in range(quality.TURNS)]
+    assert sum(sent) == 8 * sum(len({*t, "$"}) + len({*zip(["$", *t], [*t, "$"])}) for t in texts)
+    assert max(sent) < sum(sent) / 3
+
+
+def test_pairs_of_many_different_words_are_counted(spark):
+    """A made-up text in which every word is new."""
+    text = " ".join(map(str, range(60_000)))
+    counts = quality._word_counts(quality._word_blocks(quality.word_grams(spark.createDataFrame([(text,)], "text string"))))
+    once = F.least(*counts.columns[1:5]) + F.greatest(*counts.columns[1:5]) == 2
+    assert counts.agg(F.count(F.lit(1)), F.count_if(once)).first()[:] == (60_001, 60_001)
+
+
 def test_ordinary_letters_in_unknown_words_are_dropped(spark):
     """Made-up texts: the junk is spelled as the good ones are, but is one word that none of them has."""
     draw = random.Random(8)
